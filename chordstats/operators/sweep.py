@@ -100,41 +100,31 @@ def _events(notes: DataFrame, hot: DataFrame | None, n_parts: int,
             settings: SweepSettings) -> DataFrame:
     """On/off events, one row per (piece, pitch, tick): state 1 if any on falls there, else 0.
 
-    Also returns the bucket and a per-row flag of broken rows (kept so the piece can be
-    dropped after the shuffle without a join on piece_id).
+    Rows are hash-partitioned on the sweep keys (``piece_id``, plus ``bucket`` when some
+    pieces are split) and keep a flag of broken rows, so a broken piece is dropped after the
+    shuffle without a join on piece_id.
     """
     cols = notes.select("piece_id", "pitch", "start_tick", "end_tick",
-                        bad_note_row().alias("bad_row"))
-    if hot is not None:
-        cols = checked_join(cols, hot.select("piece_id", "t0", "width", F.col("bad").alias("hot_bad")),
-                            "piece_id", "left", max_broadcast_rows=settings.broadcast_rows)
-        cols = cols.filter(F.coalesce(F.col("hot_bad"), F.lit(0)) == 0)
-    else:
-        cols = (cols.withColumn("t0", F.lit(None).cast("bigint"))
-                .withColumn("width", F.lit(None).cast("bigint")))
+                        bad_note_row().cast("int").alias("bad_row"))
     pair = F.inline(F.array(
         F.struct(F.col("start_tick").alias("tick"), F.lit(1).alias("state")),
         F.struct(F.col("end_tick").alias("tick"), F.lit(0).alias("state"))))
-    exploded = cols.select("piece_id", "pitch", "bad_row", "t0", "width", pair)
-    bucket = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor((F.col("tick") - F.col("t0")) / F.col("width")).cast("bigint"))
-    exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("width").isNotNull())
+    if hot is None:
+        exploded = cols.select("piece_id", "pitch", "bad_row", pair)
+        keys = ["piece_id"]
+    else:
+        cols = checked_join(cols, hot.select("piece_id", "t0", "width", F.col("bad").alias("hot_bad")),
+                            "piece_id", "left", max_broadcast_rows=settings.broadcast_rows)
+        cols = cols.filter(F.coalesce(F.col("hot_bad"), F.lit(0)) == 0)
+        exploded = cols.select("piece_id", "pitch", "bad_row", "t0", "width", pair)
+        bucket = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
+            F.floor((F.col("tick") - F.col("t0")) / F.col("width")).cast("bigint"))
+        exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("width").isNotNull())
+        keys = ["piece_id", "bucket", "split"]
     return (exploded
-            .repartition(n_parts, "piece_id", "bucket")
-            .groupBy("piece_id", "bucket", "split", "pitch", "tick")
-            .agg(F.max("state").alias("state"),
-                 F.max(F.col("bad_row").cast("int")).alias("bad_row")))
-
-
-def _drop_bad_pieces(ev: DataFrame) -> DataFrame:
-    """Drop every ordinary piece with a broken row.
-
-    Ordinary pieces sit whole in one (piece, bucket=0) group, so a window over the group sees
-    all their rows; split pieces were already checked against their profile.
-    """
-    w = Window.partitionBy("piece_id", "bucket")
-    return ev.withColumn("piece_bad", F.max("bad_row").over(w)).filter(F.col("piece_bad") == 0) \
-             .drop("piece_bad", "bad_row")
+            .repartition(n_parts, *keys[:2])
+            .groupBy(*keys, "pitch", "tick")
+            .agg(F.max("state").alias("state"), F.max("bad_row").alias("bad_row")))
 
 
 def _carry_rows(ev: DataFrame, n_parts: int) -> DataFrame:
@@ -147,7 +137,7 @@ def _carry_rows(ev: DataFrame, n_parts: int) -> DataFrame:
     hot_ev = ev.filter(F.col("split"))
     per_pitch = (hot_ev.groupBy("piece_id", "bucket", "split", "pitch")
                  .agg(F.max_by("state", "tick").alias("last_state")))
-    last_bucket = (hot_ev.groupBy("piece_id").agg(F.max("bucket").alias("max_bucket")))
+    last_bucket = hot_ev.groupBy("piece_id").agg(F.max("bucket").alias("max_bucket"))
     w_pitch = Window.partitionBy("piece_id", "pitch").orderBy("bucket")
     held = (per_pitch
             .withColumn("next_bucket", F.lead("bucket").over(w_pitch))
@@ -155,7 +145,7 @@ def _carry_rows(ev: DataFrame, n_parts: int) -> DataFrame:
             .join(last_bucket, "piece_id")
             .withColumn("upper", F.coalesce(F.col("next_bucket"), F.col("max_bucket")))
             .filter(F.col("upper") > F.col("bucket"))
-            .select("piece_id", "pitch", F.col("split"),
+            .select("piece_id", "pitch", "split",
                     F.explode(F.sequence(F.col("bucket") + 1, F.col("upper"))).alias("bucket"))
             .select("piece_id", "bucket", "split", "pitch",
                     F.lit(None).cast("bigint").alias("tick"), F.lit(1).alias("state")))
@@ -166,16 +156,16 @@ def _carry_rows(ev: DataFrame, n_parts: int) -> DataFrame:
             .filter(F.col("next_tick").isNotNull())
             .select("piece_id", "bucket", F.lit(True).alias("split"), F.lit(-1).alias("pitch"),
                     F.col("next_tick").alias("tick"), F.lit(0).alias("state")))
-    carry = held.unionByName(ends).withColumn("carry", F.lit(True))
+    carry = held.unionByName(ends).withColumn("bad_row", F.lit(0)).withColumn("carry", F.lit(1))
     return carry.repartition(n_parts, "piece_id", "bucket")
 
 
-def _segments_from_events(ev: DataFrame) -> DataFrame:
-    """Running sounding set per tick, then segments with their length."""
-    w_pitch = Window.partitionBy("piece_id", "bucket", "pitch").orderBy(F.col("tick").asc_nulls_first())
+def _mask_segments_from_events(ev: DataFrame, keys: list[str]) -> DataFrame:
+    """Running sounding set per tick as three lane masks, then segments with their length."""
+    has_carry = "carry" in ev.columns
+    w_pitch = Window.partitionBy(*keys, "pitch").orderBy(F.col("tick").asc_nulls_first())
     prev = F.coalesce(F.lag("state").over(w_pitch), F.lit(0))
-    delta = (F.col("state") - prev).cast("bigint")
-    with_delta = ev.withColumn("delta", delta)
+    with_delta = ev.withColumn("delta", (F.col("state") - prev).cast("bigint"))
     lane_sums = []
     for k in range(LANES):
         in_lane = (F.col("pitch") >= k * LANE_BITS) & (F.col("pitch") < (k + 1) * LANE_BITS)
@@ -183,28 +173,63 @@ def _segments_from_events(ev: DataFrame) -> DataFrame:
                               F.pmod(F.col("pitch"), F.lit(LANE_BITS)).cast("int"))
         lane_sums.append(F.sum(F.when(in_lane, F.col("delta") * bit).otherwise(F.lit(0).cast("bigint")))
                          .alias(f"d{k}"))
-    per_tick = (with_delta
-                .groupBy("piece_id", "bucket", "tick")
-                .agg(*lane_sums, F.max(F.col("carry").cast("int")).alias("carry")))
-    w_tick = Window.partitionBy("piece_id", "bucket").orderBy(F.col("tick").asc_nulls_first())
+    flags = [F.max("bad_row").alias("bad_row")]
+    if has_carry:
+        flags.append(F.max("carry").alias("carry"))
+    per_tick = with_delta.groupBy(*keys, "tick").agg(*lane_sums, *flags)
+    w_tick = Window.partitionBy(*keys).orderBy(F.col("tick").asc_nulls_first())
     running = w_tick.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w_tick.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     masks = per_tick.select(
-        "piece_id", "tick", "carry",
+        "piece_id", "tick", *(["carry"] if has_carry else []),
         *[F.sum(f"d{k}").over(running).alias(f"m{k}") for k in range(LANES)],
-        F.lead("tick").over(w_tick).alias("next_tick"))
-    sounding = masks.filter(F.col("tick").isNotNull() & (F.col("carry") == 0)
-                            & ((F.col("m0") != 0) | (F.col("m1") != 0) | (F.col("m2") != 0)))
-    lanes = F.array(F.col("m0"), F.col("m1"), F.col("m2"))
-    notes = F.filter(F.sequence(F.lit(0), F.lit(MAX_PITCH)),
-                     lambda p: F.call_function(
-                         "shiftright",
-                         F.element_at(lanes, (F.floor(p / LANE_BITS) + 1).cast("int")),
-                         F.pmod(p, F.lit(LANE_BITS)).cast("int")).bitwiseAND(F.lit(1)) == 1)
-    return sounding.select(
+        F.lead("tick").over(w_tick).alias("next_tick"),
+        F.max("bad_row").over(whole).alias("piece_bad"))
+    keep = (F.col("tick").isNotNull() & (F.col("piece_bad") == 0)
+            & ((F.col("m0") != 0) | (F.col("m1") != 0) | (F.col("m2") != 0)))
+    if has_carry:
+        keep = keep & (F.col("carry") == 0)
+    return masks.filter(keep).select(
         "piece_id",
         F.col("tick").alias("at_tick"),
         F.coalesce(F.col("next_tick") - F.col("tick"), F.lit(0).cast("bigint")).alias("duration"),
-        notes.alias("notes"))
+        "m0", "m1", "m2")
+
+
+def _byte_positions() -> Column:
+    """Literal table: for each byte value 0..255 the ascending positions of its set bits."""
+    rows = []
+    for v in range(256):
+        bits = [b for b in range(8) if v >> b & 1]
+        rows.append(F.array(*[F.lit(b) for b in bits]) if bits else F.array().cast("array<int>"))
+    return F.array(*rows)
+
+
+def _plus(base: int):
+    """Lambda adding a constant (one parameter only: two would bind the element index)."""
+    return lambda b: b + F.lit(base)
+
+
+def decode_masks(m0="m0", m1="m1", m2="m2") -> Column:
+    """Ascending pitches of a sounding set given as three 43-bit lane masks.
+
+    Each lane is read a byte at a time through a literal table of set-bit positions, so a
+    set costs 18 table lookups instead of a test per pitch.
+    """
+    table = _byte_positions()
+    parts = []
+    for k, m in enumerate([m0, m1, m2]):
+        m = F.col(m) if isinstance(m, str) else m
+        for j in range(0, LANE_BITS, 8):
+            base = k * LANE_BITS + j
+            byte = F.call_function("shiftright", m, F.lit(j)).bitwiseAND(F.lit(255))
+            parts.append(F.transform(F.element_at(table, (byte + 1).cast("int")), _plus(base)))
+    return F.concat(*parts)
+
+
+def mask_size() -> Column:
+    """Number of sounding pitches of a mask segment."""
+    return F.bit_count("m0") + F.bit_count("m1") + F.bit_count("m2")
 
 
 def split_profile(notes: DataFrame, settings: SweepSettings,
@@ -220,36 +245,52 @@ def split_profile(notes: DataFrame, settings: SweepSettings,
 def onoff_events(notes: DataFrame, settings: SweepSettings | None = None) -> DataFrame:
     """Per-pitch state changes of valid pieces: one row per (piece, pitch, tick), state 1 or 0."""
     settings = settings or SweepSettings()
-    spark = notes.sparkSession
     hot = split_profile(notes, settings)
-    ev = _drop_bad_pieces(_events(notes, hot, shuffle_partitions(spark), settings))
-    return ev.select("piece_id", "pitch", "tick", "state")
+    ev = _events(notes, hot, shuffle_partitions(notes.sparkSession), settings)
+    keys = ["piece_id"] if hot is None else ["piece_id", "bucket"]
+    piece_bad = F.max("bad_row").over(Window.partitionBy(*keys))
+    return (ev.withColumn("piece_bad", piece_bad).filter(F.col("piece_bad") == 0)
+            .select("piece_id", "pitch", "tick", "state"))
 
 
-def sounding_segments(notes: DataFrame, settings: SweepSettings | None = None,
-                      profile: DataFrame | None = None) -> DataFrame:
-    """Segments of every valid piece: ``piece_id, at_tick, duration, notes`` (any size).
+def mask_segments(notes: DataFrame, settings: SweepSettings | None = None,
+                  profile: DataFrame | None = None) -> DataFrame:
+    """Segments of every valid piece with the sounding set as lane masks:
+    ``piece_id, at_tick, duration, m0, m1, m2``.
 
-    ``profile`` (from ``piece_profile``) may be passed when the caller needs it too.
+    Grouping on the three masks (fixed width, lossless for pitches 0..127) is much cheaper
+    than grouping on arrays; decode with ``decode_masks`` after aggregating.
     """
     settings = settings or SweepSettings()
-    spark = notes.sparkSession
-    n_parts = shuffle_partitions(spark)
+    n_parts = shuffle_partitions(notes.sparkSession)
     hot = split_profile(notes, settings, profile)
-    ev = _drop_bad_pieces(_events(notes, hot, n_parts, settings)).withColumn("carry", F.lit(False))
-    if hot is not None:
-        ev = ev.unionByName(_carry_rows(ev.drop("carry"), n_parts))
-    return _segments_from_events(ev)
+    ev = _events(notes, hot, n_parts, settings)
+    if hot is None:
+        return _mask_segments_from_events(ev, ["piece_id"])
+    ev = ev.withColumn("carry", F.lit(0)).unionByName(_carry_rows(ev, n_parts))
+    return _mask_segments_from_events(ev, ["piece_id", "bucket"])
+
+
+def sounding_segments(notes: DataFrame, settings: SweepSettings | None = None,
+                      profile: DataFrame | None = None) -> DataFrame:
+    """Segments of every valid piece: ``piece_id, at_tick, duration, notes`` (any size)."""
+    segments = mask_segments(notes, settings, profile)
+    return segments.select("piece_id", "at_tick", "duration", decode_masks().alias("notes"))
 
 
 def chord_segments(notes: DataFrame, min_notes: int = 3, settings: SweepSettings | None = None,
                    profile: DataFrame | None = None) -> DataFrame:
     """Segments in which at least ``min_notes`` pitches sound (octave doubles count)."""
-    return sounding_segments(notes, settings, profile).filter(F.size("notes") >= min_notes)
+    segments = mask_segments(notes, settings, profile).filter(mask_size() >= min_notes)
+    return segments.select("piece_id", "at_tick", "duration", decode_masks().alias("notes"))
 
 
 def piece_chord_totals(notes: DataFrame, min_notes: int = 3, settings: SweepSettings | None = None,
                        profile: DataFrame | None = None) -> DataFrame:
-    """Per valid piece and voicing of at least ``min_notes`` pitches: total ticks (bigint)."""
-    return (chord_segments(notes, min_notes, settings, profile)
-            .groupBy("piece_id", "notes").agg(F.sum("duration").cast("bigint").alias("duration")))
+    """Per valid piece and voicing of at least ``min_notes`` pitches: total ticks (bigint).
+
+    Aggregates on the masks and decodes only the distinct (piece, voicing) rows.
+    """
+    segments = mask_segments(notes, settings, profile).filter(mask_size() >= min_notes)
+    totals = segments.groupBy("piece_id", "m0", "m1", "m2").agg(F.sum("duration").cast("bigint").alias("duration"))
+    return totals.select("piece_id", decode_masks().alias("notes"), "duration")
