@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from chordstats.functions import codes as C
 from chordstats.operators import dictionary as D
 from chordstats.plans.codes import DECODE_AS_WRITTEN_SQL, PLAYABLE_SQL, adaptive_threshold_rows
-from chordstats.plans.notes import extract_fragments_frame, read_fragment_folder, write_fragments
+from chordstats.plans.notes import (EXTRACT_FRAGMENTS_SQL, extract_fragments_frame, read_fragment_folder,
+                                    write_fragments)
 from chordstats.plans.shapes import (BY_CLASS_SQL, BY_SHAPE_SQL, DIGEST_OF_REL_SQL, PCID_OF_CLS_SQL,
                                      class_rollup, classified_frame, classify, shape_rollup)
 from chordstats.schema import CLASS_EXPORT
@@ -163,3 +164,6 @@ WITH p AS (SELECT * FROM ({SHAPE_EXPORT_SQL}) WHERE frequency >= 5),
 SELECT pcid, frequency, duration, digest FROM (SELECT *, {DECODE_AS_WRITTEN_SQL} AS rel FROM k)
 WHERE {PLAYABLE_SQL.format(rel='rel')}
 """
+
+CORPUS_END_TO_END_SQL = PCID_EXPORT_SQL.replace(
+    "FROM voicing_fragments", f"FROM ({EXTRACT_FRAGMENTS_SQL}) AS voicing_fragments")
