@@ -102,11 +102,24 @@ def pcid_export_readback(spark: SparkSession, data_dir: str, out_dir: str | None
     return back
 
 
-def _stage_done(spark: SparkSession, path: str) -> bool:
+# Marker written into a stage folder once the stage's output is complete.
+STAGE_DONE = "_STAGE_DONE"
+
+
+def _marker(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{STAGE_DONE}")
+    return marker, marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _stage_done(spark: SparkSession, path: str) -> bool:
+    marker, fs = _marker(spark, path)
+    return bool(fs.exists(marker))
+
+
+def _mark_stage_done(spark: SparkSession, path: str) -> None:
+    marker, fs = _marker(spark, path)
+    fs.create(marker, True).close()
 
 
 def corpus_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -115,8 +128,8 @@ def corpus_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Stages, each written under ``out_dir``: ``fragments`` (partitioned by fragment_id),
     ``dictionary``, ``classified``, ``class_export`` (parquet and CSV), ``shape_export``,
-    ``by_pcid`` (one CSV per class id).  A stage whose output is complete (``_SUCCESS``) is
-    read back instead of recomputed, so a stopped run restarts from the last written stage.
+    ``by_pcid`` (one CSV per class id).  A stage whose output is complete (marker file
+    ``_STAGE_DONE``, written after the stage's files) is read back instead of recomputed, so a stopped run restarts from the last written stage.
     Returns the rows of the per-class CSV set as read back.
     """
     out = out_dir or work_dir(spark, "corpus_end_to_end")
@@ -125,6 +138,7 @@ def corpus_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
         path = f"{out}/{name}"
         if not _stage_done(spark, path):
             writer(build(), path)
+            _mark_stage_done(spark, path)
         return reader(path) if reader else spark.read.parquet(path)
 
     fragments = stage(
