@@ -1,0 +1,99 @@
+"""A dictionary kept current by replacing the contributions of changed units.
+
+A *unit* is what one input batch may rewrite as a whole: a fragment, or a piece.  Each
+micro-batch brings the complete new contributions of the units it touches.  The state folder
+holds, per committed micro-batch ``B``:
+
+- ``contrib/batch=B``  rows ``unit, notes, duration, frequency`` written by batch ``B``;
+- ``owner/v=B``        for every unit, the batch whose contributions are current;
+- ``dict/v=B``         the dictionary ``notes, duration, frequency`` after batch ``B``,
+  with a ``_COMMITTED`` marker written last.
+
+Batch ``B`` reads only versions older than ``B``, and everything it writes is keyed by ``B``,
+so replaying a batch after a failure rewrites the same files and never counts twice.  The
+upsert is delta-based: old contributions of the touched units are subtracted and new ones
+added, so a batch costs the size of its units plus one pass over the previous dictionary.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chordstats.operators.dictionary import sum_totals
+
+COMMITTED = "_COMMITTED"
+
+
+class DictionaryState:
+    """Versioned dictionary state under ``root`` (a folder shared by the cluster)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> list[int]:
+        """Committed batch ids, ascending."""
+        folder, fs = self._fs(f"{self.root}/dict")
+        if not fs.exists(folder):
+            return []
+        out = []
+        for status in fs.listStatus(folder):
+            m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
+            if m and fs.exists(self._fs(f"{self.root}/dict/v={m.group(1)}/{COMMITTED}")[0]):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def latest(self, before: int | None = None) -> int | None:
+        versions = [v for v in self.committed() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def dictionary(self, version: int | None = None) -> DataFrame:
+        """The dictionary after ``version`` (default: the latest committed one)."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], "notes array<int>, duration double, frequency bigint")
+        return self.spark.read.parquet(f"{self.root}/dict/v={version}")
+
+    def _owners(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], "unit bigint, batch bigint")
+        return self.spark.read.parquet(f"{self.root}/owner/v={version}")
+
+    def apply(self, batch_id: int, touched: DataFrame, contributions: DataFrame) -> None:
+        """Replace the contributions of the ``touched`` units by ``contributions``.
+
+        ``touched`` has column ``unit``; ``contributions`` has ``unit, notes, duration,
+        frequency`` (all rows of the touched units, possibly none for a unit).
+        """
+        if batch_id in self.committed():
+            return
+        prev = self.latest(before=batch_id)
+        contrib_path = f"{self.root}/contrib/batch={batch_id}"
+        contributions.select(F.col("unit").cast("bigint").alias("unit"), "notes", "duration",
+                             F.col("frequency").cast("bigint").alias("frequency")) \
+            .write.mode("overwrite").parquet(contrib_path)
+        touched = touched.select(F.col("unit").cast("bigint").alias("unit")).distinct()
+        owners = self._owners(prev)
+        stale = owners.join(touched, "unit", "left_semi")
+        old = (self.spark.read.parquet(f"{self.root}/contrib")
+               .filter(F.col("batch") < batch_id)
+               .join(stale, ["unit", "batch"], "left_semi"))
+        new = self.spark.read.parquet(contrib_path)
+        delta = (new.select("notes", "duration", "frequency")
+                 .unionByName(old.select("notes", (-F.col("duration")).alias("duration"),
+                                         (-F.col("frequency")).alias("frequency"))))
+        merged = sum_totals(self.dictionary(prev).unionByName(delta)).filter(F.col("frequency") != 0)
+        merged.write.mode("overwrite").parquet(f"{self.root}/dict/v={batch_id}")
+        owners.join(touched, "unit", "left_anti") \
+            .unionByName(touched.withColumn("batch", F.lit(batch_id).cast("bigint"))) \
+            .write.mode("overwrite").parquet(f"{self.root}/owner/v={batch_id}")
+        marker, fs = self._fs(f"{self.root}/dict/v={batch_id}/{COMMITTED}")
+        fs.create(marker, True).close()
