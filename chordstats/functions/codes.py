@@ -58,7 +58,7 @@ def shape(notes) -> Column:
 
 def pitch_classes(rel) -> Column:
     """Ascending distinct values of a shape modulo 12; starts with 0 for a shape."""
-    return F.array_sort(F.array_distinct(F.transform(_col(rel), lambda x: F.pmod(x, F.lit(12)))))
+    return F.sort_array(F.array_distinct(F.transform(_col(rel), lambda x: F.pmod(x, F.lit(12)))))
 
 
 def class_id(cls) -> Column:

@@ -33,7 +33,7 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = read_pieces(spark, data_dir).select("path", "piece_id")
     return (pieces.groupBy("path")
             .agg(F.count(F.lit(1)).alias("n_pieces"),
-                 F.array_sort(F.collect_list("piece_id")).alias("piece_ids"),
+                 F.sort_array(F.collect_list("piece_id")).alias("piece_ids"),
                  F.min("piece_id").alias("keep_id"))
             .filter(F.col("n_pieces") >= 2))
 
