@@ -100,8 +100,7 @@ def late_note_rows(spark: SparkSession, data_dir: str, threshold_hours: float =
     notes = read_note_events(spark, data_dir).select("piece_id", "start_tick", "pitch", "loaded_at")
     firsts = notes.groupBy("piece_id").agg(F.min("loaded_at").alias("first_loaded")).checkpoint(eager=True)
     joined = checked_join(notes, firsts, "piece_id", "inner", max_broadcast_rows=PIECE_BROADCAST_ROWS)
-    delay_us = F.unix_micros(F.col("loaded_at").cast("timestamp")) - \
-        F.unix_micros(F.col("first_loaded").cast("timestamp"))
+    delay_us = F.unix_micros("loaded_at") - F.unix_micros("first_loaded")
     return (joined.filter(delay_us > F.lit(int(threshold_hours * 3600 * 1_000_000)))
             .select("piece_id", "start_tick", "pitch", "loaded_at", "first_loaded",
                     F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds")))

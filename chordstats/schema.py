@@ -14,7 +14,7 @@ PIECES = T.StructType([
     T.StructField("size_bytes", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("error", T.StringType()),
-    T.StructField("ingested_at", T.TimestampNTZType()),
+    T.StructField("ingested_at", T.TimestampType()),
     T.StructField("batch_id", T.IntegerType()),
 ])
 
@@ -25,7 +25,7 @@ NOTE_EVENTS = T.StructType([
     T.StructField("velocity", T.IntegerType()),
     T.StructField("start_tick", T.LongType()),
     T.StructField("end_tick", T.LongType()),
-    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampType()),
 ])
 
 FRAGMENTS = T.StructType([

@@ -53,5 +53,5 @@ def assert_same(df, sql: str, data_dir: str):
 def notes_frame(spark, rows_):
     """Note events from (piece, track, pitch, start, end) tuples."""
     schema = ("piece_id bigint, track int, pitch int, velocity int, start_tick bigint, "
-              "end_tick bigint, loaded_at timestamp_ntz")
+              "end_tick bigint, loaded_at timestamp")
     return spark.createDataFrame([(p, t, pi, 64, s, e, None) for p, t, pi, s, e in rows_], schema)
