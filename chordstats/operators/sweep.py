@@ -21,6 +21,7 @@ tick from one range to the next, so no task ever holds more than one range.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -196,35 +197,34 @@ def _mask_segments_from_events(ev: DataFrame, keys: list[str]) -> DataFrame:
         "m0", "m1", "m2")
 
 
-def _byte_positions() -> Column:
-    """Literal table: for each byte value 0..255 the ascending positions of its set bits."""
-    rows = []
-    for v in range(256):
-        bits = [b for b in range(8) if v >> b & 1]
-        rows.append(F.array(*[F.lit(b) for b in bits]) if bits else F.array().cast("array<int>"))
-    return F.array(*rows)
+# For each byte value 0..255, the ascending positions of its set bits, as JSON text.
+_BYTE_BITS_JSON = json.dumps([[b for b in range(8) if v >> b & 1] for v in range(256)],
+                             separators=(",", ":"))
 
 
-def _plus(base: int):
-    """Lambda adding a constant (one parameter only: two would bind the element index)."""
-    return lambda b: b + F.lit(base)
+def _byte_positions() -> str:
+    """SQL literal table: for each byte value 0..255 the ascending positions of its set bits.
+
+    Parsed from one text literal, which the optimizer folds into a single constant; building
+    it from 256 array expressions costs seconds of planning per query.
+    """
+    return f"from_json('{_BYTE_BITS_JSON}', 'array<array<int>>')"
 
 
-def decode_masks(m0="m0", m1="m1", m2="m2") -> Column:
-    """Ascending pitches of a sounding set given as three 43-bit lane masks.
+def decode_masks(m0: str = "m0", m1: str = "m1", m2: str = "m2") -> Column:
+    """Ascending pitches of a sounding set given as three 43-bit lane masks (column names).
 
     Each lane is read a byte at a time through a literal table of set-bit positions, so a
-    set costs 18 table lookups instead of a test per pitch.
+    set costs 18 table lookups instead of a test per pitch.  The expression is written as
+    one SQL text, so it is built with a single call instead of one per lookup.
     """
     table = _byte_positions()
     parts = []
     for k, m in enumerate([m0, m1, m2]):
-        m = F.col(m) if isinstance(m, str) else m
         for j in range(0, LANE_BITS, 8):
-            base = k * LANE_BITS + j
-            byte = F.call_function("shiftright", m, F.lit(j)).bitwiseAND(F.lit(255))
-            parts.append(F.transform(F.element_at(table, (byte + 1).cast("int")), _plus(base)))
-    return F.concat(*parts)
+            byte = f"(shiftright(`{m}`, {j}) & 255)"
+            parts.append(f"transform(element_at({table}, CAST({byte} + 1 AS INT)), b -> b + {k * LANE_BITS + j})")
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def mask_size() -> Column:
