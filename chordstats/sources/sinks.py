@@ -16,6 +16,9 @@ def write_parquet(df: DataFrame, path: str, order: list[Column] | None = None) -
     return path
 
 
+# Number of distinct 11-bit class ids.
+PCID_VALUES = 2048
+
 # Marker written for null values in CSV files, so that null and the empty text stay distinct.
 CSV_NULL = "\\N"
 
@@ -39,8 +42,11 @@ def write_pcid_csv_set(df: DataFrame, path: str, max_records_per_file: int = 0)
 
     Rows of a class go to one task and are written in frequency-descending order (ties by
     digest).  ``max_records_per_file`` > 0 lets a very large class spill into several files.
+    The number of write tasks is fixed to the shuffle partitions (at most one per class id):
+    left to adaptive coalescing, a small export would write every class file from one task.
     """
-    ordered = (df.repartition("pcid")
+    tasks = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), PCID_VALUES)
+    ordered = (df.repartition(tasks, "pcid")
                .sortWithinPartitions("pcid", F.desc("frequency"), "digest")
                .select("pcid", "frequency", "duration", "digest"))
     writer = (ordered.write.mode("overwrite").option("header", True)
