@@ -14,6 +14,7 @@ from chordstats.functions.codes import note_names
 from chordstats.operators import dictionary as D
 from chordstats.operators import sweep as S
 from chordstats.operators.joins import checked_join
+from chordstats.operators.ranking import positions_within
 from chordstats.schema import FRAGMENTS
 from chordstats.session import work_dir
 from chordstats.sources.sinks import write_parquet, write_partitioned
@@ -48,15 +49,26 @@ def chord_segments(spark: SparkSession, data_dir: str, min_notes: int = 3) -> Da
     return S.chord_segments(read_note_events(spark, data_dir), min_notes)
 
 
-def piece_voicing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def piece_voicing_totals(spark: SparkSession, data_dir: str,
+                         settings: S.SweepSettings | None = None) -> DataFrame:
     """Per piece: total ticks of each voicing of at least three pitches and its rank in the piece.
 
-    The rank is a window per piece over the piece's distinct voicings, which stay few even
-    for a piece with very many notes.
+    A piece with at most ``settings.hot_rows`` note rows has at most twice as many voicings,
+    so when no piece is larger the rank is a window per piece.  Otherwise the totals are
+    numbered in one range-partitioned global order, which spreads a very long piece over
+    several tasks instead of one.
     """
-    totals = S.piece_chord_totals(read_note_events(spark, data_dir))
-    w = Window.partitionBy("piece_id").orderBy(F.desc("duration"), F.asc("notes"))
-    return totals.withColumn("position", F.row_number().over(w).cast("int"))
+    settings = settings or S.SweepSettings()
+    notes = read_note_events(spark, data_dir)
+    profile = S.piece_profile(notes).checkpoint(eager=True)
+    totals = S.piece_chord_totals(notes, 3, settings, profile)
+    order = [F.desc("duration"), F.asc("notes")]
+    if S.split_profile(notes, settings, profile) is None:
+        w = Window.partitionBy("piece_id").orderBy(*order)
+        return totals.withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = positions_within(totals.checkpoint(eager=True), ["piece_id"], order, "position",
+                              max_broadcast_groups=PIECE_BROADCAST_ROWS)
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def _catalog(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:

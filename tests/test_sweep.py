@@ -122,3 +122,18 @@ def test_fragment_rows_hold_one_null_row_per_bad_piece(spark, sf0001):
     nulls = rows.filter(F.col("notes").isNull())
     assert nulls.count() == bad.count()
     assert nulls.select("piece_id").exceptAll(bad).count() == 0
+
+
+def test_piece_ranks_of_split_pieces_match_reference_sql(spark, sf0001):
+    # tiny thresholds route every larger piece through the range-partitioned ranking
+    tiny = S.SweepSettings(hot_rows=200, bucket_rows=50)
+    assert_same(N.piece_voicing_totals(spark, sf0001, tiny), N.PIECE_VOICING_TOTALS_SQL, sf0001)
+
+
+def test_positions_within_groups_count_from_one(spark):
+    from chordstats.operators.ranking import positions_within
+    rows = [(g, v) for g in (1, 2, 3) for v in range(g * 7)]
+    df = spark.createDataFrame(rows, "g bigint, v int")
+    ranked = positions_within(df, ["g"], [F.desc("v")], partitions=4)
+    got = {(r.g, r.v, r.position) for r in ranked.collect()}
+    assert got == {(g, v, g * 7 - v) for g, v in rows}
