@@ -26,6 +26,9 @@ from chordstats.streaming.state import DictionaryState
 # Touched pieces are broadcast to the stored-row scan up to this many ids, else shuffle-joined.
 TOUCHED_BROADCAST_ROWS = 1_000_000
 
+# Hash shards of the stored note rows of the note stream (at most 64 shard folders per batch).
+ROW_SHARDS = 64
+
 
 def _start(stream: DataFrame, apply, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
@@ -48,20 +51,35 @@ def start_fragment_dictionary_stream(spark: SparkSession, source_dir: str, state
     return _start(stream, apply, checkpoint_dir, available_now)
 
 
+def _row_shard(col: str, shards: int):
+    """Shard of a piece in the stored-row folder: a hash of its id."""
+    return F.pmod(F.xxhash64(col), F.lit(shards)).cast("int")
+
+
 def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str,
                                  checkpoint_dir: str, max_files_per_trigger: int = 1,
                                  available_now: bool = True,
-                                 settings: SweepSettings | None = None) -> StreamingQuery:
-    """Keep the note-event dictionary at ``state_dir`` current as note files arrive."""
+                                 settings: SweepSettings | None = None,
+                                 row_shards: int = ROW_SHARDS) -> StreamingQuery:
+    """Keep the note-event dictionary at ``state_dir`` current as note files arrive.
+
+    Stored rows are laid out as ``rows/batch=B/shard=S`` with ``S`` a hash of the piece id, so
+    a micro-batch that touches few pieces reads only the shard folders of those pieces instead
+    of every row seen so far.
+    """
     state = DictionaryState(spark, state_dir)
     rows_dir = f"{state_dir.rstrip('/')}/rows"
     stream = (spark.readStream.schema(NOTE_EVENTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
+        (batch.withColumn("shard", _row_shard("piece_id", row_shards))
+         .write.mode("overwrite").partitionBy("shard").parquet(f"{rows_dir}/batch={batch_id}"))
         touched = batch.select(F.col("piece_id").alias("unit")).distinct().checkpoint(eager=True)
-        seen = (spark.read.parquet(rows_dir).filter(F.col("batch") <= batch_id)
+        # at most ``row_shards`` small numbers, used as a partition filter on the stored rows
+        shards = [r[0] for r in touched.select(_row_shard("unit", row_shards)).distinct().collect()]
+        seen = (spark.read.parquet(rows_dir)
+                .filter((F.col("batch") <= batch_id) & F.col("shard").isin(shards))
                 .select(*NOTE_EVENTS.fieldNames()))
         rows = checked_join(seen, touched.select(F.col("unit").alias("piece_id")), "piece_id", "left_semi",
                             max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
