@@ -31,8 +31,13 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> str:
-    """Write parquet partitioned by ``column``; a rerun replaces only the partitions it writes."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write parquet partitioned by ``column``; a rerun replaces only the partitions it writes.
+
+    Rows are rebalanced on ``column`` first, so each value is written by one task as one file
+    (not one file per task and value), while adaptive execution splits a value holding a
+    large share of the rows over several tasks.
+    """
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(path))
     return path
 
