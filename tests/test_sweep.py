@@ -137,3 +137,24 @@ def test_positions_within_groups_count_from_one(spark):
     ranked = positions_within(df, ["g"], [F.desc("v")], partitions=4)
     got = {(r.g, r.v, r.position) for r in ranked.collect()}
     assert got == {(g, v, g * 7 - v) for g, v in rows}
+
+
+def test_broken_split_piece_is_left_out(spark):
+    tiny = S.SweepSettings(hot_rows=1, bucket_rows=1)
+    # made-up broken rows as above, in pieces that are all split into tick ranges
+    rows = HAND + [(7, 0, 60, 0, 4), (7, 0, 200, 1, 2), (8, 0, None, 0, 1), (8, 0, 60, 0, 3),
+                   (9, 0, 60, 5, 4), (9, 0, 64, 0, 9)]
+    assert _segments(S.sounding_segments(notes_frame(spark, rows), tiny)) == EXPECTED
+
+
+def test_onoff_events_of_split_pieces_match_reference_sql(spark, sf0001):
+    tiny = S.SweepSettings(hot_rows=200, bucket_rows=50)
+    assert_same(S.onoff_events(read_note_events(spark, sf0001), tiny), N.NOTE_ONOFF_EVENTS_SQL, sf0001)
+
+
+def test_fragment_rows_of_split_pieces_are_the_same(spark, sf0001):
+    notes = read_note_events(spark, sf0001)
+    plain = N.fragment_rows(notes)
+    split = N.fragment_rows(notes, S.SweepSettings(hot_rows=200, bucket_rows=50))
+    assert plain.exceptAll(split).count() == 0
+    assert split.exceptAll(plain).count() == 0
