@@ -4,7 +4,8 @@ A *unit* is what one input batch may rewrite as a whole: a fragment, or a piece.
 micro-batch brings the complete new contributions of the units it touches.  The state folder
 holds, per committed micro-batch ``B``:
 
-- ``contrib/batch=B``  rows ``unit, notes, duration, frequency`` written by batch ``B``;
+- ``contrib/batch=B/shard=S``  rows ``unit, notes, duration, frequency`` written by batch
+  ``B``, sharded by a hash of the unit;
 - ``owner/v=B``        for every unit, the batch whose contributions are current;
 - ``dict/v=B``         the dictionary ``notes, duration, frequency`` after batch ``B``,
   with a ``_COMMITTED`` marker written last.
@@ -12,20 +13,37 @@ holds, per committed micro-batch ``B``:
 Batch ``B`` reads only versions older than ``B``, and everything it writes is keyed by ``B``,
 so replaying a batch after a failure rewrites the same files and never counts twice.  The
 upsert is delta-based: old contributions of the touched units are subtracted and new ones
-added, so a batch costs the size of its units plus one pass over the previous dictionary.
+added, so a batch costs the size of its units plus one pass over the previous dictionary; the
+old contributions are read only from the shard and batch folders that can hold them.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordstats.operators.dictionary import sum_totals
 
 COMMITTED = "_COMMITTED"
 
+# Contributions are stored under ``contrib/batch=B/shard=S``, ``S`` a hash of the unit.
+SHARDS = 64
+
+# Stale batches are listed in the partition filter up to this many, else only shards prune.
+MAX_LISTED_BATCHES = 10_000
+
+
+# Stored contributions with their folder columns; a batch without rows writes no files, so the
+# folders are always read with this schema instead of one inferred from files.
+CONTRIB_FOLDER = "unit bigint, notes array<int>, duration double, frequency bigint, batch bigint, shard int"
+
+
+def unit_shard(col: str) -> Column:
+    """Storage shard of a unit: a hash of its id."""
+    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(SHARDS)).cast("int")
+
 
 class DictionaryState:
     """Versioned dictionary state under ``root`` (a folder shared by the cluster)."""
@@ -67,6 +85,21 @@ class DictionaryState:
             return self.spark.createDataFrame([], "unit bigint, batch bigint")
         return self.spark.read.parquet(f"{self.root}/owner/v={version}")
 
+    @staticmethod
+    def _stale_folders(stale: DataFrame, batch_id: int) -> Column:
+        """Partition filter on ``contrib`` down to the folders that can hold stale rows.
+
+        The shards of the touched units (at most ``SHARDS`` values) and, when there are at most
+        ``MAX_LISTED_BATCHES`` of them, the batches that wrote their current contributions.
+        """
+        cond = F.col("batch") < batch_id
+        shards = [r[0] for r in stale.select(unit_shard("unit")).distinct().collect()]
+        cond = cond & F.col("shard").isin(shards)
+        batches = [r[0] for r in stale.select("batch").distinct().limit(MAX_LISTED_BATCHES + 1).collect()]
+        if len(batches) <= MAX_LISTED_BATCHES:
+            cond = cond & F.col("batch").isin(batches)
+        return cond
+
     def apply(self, batch_id: int, touched: DataFrame, contributions: DataFrame) -> None:
         """Replace the contributions of the ``touched`` units by ``contributions``.
 
@@ -78,15 +111,16 @@ class DictionaryState:
         prev = self.latest(before=batch_id)
         contrib_path = f"{self.root}/contrib/batch={batch_id}"
         contributions.select(F.col("unit").cast("bigint").alias("unit"), "notes", "duration",
-                             F.col("frequency").cast("bigint").alias("frequency")) \
-            .write.mode("overwrite").parquet(contrib_path)
+                             F.col("frequency").cast("bigint").alias("frequency"),
+                             unit_shard("unit").alias("shard")) \
+            .write.mode("overwrite").partitionBy("shard").parquet(contrib_path)
         touched = touched.select(F.col("unit").cast("bigint").alias("unit")).distinct()
         owners = self._owners(prev)
-        stale = owners.join(touched, "unit", "left_semi")
-        old = (self.spark.read.parquet(f"{self.root}/contrib")
-               .filter(F.col("batch") < batch_id)
+        stale = owners.join(touched, "unit", "left_semi").checkpoint(eager=True)
+        old = (self.spark.read.schema(CONTRIB_FOLDER).parquet(f"{self.root}/contrib")
+               .filter(self._stale_folders(stale, batch_id))
                .join(stale, ["unit", "batch"], "left_semi"))
-        new = self.spark.read.parquet(contrib_path)
+        new = self.spark.read.schema(CONTRIB_FOLDER).parquet(contrib_path)
         delta = (new.select("notes", "duration", "frequency")
                  .unionByName(old.select("notes", (-F.col("duration")).alias("duration"),
                                          (-F.col("frequency")).alias("frequency"))))

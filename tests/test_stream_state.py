@@ -1,0 +1,19 @@
+"""Stream state: stale contributions are read only from the folders that can hold them."""
+
+from __future__ import annotations
+
+from chordstats.streaming.state import SHARDS, DictionaryState, unit_shard
+
+
+def test_stale_folders_list_shards_and_batches(spark):
+    stale = spark.createDataFrame([(5, 2), (9, 3), (12, 3)], "unit bigint, batch bigint")
+    shards = {r[0] for r in stale.select(unit_shard("unit")).collect()}
+    folders = spark.createDataFrame([(b, s) for b in range(6) for s in range(SHARDS)], "batch bigint, shard int")
+    kept = {(r.batch, r.shard) for r in folders.filter(DictionaryState._stale_folders(stale, 4)).collect()}
+    assert kept == {(b, s) for b in (2, 3) for s in shards}
+
+
+def test_no_stale_units_read_nothing(spark):
+    stale = spark.createDataFrame([], "unit bigint, batch bigint")
+    rows = spark.createDataFrame([(1, 0, 7)], "batch bigint, shard int, unit bigint")
+    assert rows.filter(DictionaryState._stale_folders(stale, 4)).count() == 0
