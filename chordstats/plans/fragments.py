@@ -17,6 +17,7 @@ from chordstats.session import work_dir
 from chordstats.sources.sinks import write_parquet
 from chordstats.sources.tables import read_fragments
 
+
 def by_duration():
     """Published order of dictionaries: duration descending, ties by notes (element by element)."""
     return [F.desc("duration"), F.asc("notes")]
