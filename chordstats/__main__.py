@@ -34,7 +34,7 @@ def main(argv=None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(table))
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet")
-    parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--out", help="write the result here as parquet (must not exist yet)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--partitions", type=int, default=None, help="spark.sql.shuffle.partitions")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
@@ -42,7 +42,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master, args.partitions)
     result = table[args.job](spark, args.data)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

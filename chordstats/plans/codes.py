@@ -79,8 +79,8 @@ def shape_codes_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = out_dir or work_dir(spark, "shape_codes_quarantine")
     clean, bad = split_codes(read_shape_codes(spark, data_dir))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.select("pcid", "digest", "frequency", "duration", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    bad.select("pcid", "digest", "frequency", "duration", "reason").write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

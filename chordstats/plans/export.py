@@ -9,6 +9,8 @@ gap two smaller).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,43 +107,63 @@ def pcid_export_readback(spark: SparkSession, data_dir: str, out_dir: str | None
     return back
 
 
-# Marker written into a stage folder once the stage's output is complete.
+# Marker written into a stage folder once an attempt of the stage is complete; it holds the
+# name of the attempt folder to read (empty: the stage folder itself holds the output).
 STAGE_DONE = "_STAGE_DONE"
 
 
-def _marker(spark: SparkSession, path: str):
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{STAGE_DONE}")
-    return marker, marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _stage_done(spark: SparkSession, path: str) -> bool:
-    marker, fs = _marker(spark, path)
-    return bool(fs.exists(marker))
-
-
-def _mark_stage_done(spark: SparkSession, path: str) -> None:
-    marker, fs = _marker(spark, path)
-    fs.create(marker, True).close()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _done_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """Folder holding the completed output of a stage, or None if no attempt completed."""
+    marker, fs = _fs_path(spark, f"{stage_dir}/{STAGE_DONE}")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        name = (reader.readLine() or "").strip()
+    finally:
+        stream.close()
+    return f"{stage_dir}/{name}" if name else stage_dir
+
+
+def _mark_stage_done(spark: SparkSession, stage_dir: str, attempt: str) -> None:
+    marker, fs = _fs_path(spark, f"{stage_dir}/{STAGE_DONE}")
+    out = fs.create(marker, True)
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def corpus_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       min_frequency: int = 2, tighten_above: int = 10_000) -> DataFrame:
     """Whole run from note events to the per-class CSV set.
 
-    Stages, each written under ``out_dir``: ``fragments`` (partitioned by fragment_id),
+    Stages, each under ``out_dir``: ``fragments`` (partitioned by fragment_id),
     ``dictionary``, ``classified``, ``class_export`` (parquet and CSV), ``shape_export``,
-    ``by_pcid`` (one CSV per class id).  A stage whose output is complete (marker file
-    ``_STAGE_DONE``, written after the stage's files) is read back instead of recomputed, so a stopped run restarts from the last written stage.
+    ``by_pcid`` (one CSV per class id).  Every attempt of a stage writes a new folder
+    ``<stage>/attempt=<id>``; the marker ``<stage>/_STAGE_DONE``, written after the files,
+    names the completed one.  A stage with a marker is read back instead of recomputed, so a
+    stopped run restarts from the last written stage, and nothing already written is removed.
     Returns the rows of the per-class CSV set as read back.
     """
     out = out_dir or work_dir(spark, "corpus_end_to_end")
 
     def stage(name: str, build, writer=write_parquet, reader=None):
-        path = f"{out}/{name}"
-        if not _stage_done(spark, path):
+        stage_dir = f"{out}/{name}"
+        path = _done_attempt(spark, stage_dir)
+        if path is None:
+            attempt = f"attempt={uuid.uuid4().hex}"
+            path = f"{stage_dir}/{attempt}"
             writer(build(), path)
-            _mark_stage_done(spark, path)
+            _mark_stage_done(spark, stage_dir, attempt)
         return reader(path) if reader else spark.read.parquet(path)
 
     fragments = stage(

@@ -30,7 +30,7 @@ def note_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     counts = S.quarantine_counts(notes).checkpoint(eager=True)
     bad_rows = checked_join(notes, counts.select("piece_id"), "piece_id", "left_semi",
                             max_broadcast_rows=PIECE_BROADCAST_ROWS)
-    bad_rows.write.mode("overwrite").parquet(out_dir or work_dir(spark, "note_quarantine"))
+    bad_rows.write.parquet(out_dir or work_dir(spark, "note_quarantine"))
     return counts
 
 

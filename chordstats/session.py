@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,19 +58,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for the outputs of one run of job ``name``, under the checkpoint folder.
+    """A new location for the outputs of one run of job ``name``, under the checkpoint folder.
 
-    Every call returns a folder that did not exist before, so a run never overwrites the
-    outputs of another run.
+    Every call returns a path that does not exist yet (the writers create it), so a run never
+    touches the outputs of another run.
     """
     root = spark.conf.get("chordstats.work.dir", None) or ensure_checkpoint_dir(spark)
-    root = root.rstrip("/")
-    path = f"{root}/chordstats/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/chordstats/{name}/{uuid.uuid4().hex}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,9 +10,13 @@ from chordstats.schema import PCID_FILE
 
 
 def write_parquet(df: DataFrame, path: str, order: list[Column] | None = None) -> str:
-    """Write ``df`` as parquet, globally ordered by ``order`` if given (range-partitioned sort)."""
+    """Write ``df`` as parquet, globally ordered by ``order`` if given (range-partitioned sort).
+
+    Like every writer here except ``write_partitioned``, it stops if ``path`` exists instead
+    of replacing what is there.
+    """
     out = df.orderBy(*order) if order else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return path
 
 
@@ -25,7 +29,7 @@ CSV_NULL = "\\N"
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write CSV with a header; empty text is written quoted and null as the marker."""
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.option("header", True)
        .option("emptyValue", '""').option("nullValue", CSV_NULL).csv(path))
     return path
 
@@ -54,7 +58,7 @@ def write_pcid_csv_set(df: DataFrame, path: str, max_records_per_file: int = 0)
     ordered = (df.repartition(tasks, "pcid")
                .sortWithinPartitions("pcid", F.desc("frequency"), "digest")
                .select("pcid", "frequency", "duration", "digest"))
-    writer = (ordered.write.mode("overwrite").option("header", True)
+    writer = (ordered.write.option("header", True)
               .option("emptyValue", '""').option("nullValue", CSV_NULL))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
