@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chordstats.operators.dictionary import voicing_totals
@@ -21,7 +22,7 @@ from chordstats.operators.joins import checked_join
 from chordstats.operators.sweep import SweepSettings
 from chordstats.plans.notes import fragment_rows
 from chordstats.schema import FRAGMENTS, NOTE_EVENTS
-from chordstats.streaming.state import DictionaryState
+from chordstats.streaming.state import DictionaryState, new_attempt
 
 # Touched pieces are broadcast to the stored-row scan up to this many ids, else shuffle-joined.
 TOUCHED_BROADCAST_ROWS = 1_000_000
@@ -29,6 +30,11 @@ TOUCHED_BROADCAST_ROWS = 1_000_000
 # Hash shards of the stored note rows of the note stream (at most 64 shard folders per batch).
 ROW_SHARDS = 64
 
+# Stored note rows with their folder columns ``rows/batch=B/attempt=X/shard=S``.
+ROWS_FOLDER = T.StructType(NOTE_EVENTS.fields + [T.StructField("batch", T.LongType()),
+                                                 T.StructField("attempt", T.StringType()),
+                                                 T.StructField("shard", T.IntegerType())])
+
 
 def _start(stream: DataFrame, apply, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
@@ -63,9 +69,9 @@ def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir
                                  row_shards: int = ROW_SHARDS) -> StreamingQuery:
     """Keep the note-event dictionary at ``state_dir`` current as note files arrive.
 
-    Stored rows are laid out as ``rows/batch=B/shard=S`` with ``S`` a hash of the piece id, so
-    a micro-batch that touches few pieces reads only the shard folders of those pieces instead
-    of every row seen so far.
+    Stored rows are laid out as ``rows/batch=B/attempt=X/shard=S`` with ``S`` a hash of the
+    piece id, so a micro-batch that touches few pieces reads only the shard folders of those
+    pieces instead of every row seen so far; rows of attempts that never committed are skipped.
     """
     state = DictionaryState(spark, state_dir)
     rows_dir = f"{state_dir.rstrip('/')}/rows"
@@ -73,13 +79,21 @@ def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        commits = state.commits()
+        if batch_id in commits:
+            return
+        attempt = new_attempt()
         (batch.withColumn("shard", _row_shard("piece_id", row_shards))
-         .write.mode("overwrite").partitionBy("shard").parquet(f"{rows_dir}/batch={batch_id}"))
+         .write.partitionBy("shard").parquet(f"{rows_dir}/batch={batch_id}/attempt={attempt}"))
         touched = batch.select(F.col("piece_id").alias("unit")).distinct().checkpoint(eager=True)
         # at most ``row_shards`` small numbers, used as a partition filter on the stored rows
         shards = [r[0] for r in touched.select(_row_shard("unit", row_shards)).distinct().collect()]
-        seen = (spark.read.parquet(rows_dir)
+        # the attempt of every committed batch, plus this one: one small row per micro-batch
+        attempts = spark.createDataFrame([(b, a) for b, a in commits.items() if b < batch_id] + [(batch_id, attempt)],
+                                         "batch bigint, attempt string")
+        seen = (spark.read.schema(ROWS_FOLDER).parquet(rows_dir)
                 .filter((F.col("batch") <= batch_id) & F.col("shard").isin(shards))
+                .join(F.broadcast(attempts), ["batch", "attempt"], "left_semi")
                 .select(*NOTE_EVENTS.fieldNames()))
         rows = checked_join(seen, touched.select(F.col("unit").alias("piece_id")), "piece_id", "left_semi",
                             max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
@@ -87,7 +101,7 @@ def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir
         contrib = per_piece.select(F.col("piece_id").alias("unit"), "notes",
                                    F.coalesce(F.col("duration"), F.lit(0.0)).alias("duration"),
                                    F.lit(1).cast("bigint").alias("frequency"))
-        state.apply(batch_id, touched, contrib)
+        state.apply(batch_id, touched, contrib, attempt)
 
     return _start(stream, apply, checkpoint_dir, available_now)
 

@@ -1,25 +1,27 @@
 """A dictionary kept current by replacing the contributions of changed units.
 
 A *unit* is what one input batch may rewrite as a whole: a fragment, or a piece.  Each
-micro-batch brings the complete new contributions of the units it touches.  The state folder
-holds, per committed micro-batch ``B``:
-
-- ``contrib/batch=B/shard=S``  rows ``unit, notes, duration, frequency`` written by batch
-  ``B``, sharded by a hash of the unit;
-- ``owner/v=B``        for every unit, the batch whose contributions are current;
-- ``dict/v=B``         the dictionary ``notes, duration, frequency`` after batch ``B``,
-  with a ``_COMMITTED`` marker written last.
-
-Batch ``B`` reads only versions older than ``B``, and everything it writes is keyed by ``B``,
-so replaying a batch after a failure rewrites the same files and never counts twice.  The
-upsert is delta-based: old contributions of the touched units are subtracted and new ones
-added, so a batch costs the size of its units plus one pass over the previous dictionary; the
+micro-batch brings the complete new contributions of the units it touches.  Every attempt
+``X`` of micro-batch ``B`` writes new folders only:
+
+- ``contrib/batch=B/attempt=X/shard=S``  rows ``unit, notes, duration, frequency``, sharded
+  by a hash of the unit;
+- ``owner/v=B/attempt=X``  for every unit, the batch and attempt whose contributions are
+  current;
+- ``dict/v=B/attempt=X``   the dictionary ``notes, duration, frequency`` after batch ``B``;
+
+and commits by writing ``dict/v=B/_COMMITTED``, which names ``X``.  Readers follow the
+markers, so the folders of an attempt that stopped half-way are ignored, never removed, and a
+replayed batch neither counts twice nor replaces anything.  The upsert is delta-based: old
+contributions of the touched units are subtracted and new ones added, so a batch costs the
+size of its units, one pass over the previous dictionary and one over the owner table; the
 old contributions are read only from the shard and batch folders that can hold them.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +30,16 @@ from chordstats.operators.dictionary import sum_totals
 
 COMMITTED = "_COMMITTED"
 
-# Contributions are stored under ``contrib/batch=B/shard=S``, ``S`` a hash of the unit.
+# Contributions are stored under ``contrib/batch=B/attempt=X/shard=S``, ``S`` a hash of the unit.
 SHARDS = 64
 
 # Stale batches are listed in the partition filter up to this many, else only shards prune.
 MAX_LISTED_BATCHES = 10_000
 
-
 # Stored contributions with their folder columns; a batch without rows writes no files, so the
 # folders are always read with this schema instead of one inferred from files.
-CONTRIB_FOLDER = "unit bigint, notes array<int>, duration double, frequency bigint, batch bigint, shard int"
+CONTRIB_FOLDER = ("unit bigint, notes array<int>, duration double, frequency bigint, "
+                  "batch bigint, attempt string, shard int")
 
 
 def unit_shard(col: str) -> Column:
@@ -45,6 +47,11 @@ def unit_shard(col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(SHARDS)).cast("int")
 
 
+def new_attempt() -> str:
+    """A fresh attempt id (starts with a letter, so folder names always read as text)."""
+    return f"a{uuid.uuid4().hex}"
+
+
 class DictionaryState:
     """Versioned dictionary state under ``root`` (a folder shared by the cluster)."""
 
@@ -57,33 +64,51 @@ class DictionaryState:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed(self) -> list[int]:
-        """Committed batch ids, ascending."""
+    def _read_text(self, path: str) -> str:
+        p, fs = self._fs(path)
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return (line or "").strip()
+
+    def commits(self) -> dict[int, str]:
+        """Committed batch ids with the attempt that committed each."""
         folder, fs = self._fs(f"{self.root}/dict")
         if not fs.exists(folder):
-            return []
-        out = []
+            return {}
+        out = {}
         for status in fs.listStatus(folder):
             m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-            if m and fs.exists(self._fs(f"{self.root}/dict/v={m.group(1)}/{COMMITTED}")[0]):
-                out.append(int(m.group(1)))
-        return sorted(out)
+            marker = f"{self.root}/dict/v={m.group(1)}/{COMMITTED}" if m else None
+            if marker and fs.exists(self._fs(marker)[0]):
+                out[int(m.group(1))] = self._read_text(marker)
+        return out
+
+    def committed(self) -> list[int]:
+        """Committed batch ids, ascending."""
+        return sorted(self.commits())
 
     def latest(self, before: int | None = None) -> int | None:
         versions = [v for v in self.committed() if before is None or v < before]
         return versions[-1] if versions else None
 
+    def _version(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/v={version}/attempt={self.commits()[version]}"
+
     def dictionary(self, version: int | None = None) -> DataFrame:
         """The dictionary after ``version`` (default: the latest committed one)."""
         version = self.latest() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], "notes array<int>, duration double, frequency bigint")
-        return self.spark.read.parquet(f"{self.root}/dict/v={version}")
+        return self.spark.read.parquet(self._version("dict", version))
 
     def _owners(self, version: int | None) -> DataFrame:
         if version is None:
-            return self.spark.createDataFrame([], "unit bigint, batch bigint")
-        return self.spark.read.parquet(f"{self.root}/owner/v={version}")
+            return self.spark.createDataFrame([], "unit bigint, batch bigint, attempt string")
+        return self.spark.read.parquet(self._version("owner", version))
 
     @staticmethod
     def _stale_folders(stale: DataFrame, batch_id: int) -> Column:
@@ -100,34 +125,42 @@ class DictionaryState:
             cond = cond & F.col("batch").isin(batches)
         return cond
 
-    def apply(self, batch_id: int, touched: DataFrame, contributions: DataFrame) -> None:
+    def apply(self, batch_id: int, touched: DataFrame, contributions: DataFrame,
+              attempt: str | None = None) -> None:
         """Replace the contributions of the ``touched`` units by ``contributions``.
 
         ``touched`` has column ``unit``; ``contributions`` has ``unit, notes, duration,
-        frequency`` (all rows of the touched units, possibly none for a unit).
+        frequency`` (all rows of the touched units, possibly none for a unit).  ``attempt``
+        names this attempt's folders (default: a fresh id).  A committed batch is skipped.
         """
-        if batch_id in self.committed():
+        if batch_id in self.commits():
             return
+        attempt = attempt or new_attempt()
         prev = self.latest(before=batch_id)
-        contrib_path = f"{self.root}/contrib/batch={batch_id}"
+        contrib_path = f"{self.root}/contrib/batch={batch_id}/attempt={attempt}"
         contributions.select(F.col("unit").cast("bigint").alias("unit"), "notes", "duration",
                              F.col("frequency").cast("bigint").alias("frequency"),
                              unit_shard("unit").alias("shard")) \
-            .write.mode("overwrite").partitionBy("shard").parquet(contrib_path)
+            .write.partitionBy("shard").parquet(contrib_path)
         touched = touched.select(F.col("unit").cast("bigint").alias("unit")).distinct()
         owners = self._owners(prev)
         stale = owners.join(touched, "unit", "left_semi").checkpoint(eager=True)
         old = (self.spark.read.schema(CONTRIB_FOLDER).parquet(f"{self.root}/contrib")
                .filter(self._stale_folders(stale, batch_id))
-               .join(stale, ["unit", "batch"], "left_semi"))
+               .join(stale, ["unit", "batch", "attempt"], "left_semi"))
         new = self.spark.read.schema(CONTRIB_FOLDER).parquet(contrib_path)
         delta = (new.select("notes", "duration", "frequency")
                  .unionByName(old.select("notes", (-F.col("duration")).alias("duration"),
                                          (-F.col("frequency")).alias("frequency"))))
         merged = sum_totals(self.dictionary(prev).unionByName(delta)).filter(F.col("frequency") != 0)
-        merged.write.mode("overwrite").parquet(f"{self.root}/dict/v={batch_id}")
+        merged.write.parquet(f"{self.root}/dict/v={batch_id}/attempt={attempt}")
         owners.join(touched, "unit", "left_anti") \
-            .unionByName(touched.withColumn("batch", F.lit(batch_id).cast("bigint"))) \
-            .write.mode("overwrite").parquet(f"{self.root}/owner/v={batch_id}")
+            .unionByName(touched.select("unit", F.lit(batch_id).cast("bigint").alias("batch"),
+                                        F.lit(attempt).alias("attempt"))) \
+            .write.parquet(f"{self.root}/owner/v={batch_id}/attempt={attempt}")
         marker, fs = self._fs(f"{self.root}/dict/v={batch_id}/{COMMITTED}")
-        fs.create(marker, True).close()
+        out = fs.create(marker, False)
+        try:
+            out.write(bytearray(attempt.encode("utf-8")))
+        finally:
+            out.close()

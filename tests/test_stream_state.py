@@ -1,7 +1,13 @@
-"""Stream state: stale contributions are read only from the folders that can hold them."""
+"""Stream state: stale contributions come only from their folders; stopped attempts are ignored."""
 
 from __future__ import annotations
 
+import tempfile
+
+from pyspark.sql import functions as F
+
+from chordstats.operators import dictionary as D
+from chordstats.sources.tables import read_fragments
 from chordstats.streaming.state import SHARDS, DictionaryState, unit_shard
 
 
@@ -17,3 +23,23 @@ def test_no_stale_units_read_nothing(spark):
     stale = spark.createDataFrame([], "unit bigint, batch bigint")
     rows = spark.createDataFrame([(1, 0, 7)], "batch bigint, shard int, unit bigint")
     assert rows.filter(DictionaryState._stale_folders(stale, 4)).count() == 0
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_half_written_attempt_is_ignored(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="chordstats-state-")
+    state = DictionaryState(spark, root)
+    frags = read_fragments(spark, sf0001).withColumnRenamed("fragment_id", "unit")
+    totals = D.voicing_totals(frags, ["unit", "notes"])
+    # an attempt of batch 0 that stopped after writing its contributions, before its commit
+    (totals.withColumn("shard", unit_shard("unit")).write.partitionBy("shard")
+     .parquet(f"{root}/contrib/batch=0/attempt=astopped"))
+    state.apply(0, frags.select("unit"), totals)
+    assert state.committed() == [0]
+    # batch 1 rewrites every unit with the same rows: only the committed attempt is subtracted
+    state.apply(1, frags.select("unit"), totals)
+    assert _same(state.dictionary(), D.dictionary_exact(read_fragments(spark, sf0001)))
+    assert state.dictionary().filter(F.col("frequency") <= 0).count() == 0
