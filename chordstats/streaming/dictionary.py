@@ -89,8 +89,8 @@ def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir
         # at most ``row_shards`` small numbers, used as a partition filter on the stored rows
         shards = [r[0] for r in touched.select(_row_shard("unit", row_shards)).distinct().collect()]
         # the attempt of every committed batch, plus this one: one small row per micro-batch
-        attempts = spark.createDataFrame([(b, a) for b, a in commits.items() if b < batch_id] + [(batch_id, attempt)],
-                                         "batch bigint, attempt string")
+        attempts = spark.createDataFrame([(b, c.attempt) for b, c in commits.items() if b < batch_id]
+                                         + [(batch_id, attempt)], "batch bigint, attempt string")
         seen = (spark.read.schema(ROWS_FOLDER).parquet(rows_dir)
                 .filter((F.col("batch") <= batch_id) & F.col("shard").isin(shards))
                 .join(F.broadcast(attempts), ["batch", "attempt"], "left_semi")

@@ -6,22 +6,25 @@ micro-batch brings the complete new contributions of the units it touches.  Ever
 
 - ``contrib/batch=B/attempt=X/shard=S``  rows ``unit, notes, duration, frequency``, sharded
   by a hash of the unit;
-- ``owner/v=B/attempt=X``  for every unit, the batch and attempt whose contributions are
-  current;
+- ``owner/v=B/attempt=X/shard=S``  for every unit of the shards ``S`` the batch touched, the
+  batch and attempt whose contributions are current (other shards stay where an earlier
+  batch wrote them);
 - ``dict/v=B/attempt=X``   the dictionary ``notes, duration, frequency`` after batch ``B``;
 
-and commits by writing ``dict/v=B/_COMMITTED``, which names ``X``.  Readers follow the
+and commits by writing ``dict/v=B/_COMMITTED``, which names ``X`` and the owner shards.  Readers follow the
 markers, so the folders of an attempt that stopped half-way are ignored, never removed, and a
 replayed batch neither counts twice nor replaces anything.  The upsert is delta-based: old
 contributions of the touched units are subtracted and new ones added, so a batch costs the
-size of its units, one pass over the previous dictionary and one over the owner table; the
-old contributions are read only from the shard and batch folders that can hold them.
+size of its units, one pass over the previous dictionary and one over the owner shards it
+touches; the old contributions are read only from the shard and batch folders that can hold
+them.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +50,18 @@ def unit_shard(col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(SHARDS)).cast("int")
 
 
+# Owner rows: for each unit, the batch and attempt whose contributions are current.
+OWNER = "unit bigint, batch bigint, attempt string"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A committed micro-batch: its attempt id and the owner shards it wrote."""
+
+    attempt: str
+    owner_shards: tuple[int, ...]
+
+
 def new_attempt() -> str:
     """A fresh attempt id (starts with a letter, so folder names always read as text)."""
     return f"a{uuid.uuid4().hex}"
@@ -64,18 +79,23 @@ class DictionaryState:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _read_text(self, path: str) -> str:
+    def _read_lines(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         stream = fs.open(p)
         try:
             jvm = self.spark.sparkContext._jvm
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line.strip())
+                line = reader.readLine()
         finally:
             stream.close()
-        return (line or "").strip()
+        return lines
 
-    def commits(self) -> dict[int, str]:
-        """Committed batch ids with the attempt that committed each."""
+    def commits(self) -> dict[int, Commit]:
+        """Committed batch ids with the attempt that committed each and the owner shards it wrote."""
         folder, fs = self._fs(f"{self.root}/dict")
         if not fs.exists(folder):
             return {}
@@ -84,7 +104,9 @@ class DictionaryState:
             m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
             marker = f"{self.root}/dict/v={m.group(1)}/{COMMITTED}" if m else None
             if marker and fs.exists(self._fs(marker)[0]):
-                out[int(m.group(1))] = self._read_text(marker)
+                lines = self._read_lines(marker) + ["", ""]
+                shards = tuple(int(x) for x in lines[1].split(",") if x)
+                out[int(m.group(1))] = Commit(lines[0], shards)
         return out
 
     def committed(self) -> list[int]:
@@ -95,20 +117,28 @@ class DictionaryState:
         versions = [v for v in self.committed() if before is None or v < before]
         return versions[-1] if versions else None
 
-    def _version(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v={version}/attempt={self.commits()[version]}"
-
-    def dictionary(self, version: int | None = None) -> DataFrame:
-        """The dictionary after ``version`` (default: the latest committed one)."""
-        version = self.latest() if version is None else version
+    def _dictionary_at(self, commits: dict[int, Commit], version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], "notes array<int>, duration double, frequency bigint")
-        return self.spark.read.parquet(self._version("dict", version))
+        return self.spark.read.parquet(f"{self.root}/dict/v={version}/attempt={commits[version].attempt}")
 
-    def _owners(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], "unit bigint, batch bigint, attempt string")
-        return self.spark.read.parquet(self._version("owner", version))
+    def dictionary(self, version: int | None = None) -> DataFrame:
+        """The dictionary after ``version`` (default: the latest committed one)."""
+        commits = self.commits()
+        version = max(commits, default=None) if version is None else version
+        return self._dictionary_at(commits, version)
+
+    def _owners(self, commits: dict[int, Commit], before: int, shards: list[int]) -> DataFrame:
+        """Owner rows of the units in ``shards``: each shard from the last commit that wrote it."""
+        paths = []
+        for shard in shards:
+            versions = [v for v, c in commits.items() if v < before and shard in c.owner_shards]
+            if versions:
+                v = max(versions)
+                paths.append(f"{self.root}/owner/v={v}/attempt={commits[v].attempt}/shard={shard}")
+        if not paths:
+            return self.spark.createDataFrame([], OWNER)
+        return self.spark.read.schema(OWNER).parquet(*paths)
 
     @staticmethod
     def _stale_folders(stale: DataFrame, batch_id: int) -> Column:
@@ -132,18 +162,22 @@ class DictionaryState:
         ``touched`` has column ``unit``; ``contributions`` has ``unit, notes, duration,
         frequency`` (all rows of the touched units, possibly none for a unit).  ``attempt``
         names this attempt's folders (default: a fresh id).  A committed batch is skipped.
+        Only the owner shards of the touched units are read and rewritten.
         """
-        if batch_id in self.commits():
+        commits = self.commits()
+        if batch_id in commits:
             return
         attempt = attempt or new_attempt()
-        prev = self.latest(before=batch_id)
+        prev = max((v for v in commits if v < batch_id), default=None)
         contrib_path = f"{self.root}/contrib/batch={batch_id}/attempt={attempt}"
         contributions.select(F.col("unit").cast("bigint").alias("unit"), "notes", "duration",
                              F.col("frequency").cast("bigint").alias("frequency"),
                              unit_shard("unit").alias("shard")) \
             .write.partitionBy("shard").parquet(contrib_path)
-        touched = touched.select(F.col("unit").cast("bigint").alias("unit")).distinct()
-        owners = self._owners(prev)
+        touched = touched.select(F.col("unit").cast("bigint").alias("unit")).distinct().checkpoint(eager=True)
+        # at most ``SHARDS`` small numbers
+        shards = sorted(r[0] for r in touched.select(unit_shard("unit")).distinct().collect())
+        owners = self._owners(commits, batch_id, shards)
         stale = owners.join(touched, "unit", "left_semi").checkpoint(eager=True)
         old = (self.spark.read.schema(CONTRIB_FOLDER).parquet(f"{self.root}/contrib")
                .filter(self._stale_folders(stale, batch_id))
@@ -152,15 +186,17 @@ class DictionaryState:
         delta = (new.select("notes", "duration", "frequency")
                  .unionByName(old.select("notes", (-F.col("duration")).alias("duration"),
                                          (-F.col("frequency")).alias("frequency"))))
-        merged = sum_totals(self.dictionary(prev).unionByName(delta)).filter(F.col("frequency") != 0)
+        merged = (sum_totals(self._dictionary_at(commits, prev).unionByName(delta))
+                  .filter(F.col("frequency") != 0))
         merged.write.parquet(f"{self.root}/dict/v={batch_id}/attempt={attempt}")
-        owners.join(touched, "unit", "left_anti") \
-            .unionByName(touched.select("unit", F.lit(batch_id).cast("bigint").alias("batch"),
-                                        F.lit(attempt).alias("attempt"))) \
-            .write.parquet(f"{self.root}/owner/v={batch_id}/attempt={attempt}")
+        (owners.join(touched, "unit", "left_anti")
+         .unionByName(touched.select("unit", F.lit(batch_id).cast("bigint").alias("batch"),
+                                     F.lit(attempt).alias("attempt")))
+         .withColumn("shard", unit_shard("unit"))
+         .write.partitionBy("shard").parquet(f"{self.root}/owner/v={batch_id}/attempt={attempt}"))
         marker, fs = self._fs(f"{self.root}/dict/v={batch_id}/{COMMITTED}")
         out = fs.create(marker, False)
         try:
-            out.write(bytearray(attempt.encode("utf-8")))
+            out.write(bytearray(f"{attempt}\n{','.join(map(str, shards))}\n".encode("utf-8")))
         finally:
             out.close()

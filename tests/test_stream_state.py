@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -43,3 +44,26 @@ def test_half_written_attempt_is_ignored(spark, sf0001):
     state.apply(1, frags.select("unit"), totals)
     assert _same(state.dictionary(), D.dictionary_exact(read_fragments(spark, sf0001)))
     assert state.dictionary().filter(F.col("frequency") <= 0).count() == 0
+
+
+def test_batches_rewrite_only_the_owner_shards_they_touch(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="chordstats-state-")
+    state = DictionaryState(spark, root)
+    frags = read_fragments(spark, sf0001).withColumnRenamed("fragment_id", "unit")
+    units = sorted(r[0] for r in frags.select("unit").distinct().collect())
+    for batch, unit in enumerate(units):
+        one = frags.filter(F.col("unit") == unit)
+        state.apply(batch, one.select("unit"), D.voicing_totals(one, ["unit", "notes"]))
+    # the first unit arrives again without its first piece: its old contribution is replaced
+    dropped = frags.filter(F.col("unit") == units[0]).agg(F.min("piece_id")).collect()[0][0]
+    kept = (F.col("unit") != units[0]) | (F.col("piece_id") != dropped)
+    first = frags.filter((F.col("unit") == units[0]) & kept)
+    state.apply(len(units), frags.filter(F.col("unit") == units[0]).select("unit"),
+                D.voicing_totals(first, ["unit", "notes"]))
+    want = D.dictionary_exact(frags.filter(kept))
+    assert _same(state.dictionary(), want)
+    commits = state.commits()
+    assert all(len(c.owner_shards) == 1 for c in commits.values())
+    last = commits[len(units)]
+    written = os.listdir(os.path.join(root, "owner", f"v={len(units)}", f"attempt={last.attempt}"))
+    assert sorted(d for d in written if d.startswith("shard=")) == [f"shard={last.owner_shards[0]}"]
