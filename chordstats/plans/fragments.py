@@ -53,15 +53,24 @@ def dictionary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refuse_rescued(spark: SparkSession, data_dir: str, min_frequency: int = 2,
                    out_dir: str | None = None) -> DataFrame:
-    """Fragment-rare rows whose voicing is frequent in some other fragment."""
-    rescued = D.refuse_rescued(fragment_prune_split(spark, data_dir, min_frequency))
+    """Fragment-rare rows whose voicing is frequent in some other fragment.
+
+    The split is read twice (rare rows and frequent keys), so it is checkpointed once instead
+    of summarising the fragments twice.
+    """
+    split = fragment_prune_split(spark, data_dir, min_frequency).checkpoint(eager=True)
+    rescued = D.refuse_rescued(split)
     return _published(spark, rescued, "refuse_rescued", out_dir)
 
 
 def refuse_rare(spark: SparkSession, data_dir: str, min_frequency: int = 2,
                 out_dir: str | None = None) -> DataFrame:
-    """Totals of voicings rare in every fragment where they occur, ordered by total ticks."""
-    rare = D.refuse_rare(fragment_prune_split(spark, data_dir, min_frequency))
+    """Totals of voicings rare in every fragment where they occur, ordered by total ticks.
+
+    The split is checkpointed once, as in ``refuse_rescued``.
+    """
+    split = fragment_prune_split(spark, data_dir, min_frequency).checkpoint(eager=True)
+    rare = D.refuse_rare(split)
     return _published(spark, rare, "refuse_rare", out_dir, by_duration())
 
 
