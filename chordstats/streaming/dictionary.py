@@ -91,10 +91,10 @@ def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir
         # the attempt of every committed batch, plus this one: one small row per micro-batch
         attempts = spark.createDataFrame([(b, c.attempt) for b, c in commits.items() if b < batch_id]
                                          + [(batch_id, attempt)], "batch bigint, attempt string")
-        seen = (spark.read.schema(ROWS_FOLDER).parquet(rows_dir)
-                .filter((F.col("batch") <= batch_id) & F.col("shard").isin(shards))
-                .join(F.broadcast(attempts), ["batch", "attempt"], "left_semi")
-                .select(*NOTE_EVENTS.fieldNames()))
+        stored = (spark.read.schema(ROWS_FOLDER).parquet(rows_dir)
+                  .filter((F.col("batch") <= batch_id) & F.col("shard").isin(shards)))
+        seen = checked_join(stored, attempts, ["batch", "attempt"], "left_semi",
+                            max_broadcast_rows=TOUCHED_BROADCAST_ROWS).select(*NOTE_EVENTS.fieldNames())
         rows = checked_join(seen, touched.select(F.col("unit").alias("piece_id")), "piece_id", "left_semi",
                             max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
         per_piece = fragment_rows(rows, settings)
