@@ -73,6 +73,8 @@ class DictionaryState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # commit markers never change once written, so each is read once per state object
+        self._known: dict[int, Commit] = {}
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -99,15 +101,16 @@ class DictionaryState:
         folder, fs = self._fs(f"{self.root}/dict")
         if not fs.exists(folder):
             return {}
-        out = {}
         for status in fs.listStatus(folder):
             m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-            marker = f"{self.root}/dict/v={m.group(1)}/{COMMITTED}" if m else None
-            if marker and fs.exists(self._fs(marker)[0]):
+            if not m or int(m.group(1)) in self._known:
+                continue
+            marker = f"{self.root}/dict/v={m.group(1)}/{COMMITTED}"
+            if fs.exists(self._fs(marker)[0]):
                 lines = self._read_lines(marker) + ["", ""]
                 shards = tuple(int(x) for x in lines[1].split(",") if x)
-                out[int(m.group(1))] = Commit(lines[0], shards)
-        return out
+                self._known[int(m.group(1))] = Commit(lines[0], shards)
+        return dict(self._known)
 
     def committed(self) -> list[int]:
         """Committed batch ids, ascending."""
