@@ -97,13 +97,12 @@ def _hot_pieces(profile: DataFrame, settings: SweepSettings) -> DataFrame:
             .select("piece_id", "bad", F.col("first_tick").alias("t0"), width.alias("width")))
 
 
-def _events(notes: DataFrame, hot: DataFrame | None, n_parts: int,
-            settings: SweepSettings) -> DataFrame:
-    """On/off events, one row per (piece, pitch, tick): state 1 if any on falls there, else 0.
+def _exploded(notes: DataFrame, hot: DataFrame | None,
+              settings: SweepSettings) -> tuple[DataFrame, list[str]]:
+    """Raw on/off events (two per note row, before any shuffle) and the sweep keys.
 
-    Rows are hash-partitioned on the sweep keys (``piece_id``, plus ``bucket`` when some
-    pieces are split) and keep a flag of broken rows, so a broken piece is dropped after the
-    shuffle without a join on piece_id.
+    With split pieces every event carries its tick range (``bucket``, 0 for ordinary pieces)
+    and ``split``; broken split pieces are dropped here, from their profile.
     """
     cols = notes.select("piece_id", "pitch", "start_tick", "end_tick",
                         bad_note_row().cast("int").alias("bad_row"))
@@ -111,34 +110,51 @@ def _events(notes: DataFrame, hot: DataFrame | None, n_parts: int,
         F.struct(F.col("start_tick").alias("tick"), F.lit(1).alias("state")),
         F.struct(F.col("end_tick").alias("tick"), F.lit(0).alias("state"))))
     if hot is None:
-        exploded = cols.select("piece_id", "pitch", "bad_row", pair)
-        keys = ["piece_id"]
-    else:
-        cols = checked_join(cols, hot.select("piece_id", "t0", "width", F.col("bad").alias("hot_bad")),
-                            "piece_id", "left", max_broadcast_rows=settings.broadcast_rows)
-        cols = cols.filter(F.coalesce(F.col("hot_bad"), F.lit(0)) == 0)
-        exploded = cols.select("piece_id", "pitch", "bad_row", "t0", "width", pair)
-        bucket = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.floor((F.col("tick") - F.col("t0")) / F.col("width")).cast("bigint"))
-        exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("width").isNotNull())
-        keys = ["piece_id", "bucket", "split"]
+        return cols.select("piece_id", "pitch", "bad_row", pair), ["piece_id"]
+    cols = checked_join(cols, hot.select("piece_id", "t0", "width", F.col("bad").alias("hot_bad")),
+                        "piece_id", "left", max_broadcast_rows=settings.broadcast_rows)
+    cols = cols.filter(F.coalesce(F.col("hot_bad"), F.lit(0)) == 0)
+    exploded = cols.select("piece_id", "pitch", "bad_row", "t0", "width", pair)
+    bucket = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
+        F.floor((F.col("tick") - F.col("t0")) / F.col("width")).cast("bigint"))
+    exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("width").isNotNull())
+    return exploded, ["piece_id", "bucket", "split"]
+
+
+def _events(notes: DataFrame, hot: DataFrame | None, n_parts: int,
+            settings: SweepSettings) -> DataFrame:
+    """On/off events, one row per (piece, pitch, tick): state 1 if any on falls there, else 0.
+
+    Rows are hash-partitioned on the sweep keys (``piece_id``, plus ``bucket`` when some
+    pieces are split) and keep a flag of broken rows, so a broken piece is dropped after the
+    shuffle without a join on piece_id.
+    """
+    exploded, keys = _exploded(notes, hot, settings)
     return (exploded
             .repartition(n_parts, *keys[:2])
             .groupBy(*keys, "pitch", "tick")
             .agg(F.max("state").alias("state"), F.max("bad_row").alias("bad_row")))
 
 
-def _carry_rows(ev: DataFrame, n_parts: int) -> DataFrame:
+def _carry_rows(notes: DataFrame, hot: DataFrame, n_parts: int, settings: SweepSettings) -> DataFrame:
     """Rows that hand state across the tick ranges of split pieces.
 
     - one row (tick null, state 1) per pitch that is sounding when a range starts;
     - one row (pitch -1, tick = first tick of the next non-empty range) per range, so the last
       segment of a range gets its length.
+
+    All of it comes from one aggregate per (piece, range, pitch) over the raw events of the
+    split pieces, combined map-side and checkpointed (at most 128 rows per range): the last
+    event of the pitch in the range (latest tick, an on winning at equal ticks) and its first
+    tick.  The sweep's own event shuffle is not read again.
     """
-    hot_ev = ev.filter(F.col("split"))
-    per_pitch = (hot_ev.groupBy("piece_id", "bucket", "split", "pitch")
-                 .agg(F.max_by("state", "tick").alias("last_state")))
-    last_bucket = hot_ev.groupBy("piece_id").agg(F.max("bucket").alias("max_bucket"))
+    exploded, _ = _exploded(notes, hot, settings)
+    per_pitch = (exploded.filter(F.col("split"))
+                 .groupBy("piece_id", "bucket", "pitch")
+                 .agg(F.max(F.struct("tick", "state")).alias("last"), F.min("tick").alias("first_tick"))
+                 .select("piece_id", "bucket", "pitch", F.col("last.state").alias("last_state"), "first_tick")
+                 .checkpoint(eager=True))
+    last_bucket = per_pitch.groupBy("piece_id").agg(F.max("bucket").alias("max_bucket"))
     w_pitch = Window.partitionBy("piece_id", "pitch").orderBy("bucket")
     held = (per_pitch
             .withColumn("next_bucket", F.lead("bucket").over(w_pitch))
@@ -146,11 +162,11 @@ def _carry_rows(ev: DataFrame, n_parts: int) -> DataFrame:
             .join(last_bucket, "piece_id")
             .withColumn("upper", F.coalesce(F.col("next_bucket"), F.col("max_bucket")))
             .filter(F.col("upper") > F.col("bucket"))
-            .select("piece_id", "pitch", "split",
+            .select("piece_id", "pitch",
                     F.explode(F.sequence(F.col("bucket") + 1, F.col("upper"))).alias("bucket"))
-            .select("piece_id", "bucket", "split", "pitch",
+            .select("piece_id", "bucket", F.lit(True).alias("split"), "pitch",
                     F.lit(None).cast("bigint").alias("tick"), F.lit(1).alias("state")))
-    per_bucket = hot_ev.groupBy("piece_id", "bucket").agg(F.min("tick").alias("first_tick"))
+    per_bucket = per_pitch.groupBy("piece_id", "bucket").agg(F.min("first_tick").alias("first_tick"))
     w_bucket = Window.partitionBy("piece_id").orderBy("bucket")
     ends = (per_bucket
             .withColumn("next_tick", F.lead("first_tick").over(w_bucket))
@@ -267,7 +283,7 @@ def mask_segments(notes: DataFrame, settings: SweepSettings | None = None,
     ev = _events(notes, hot, n_parts, settings)
     if hot is None:
         return _mask_segments_from_events(ev, ["piece_id"])
-    ev = ev.withColumn("carry", F.lit(0)).unionByName(_carry_rows(ev, n_parts))
+    ev = ev.withColumn("carry", F.lit(0)).unionByName(_carry_rows(notes, hot, n_parts, settings))
     return _mask_segments_from_events(ev, ["piece_id", "bucket"])
 
 
