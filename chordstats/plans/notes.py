@@ -63,7 +63,7 @@ def piece_voicing_totals(spark: SparkSession, data_dir: str,
     profile = S.piece_profile(notes).checkpoint(eager=True)
     totals = S.piece_chord_totals(notes, 3, settings, profile)
     order = [F.desc("duration"), F.asc("notes")]
-    if S.split_profile(notes, settings, profile) is None:
+    if profile.filter(F.col("n_rows") > settings.hot_rows).limit(1).count() == 0:
         w = Window.partitionBy("piece_id").orderBy(*order)
         return totals.withColumn("position", F.row_number().over(w).cast("int"))
     ranked = positions_within(totals.checkpoint(eager=True), ["piece_id"], order, "position",
