@@ -240,9 +240,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
+    column = len(documents.columns)
+
     def clean(index):
         def run(batches):
-            search = _search(index, len(documents.columns))
+            search = _search(index, column)
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
                 keep[[row for row, _, _ in search(batch)]] = False
