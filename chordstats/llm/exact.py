@@ -115,3 +115,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     # The bracket makes the name a pattern, which a stream takes for a file as well as for a folder.
     groups = follow_documents(spark, f"{data_dir}/documents.parque[t]", documents.schema, work_dir(spark, "exact"))
     return deduplicate(documents, stored(groups, "exact_groups"))
+
+
+EXACT_DUPLICATES_SQL = r"""
+WITH plain AS (
+  SELECT doc_id, length(coalesce(text, '')) AS points,
+         regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS plain
+  FROM documents
+), kept AS (
+  SELECT *, first_value(doc_id) OVER (PARTITION BY plain ORDER BY points DESC, doc_id) AS keep_id,
+         count(*) OVER (PARTITION BY plain) AS group_size
+  FROM plain
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(plain) AS text_sha256 FROM kept
+"""

@@ -217,3 +217,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     left = drop_repeated_lines(documents, LineIndex.empty(spark).add(documents))
     return left.select("document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+  SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+  FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+  SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+  FROM lines
+), repeated AS (
+  SELECT key, min(doc_id) AS first_id FROM keyed WHERE length(key) >= 10
+  GROUP BY key HAVING count(DISTINCT doc_id) > 1
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (first_id <> doc_id) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (first_id IS NULL OR first_id = doc_id), '')) AS kept_sha256
+FROM keyed LEFT JOIN repeated USING (key) GROUP BY doc_id
+"""
