@@ -100,7 +100,7 @@ def _train(grams: list[np.ndarray], classes: np.ndarray, count: int, seed: int)
 
 def fit_language(sample: pa.Table, seed: int = 7) -> LanguageModel:
     """Fit on a table of ``text, label``; every fifth text is kept out to calibrate the scores."""
-    rows = [(subwords(text), label) for text, label in
+    rows = [(subwords(text).astype(np.uint16), label) for text, label in
             zip(sample["text"].to_pylist(), sample["label"].to_pylist(), strict=True)]
     rows = [(grams, label) for grams, label in rows if len(grams)]
     languages = tuple(sorted({label for _, label in rows}))
