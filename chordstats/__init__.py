@@ -1,7 +1,7 @@
 """chordstats: corpus-scale statistics of simultaneously sounding notes on Spark.
 
 The package reads note-event tables of a symbolic music corpus, cuts every piece into
-segments of constant sounding pitch set, aggregates them into a dictionary of voicings
+segments of constant sounding pitch set, aggregates them into a dictionary of chords
 (distinct note combinations with total ticks and number of pieces), classifies them by
 bass, shape and pitch-class set, and exports compact codes.
 

@@ -45,7 +45,7 @@ def dictionary_exact(fragments: DataFrame) -> DataFrame:
 
 
 def build_dictionary(fragments: DataFrame, min_frequency: int = 2) -> DataFrame:
-    """Dictionary of voicings found in at least ``min_frequency`` pieces; null notes left out.
+    """Dictionary of chords found in at least ``min_frequency`` pieces; null notes left out.
 
     The result does not depend on how pieces are spread over fragments.
     """
@@ -86,7 +86,7 @@ def refuse_rescued(split: DataFrame) -> DataFrame:
 
 
 def refuse_rare(split: DataFrame) -> DataFrame:
-    """Voicings rare in every fragment where they occur, totalled; null notes always here."""
+    """Chords rare in every fragment where they occur, totalled; null notes always here."""
     bad = split.filter(~F.col("good"))
     return sum_totals(bad.join(_good_keys(split), "notes", "left_anti"))
 

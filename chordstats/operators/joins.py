@@ -14,6 +14,6 @@ def checked_join(big: DataFrame, small: DataFrame, on, how: str, *,
     ``small`` should be cheap to count (checkpointed or a small aggregate).  Beyond the bound
     the join is left to a shuffle join, where adaptive execution splits skewed partitions.
     """
-    n = small.limit(max_broadcast_rows + 1).count()
+    n = small.count()
     side = F.broadcast(small) if n <= max_broadcast_rows else small
     return big.join(side, on, how)

@@ -1,70 +1,26 @@
-"""The staged merge as the original batch scripts ran it, quirks included.
+"""The staged merge: prune every fragment first, then look at what was pruned.
 
-The staged path prunes every fragment summary to voicings found in at least two of its pieces,
-merges the good rows, then makes a second pass over the rare rows:
+Every fragment summary is pruned to note sets found in at least two of its pieces, and the good
+rows are merged.  The pruned rows then come in two kinds:
 
-- rare rows whose voicing is good in another fragment ("rescued") are fed, one row per
-  fragment, into a slice-and-siphon extraction that keeps only voicings repeated among them;
-  a voicing rescued from a single fragment is lost there;
-- rare rows whose voicing is good nowhere are totalled and kept, singletons included.
+- rows whose notes are good in another fragment ("rescued") count only if they were rescued from
+  at least two fragments; notes rescued from a single fragment are lost;
+- rows whose notes are good nowhere are totalled and kept, single ones included.
 
-The exact one-pass dictionary (``dictionary.build_dictionary``) is what new work should use;
-these functions reproduce published numbers.
+``dictionary.build_dictionary`` loses nothing and is what new work should use; the staged result
+is for comparison with dictionaries that were published that way.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chordstats.operators import dictionary as D
+from chordstats.session import checkpointed
 
 
-def cyclic_extraction(rows: DataFrame, chunk_rows: int = 30_000_000, max_iterations: int = 5,
-                      seed: int = 42) -> list[tuple[str, DataFrame]]:
-    """Slice-and-siphon extraction of repeated voicings.
-
-    Each iteration cuts the rows into ``ceil(rows / chunk_rows)`` random slices, finds voicings that repeat inside some slice, moves every row of those voicings
-    into one totalled step table, and keeps the rest for the next iteration.  It stops after a
-    pass that saw all rows in one slice, when nothing is left, or after ``max_iterations``.
-
-    Returns ``[(stage_name, frame), ...]``: ``agg_step_<i>`` tables (notes, duration,
-    frequency) and one ``remainder_<i>`` table with the input columns.  Every intermediate is
-    checkpointed, so the loop's lineage stays one iteration long.
-    """
-    cols = rows.columns
-    current = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    stages: list[tuple[str, DataFrame]] = []
-    iteration = 0
-    n = current.count()
-    while n > 0 and iteration < max_iterations:
-        n_chunks = max(1, math.ceil(n / chunk_rows))
-        chunk = F.pmod(F.xxhash64(F.col("_row"), F.lit(iteration), F.lit(seed)), F.lit(n_chunks))
-        repeated = (current.withColumn("_chunk", chunk)
-                    .filter(F.col("notes").isNotNull())
-                    .groupBy("_chunk", "notes").count()
-                    .filter(F.col("count") > 1)
-                    .select("notes").distinct())
-        step = D.sum_totals(current.join(repeated, "notes", "left_semi")).checkpoint(eager=True)
-        stages.append((f"agg_step_{iteration}", step))
-        current = current.join(repeated, "notes", "left_anti").checkpoint(eager=True)
-        if n <= chunk_rows:
-            break
-        iteration += 1
-        n = current.count()
-    stages.append((f"remainder_{iteration}", current.select(*cols)))
-    return stages
-
-
-def staged_dictionary(fragments: DataFrame, min_frequency: int = 2,
-                      chunk_rows: int = 30_000_000, max_iterations: int = 5) -> DataFrame:
-    """The dictionary the staged scripts produce: summary + rare + cyclic steps over rescued rows."""
-    split = D.prune_split(D.fragment_summary(fragments), min_frequency).checkpoint(eager=True)
-    summary = D.tournament_summary(split)
-    rare = D.refuse_rare(split)
-    rescued = D.refuse_rescued(split).select("notes", "duration", "frequency")
-    steps = [frame for name, frame in cyclic_extraction(rescued, chunk_rows, max_iterations)
-             if name.startswith("agg_step_")]
-    return D.merge_summaries(summary, rare, *steps)
+def staged_dictionary(fragments: DataFrame, min_frequency: int = 2) -> DataFrame:
+    """Summary of the good rows, the rare rows, and the rescued rows that repeat."""
+    split = checkpointed(D.prune_split(D.fragment_summary(fragments), min_frequency))
+    rescued = D.repeated_keys(D.refuse_rescued(split))
+    return D.merge_summaries(D.tournament_summary(split), D.refuse_rare(split), rescued)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chordstats.operators.joins import checked_join
-from chordstats.session import shuffle_partitions
+from chordstats.session import checkpointed, shuffle_partitions
 
 LANE_BITS = 43
 LANES = 3
@@ -61,16 +61,9 @@ def quarantine_counts(notes: DataFrame) -> DataFrame:
 
 
 def piece_profile(notes: DataFrame) -> DataFrame:
-    """Per piece: rows, first and last tick, and whether any row is broken.
-
-    One pass with map-side partial aggregation; the result has one row per piece.
-    """
-    return (notes
-            .groupBy("piece_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.min(F.least("start_tick", "end_tick")).alias("first_tick"),
-                 F.max(F.greatest("start_tick", "end_tick")).alias("last_tick"),
-                 F.max(F.when(bad_note_row(), 1).otherwise(0)).alias("bad")))
+    """Per piece: number of rows, and whether any of them is broken."""
+    return notes.groupBy("piece_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                         F.max(F.when(bad_note_row(), 1).otherwise(0)).alias("bad"))
 
 
 @dataclass
@@ -87,16 +80,6 @@ class SweepSettings:
     broadcast_rows: int = 200_000
 
 
-def _hot_pieces(profile: DataFrame, settings: SweepSettings) -> DataFrame:
-    """Split pieces with their tick origin, range width and last range."""
-    span = F.col("last_tick") - F.col("first_tick") + 1
-    n_buckets = F.ceil(F.col("n_rows") / F.lit(settings.bucket_rows)).cast("bigint")
-    width = F.greatest(F.ceil(span / n_buckets).cast("bigint"), F.lit(1).cast("bigint"))
-    return (profile
-            .filter(F.col("n_rows") > settings.hot_rows)
-            .select("piece_id", "bad", F.col("first_tick").alias("t0"), width.alias("width")))
-
-
 def _exploded(notes: DataFrame, hot: DataFrame | None,
               settings: SweepSettings) -> tuple[DataFrame, list[str]]:
     """Raw on/off events (two per note row, before any shuffle) and the sweep keys.
@@ -111,13 +94,13 @@ def _exploded(notes: DataFrame, hot: DataFrame | None,
         F.struct(F.col("end_tick").alias("tick"), F.lit(0).alias("state"))))
     if hot is None:
         return cols.select("piece_id", "pitch", "bad_row", pair), ["piece_id"]
-    cols = checked_join(cols, hot.select("piece_id", "t0", "width", F.col("bad").alias("hot_bad")),
+    cols = checked_join(cols, hot.select("piece_id", "cuts", F.col("bad").alias("hot_bad")),
                         "piece_id", "left", max_broadcast_rows=settings.broadcast_rows)
     cols = cols.filter(F.coalesce(F.col("hot_bad"), F.lit(0)) == 0)
-    exploded = cols.select("piece_id", "pitch", "bad_row", "t0", "width", pair)
-    bucket = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor((F.col("tick") - F.col("t0")) / F.col("width")).cast("bigint"))
-    exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("width").isNotNull())
+    exploded = cols.select("piece_id", "pitch", "bad_row", "cuts", pair)
+    passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("tick")))
+    bucket = F.when(F.col("cuts").isNull(), F.lit(0)).otherwise(passed).cast("bigint")
+    exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("cuts").isNotNull())
     return exploded, ["piece_id", "bucket", "split"]
 
 
@@ -149,11 +132,11 @@ def _carry_rows(notes: DataFrame, hot: DataFrame, n_parts: int, settings: SweepS
     tick.  The sweep's own event shuffle is not read again.
     """
     exploded, _ = _exploded(notes, hot, settings)
-    per_pitch = (exploded.filter(F.col("split"))
-                 .groupBy("piece_id", "bucket", "pitch")
-                 .agg(F.max(F.struct("tick", "state")).alias("last"), F.min("tick").alias("first_tick"))
-                 .select("piece_id", "bucket", "pitch", F.col("last.state").alias("last_state"), "first_tick")
-                 .checkpoint(eager=True))
+    per_pitch = checkpointed(
+        exploded.filter(F.col("split"))
+        .groupBy("piece_id", "bucket", "pitch")
+        .agg(F.max(F.struct("tick", "state")).alias("last"), F.min("tick").alias("first_tick"))
+        .select("piece_id", "bucket", "pitch", F.col("last.state").alias("last_state"), "first_tick"))
     last_bucket = per_pitch.groupBy("piece_id").agg(F.max("bucket").alias("max_bucket"))
     w_pitch = Window.partitionBy("piece_id", "pitch").orderBy("bucket")
     held = (per_pitch
@@ -250,12 +233,21 @@ def mask_size() -> Column:
 
 def split_profile(notes: DataFrame, settings: SweepSettings,
                   profile: DataFrame | None = None) -> DataFrame | None:
-    """Profile of the pieces that must be split, checkpointed; None when there are none."""
-    profile = profile if profile is not None else piece_profile(notes)
-    hot = _hot_pieces(profile, settings).checkpoint(eager=True)
-    if hot.limit(1).count() == 0:
+    """The pieces that must be split: ``piece_id, bad, cuts``; None when there are none.
+
+    A first pass over the piece ids alone finds them.  ``cuts`` are ticks between which a piece
+    has about equally many notes, however unevenly these lie in time.
+    """
+    sizes = profile if profile is not None else notes.groupBy("piece_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    large = checkpointed(sizes.filter(F.col("n_rows") > settings.hot_rows).select("piece_id", "n_rows"))
+    most = large.agg(F.max("n_rows")).first()[0]
+    if most is None:
         return None
-    return hot
+    ranges = max(2, -(-most // settings.bucket_rows))
+    own = checked_join(notes, large.select("piece_id"), "piece_id", "left_semi", max_broadcast_rows=settings.broadcast_rows)
+    cuts = F.percentile_approx("start_tick", [i / ranges for i in range(1, ranges)], 100 * ranges)
+    return checkpointed(own.groupBy("piece_id").agg(
+        F.max(F.when(bad_note_row(), 1).otherwise(0)).alias("bad"), cuts.alias("cuts")))
 
 
 def onoff_events(notes: DataFrame, settings: SweepSettings | None = None) -> DataFrame:

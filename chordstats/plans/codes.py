@@ -95,6 +95,21 @@ def playable_codes(spark: SparkSession, data_dir: str, span: int = 17) -> DataFr
     return _playable(read_shape_codes(spark, data_dir), "exact", span)
 
 
+def melodic_codes(spark: SparkSession, data_dir: str, span: int = 17) -> DataFrame:
+    """Whether each readable digest is one melody note far above a left-hand chord.
+
+    ``melodic_as_written`` judges the shrunken decode that the original export filter used.
+    """
+    codes = read_shape_codes(spark, data_dir).select("digest")
+    digests = codes.filter(F.col("digest").isNotNull() & C.digest_readable("digest")).distinct()
+
+    def verdict(mode):
+        notes = C.decode_digest("digest", mode)
+        return C.melodic(notes, span) & (F.element_at(notes, -1) > span)
+
+    return digests.select("digest", verdict("exact").alias("melodic"), verdict("as_written").alias("melodic_as_written"))
+
+
 def playable_codes_as_written(spark: SparkSession, data_dir: str, span: int = 17) -> DataFrame:
     """The playability verdict on the shrunken decode that the original export filter used."""
     return _playable(read_shape_codes(spark, data_dir), "as_written", span)

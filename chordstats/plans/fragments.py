@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chordstats.operators import dictionary as D
 from chordstats.operators.ranking import global_positions
 from chordstats.operators.staged import staged_dictionary
-from chordstats.session import work_dir
+from chordstats.session import checkpointed, work_dir
 from chordstats.sources.sinks import write_parquet
 from chordstats.sources.tables import read_fragments
 
@@ -58,31 +58,31 @@ def refuse_rescued(spark: SparkSession, data_dir: str, min_frequency: int = 2,
     The split is read twice (rare rows and frequent keys), so it is checkpointed once instead
     of summarising the fragments twice.
     """
-    split = fragment_prune_split(spark, data_dir, min_frequency).checkpoint(eager=True)
+    split = checkpointed(fragment_prune_split(spark, data_dir, min_frequency))
     rescued = D.refuse_rescued(split)
     return _published(spark, rescued, "refuse_rescued", out_dir)
 
 
 def refuse_rare(spark: SparkSession, data_dir: str, min_frequency: int = 2,
                 out_dir: str | None = None) -> DataFrame:
-    """Totals of voicings rare in every fragment where they occur, ordered by total ticks.
+    """Totals of chords rare in every fragment where they occur, ordered by total ticks.
 
     The split is checkpointed once, as in ``refuse_rescued``.
     """
-    split = fragment_prune_split(spark, data_dir, min_frequency).checkpoint(eager=True)
+    split = checkpointed(fragment_prune_split(spark, data_dir, min_frequency))
     rare = D.refuse_rare(split)
     return _published(spark, rare, "refuse_rare", out_dir, by_duration())
 
 
 def distinct_chords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct non-null voicings of all fragments with their number of notes."""
+    """Distinct non-null chords of all fragments with their number of notes."""
     notes = read_fragments(spark, data_dir).select("notes").filter(F.col("notes").isNotNull())
     return notes.distinct().select("notes", F.size("notes").cast("int").alias("n_notes"))
 
 
 def build_dictionary(spark: SparkSession, data_dir: str, min_frequency: int = 2,
                      out_dir: str | None = None) -> DataFrame:
-    """The voicing dictionary: voicings in at least ``min_frequency`` pieces, written ordered
+    """The voicing dictionary: chords in at least ``min_frequency`` pieces, written ordered
     by duration descending, ties by notes."""
     dictionary = D.build_dictionary(read_fragments(spark, data_dir), min_frequency)
     return _published(spark, dictionary, "build_dictionary", out_dir, by_duration())
@@ -93,10 +93,9 @@ def dictionary_frame(spark: SparkSession, data_dir: str, min_frequency: int = 2)
     return D.build_dictionary(read_fragments(spark, data_dir), min_frequency)
 
 
-def dictionary_staged_as_written(spark: SparkSession, data_dir: str, min_frequency: int = 2,
-                                 chunk_rows: int = 30_000_000, max_iterations: int = 5) -> DataFrame:
-    """The dictionary as the staged scripts produce it (rescued single rows lost)."""
-    return staged_dictionary(read_fragments(spark, data_dir), min_frequency, chunk_rows, max_iterations)
+def dictionary_staged_as_written(spark: SparkSession, data_dir: str, min_frequency: int = 2) -> DataFrame:
+    """The dictionary as a staged merge produces it: notes rescued from one fragment only are lost."""
+    return staged_dictionary(read_fragments(spark, data_dir), min_frequency)
 
 
 def ranked_dictionary(spark: SparkSession, data_dir: str, min_frequency: int = 2) -> DataFrame:
@@ -174,7 +173,7 @@ def approx_voicing_frequency(spark: SparkSession, data_dir: str, lg_config_k: in
 
 
 def approx_distinct_chords(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
-    """One row: estimated number of distinct voicings (HLL over a 64-bit hash), exact row count."""
+    """One row: estimated number of distinct chords (HLL over a 64-bit hash), exact row count."""
     rows = read_fragments(spark, data_dir).filter(F.col("notes").isNotNull())
     return rows.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("notes"), lg_config_k)).cast("bigint").alias("n_chords"),
@@ -182,7 +181,7 @@ def approx_distinct_chords(spark: SparkSession, data_dir: str, lg_config_k: int
 
 
 def approx_top_chords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` voicings with the most total ticks.
+    """The ``k`` chords with the most total ticks.
 
     One aggregation with map-side partial sums (memory bounded by spilling, never by the
     number of rows of a voicing) and a distributed top-k; the totals are exact.

@@ -16,7 +16,7 @@ from chordstats.operators import sweep as S
 from chordstats.operators.joins import checked_join
 from chordstats.operators.ranking import positions_within
 from chordstats.schema import FRAGMENTS
-from chordstats.session import work_dir
+from chordstats.session import checkpointed, work_dir
 from chordstats.sources.sinks import write_parquet, write_partitioned
 from chordstats.sources.tables import read_note_events, read_pieces
 
@@ -27,7 +27,7 @@ PIECE_BROADCAST_ROWS = 2_000_000
 def note_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pieces with broken note rows and counts of each kind; their rows go to a quarantine table."""
     notes = read_note_events(spark, data_dir)
-    counts = S.quarantine_counts(notes).checkpoint(eager=True)
+    counts = checkpointed(S.quarantine_counts(notes))
     bad_rows = checked_join(notes, counts.select("piece_id"), "piece_id", "left_semi",
                             max_broadcast_rows=PIECE_BROADCAST_ROWS)
     bad_rows.write.parquet(out_dir or work_dir(spark, "note_quarantine"))
@@ -53,22 +53,25 @@ def piece_voicing_totals(spark: SparkSession, data_dir: str,
                          settings: S.SweepSettings | None = None) -> DataFrame:
     """Per piece: total ticks of each voicing of at least three pitches and its rank in the piece.
 
-    A piece with at most ``settings.hot_rows`` note rows has at most twice as many voicings,
-    so when no piece is larger the rank is a window per piece.  Otherwise the totals are
-    numbered in one range-partitioned global order, which spreads a very long piece over
-    several tasks instead of one.
+    A piece with at most ``settings.hot_rows`` note rows has at most twice as many chords,
+    so its rank is a window per piece.  Only longer pieces are numbered in a range-partitioned
+    order, which spreads each of them over several tasks.
     """
     settings = settings or S.SweepSettings()
     notes = read_note_events(spark, data_dir)
-    profile = S.piece_profile(notes).checkpoint(eager=True)
+    profile = checkpointed(S.piece_profile(notes))
     totals = S.piece_chord_totals(notes, 3, settings, profile)
     order = [F.desc("duration"), F.asc("notes")]
-    if profile.filter(F.col("n_rows") > settings.hot_rows).limit(1).count() == 0:
-        w = Window.partitionBy("piece_id").orderBy(*order)
-        return totals.withColumn("position", F.row_number().over(w).cast("int"))
-    ranked = positions_within(totals.checkpoint(eager=True), ["piece_id"], order, "position",
-                              max_broadcast_groups=PIECE_BROADCAST_ROWS)
-    return ranked.withColumn("position", F.col("position").cast("int"))
+    window = F.row_number().over(Window.partitionBy("piece_id").orderBy(*order)).cast("int")
+    long_pieces = profile.filter(F.col("n_rows") > settings.hot_rows).select("piece_id")
+    if long_pieces.isEmpty():
+        return totals.withColumn("position", window)
+    totals = checkpointed(totals)
+    long, short = (checked_join(totals, long_pieces, "piece_id", how, max_broadcast_rows=PIECE_BROADCAST_ROWS)
+                   for how in ("left_semi", "left_anti"))
+    ranked = positions_within(long, ["piece_id"], order, "position", max_broadcast_groups=PIECE_BROADCAST_ROWS)
+    return short.withColumn("position", window).unionByName(
+        ranked.withColumn("position", F.col("position").cast("int")))
 
 
 def _catalog(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -110,7 +113,7 @@ def late_note_rows(spark: SparkSession, data_dir: str, threshold_hours: float =
     single window task.
     """
     notes = read_note_events(spark, data_dir).select("piece_id", "start_tick", "pitch", "loaded_at")
-    firsts = notes.groupBy("piece_id").agg(F.min("loaded_at").alias("first_loaded")).checkpoint(eager=True)
+    firsts = checkpointed(notes.groupBy("piece_id").agg(F.min("loaded_at").alias("first_loaded")))
     joined = checked_join(notes, firsts, "piece_id", "inner", max_broadcast_rows=PIECE_BROADCAST_ROWS)
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("first_loaded")
     return (joined.filter(delay_us > F.lit(int(threshold_hours * 3600 * 1_000_000)))
@@ -123,7 +126,7 @@ def fragment_rows(notes: DataFrame, settings: S.SweepSettings | None = None) ->
 
     Columns ``piece_id, notes, duration`` (duration double, null for bad pieces).
     """
-    profile = S.piece_profile(notes).checkpoint(eager=True)
+    profile = checkpointed(S.piece_profile(notes))
     chords = S.piece_chord_totals(notes, 3, settings, profile) \
         .select("piece_id", "notes", F.col("duration").cast("double").alias("duration"))
     bad = profile.filter(F.col("bad") > 0).select(
@@ -141,8 +144,19 @@ def extract_fragments_frame(spark: SparkSession, notes: DataFrame, pieces: DataF
     return joined.select("fragment_id", "piece_id", "notes", "duration")
 
 
-def write_fragments(fragments: DataFrame, path: str) -> str:
-    """Write fragments partitioned by fragment_id; a rerun replaces only the batches it holds."""
+def write_fragments(fragments: DataFrame, path: str, batches: list[int] | None = None) -> str:
+    """Write fragments partitioned by fragment_id; a rerun replaces only the batches it holds.
+
+    ``batches`` names the batches of a rerun, so that one which has lost all its rows is
+    emptied too.  They are staged first, and an existing batch is only touched once all are ready.
+    """
+    if batches is not None:
+        spark, staged = fragments.sparkSession, work_dir(fragments.sparkSession, "staged_fragments")
+        fragments.write.parquet(staged)
+        fragments = spark.read.schema(fragments.schema).parquet(staged)
+        filled = {row[0] for row in fragments.select("fragment_id").distinct().collect()}
+        for batch in set(batches) - filled:
+            fragments.limit(0).drop("fragment_id").write.mode("overwrite").parquet(f"{path}/fragment_id={batch}")
     return write_partitioned(fragments, path, "fragment_id")
 
 
@@ -164,7 +178,7 @@ def extract_fragments(spark: SparkSession, data_dir: str, out_dir: str | None =
         notes = checked_join(notes, pieces.select("piece_id"), "piece_id", "left_semi",
                              max_broadcast_rows=PIECE_BROADCAST_ROWS)
     path = write_fragments(extract_fragments_frame(spark, notes, pieces),
-                           out_dir or work_dir(spark, "extract_fragments"))
+                           out_dir or work_dir(spark, "extract_fragments"), batches)
     return read_fragment_folder(spark, path)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordstats.operators import dictionary as D
-from chordstats.operators.staged import cyclic_extraction
 from chordstats.session import work_dir
 from chordstats.sources.sinks import write_parquet
 from chordstats.sources.tables import read_partial_totals
@@ -27,9 +26,10 @@ def partial_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.duplicate_flags(read_partial_totals(spark, data_dir))
 
 
-def final_union_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Final dictionary from summary, rare and cyclic-step rows, written ordered by total ticks."""
-    totals = D.final_union_totals(read_partial_totals(spark, data_dir))
+def final_union_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       stages: tuple[str, ...] = D.FINAL_UNION_STAGES) -> DataFrame:
+    """Final dictionary from the rows of some merge stages, written ordered by total ticks."""
+    totals = D.final_union_totals(read_partial_totals(spark, data_dir), stages)
     path = write_parquet(totals, out_dir or work_dir(spark, "final_union_totals"),
                          [F.desc("duration"), F.asc("notes")])
     return spark.read.parquet(path)
@@ -46,20 +46,6 @@ def frequency_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.frequency_exceptions(read_partial_totals(spark, data_dir))
 
 
-def cyclic_extraction_as_written(spark: SparkSession, data_dir: str, chunk_rows: int = 30_000_000,
-                                 max_iterations: int = 5) -> DataFrame:
-    """Slice-and-siphon extraction of repeated voicings over all partial-total rows.
-
-    Returns the step tables and the remainder as rows of ``stage, notes, duration, frequency``.
-    """
-    rows = read_partial_totals(spark, data_dir).select("notes", "duration", "frequency")
-    out = None
-    for name, frame in cyclic_extraction(rows, chunk_rows, max_iterations):
-        labelled = frame.select(F.lit(name).alias("stage"), "notes", "duration", "frequency")
-        out = labelled if out is None else out.unionByName(labelled)
-    return out
-
-
 REPEATED_KEYS_SQL = """
 SELECT notes, CAST(sum(duration) AS DOUBLE) AS duration, CAST(sum(frequency) AS BIGINT) AS frequency
 FROM partial_totals WHERE notes IS NOT NULL GROUP BY notes HAVING count(*) >= 2

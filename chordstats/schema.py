@@ -77,6 +77,7 @@ PCID_FILE = T.StructType([
 TABLES = {
     "pieces": PIECES,
     "note_events": NOTE_EVENTS,
+    "second_note_events": NOTE_EVENTS,
     "voicing_fragments": FRAGMENTS,
     "partial_totals": PARTIAL_TOTALS,
     "shape_codes": SHAPE_CODES,

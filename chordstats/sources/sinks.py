@@ -46,11 +46,11 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> str:
     return path
 
 
-def write_pcid_csv_set(df: DataFrame, path: str, max_records_per_file: int = 0) -> str:
-    """One CSV per class id under ``<path>/pcid=<id>/``, without the pcid column in the file.
+def write_pcid_csv_set(df: DataFrame, path: str) -> str:
+    """One CSV per class id, ``<path>/pcid=<id>/<id>.csv``, without the pcid column in the file.
 
     Rows of a class go to one task and are written in frequency-descending order (ties by
-    digest).  ``max_records_per_file`` > 0 lets a very large class spill into several files.
+    digest).
     The number of write tasks is fixed to the shuffle partitions (at most one per class id):
     left to adaptive coalescing, a small export would write every class file from one task.
     """
@@ -58,11 +58,14 @@ def write_pcid_csv_set(df: DataFrame, path: str, max_records_per_file: int = 0)
     ordered = (df.repartition(tasks, "pcid")
                .sortWithinPartitions("pcid", F.desc("frequency"), "digest")
                .select("pcid", "frequency", "duration", "digest"))
-    writer = (ordered.write.option("header", True)
-              .option("emptyValue", '""').option("nullValue", CSV_NULL))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.partitionBy("pcid").csv(path)
+    (ordered.write.option("header", True).option("emptyValue", '""').option("nullValue", CSV_NULL)
+     .partitionBy("pcid").csv(path))
+    hadoop, spark = df.sparkSession._jvm.org.apache.hadoop.fs, df.sparkSession._jsparkSession
+    written = hadoop.Path(f"{path}/pcid=*/part-*.csv")
+    files = written.getFileSystem(spark.sessionState().newHadoopConf())
+    for status in files.globStatus(written) or ():  # at most one per class id
+        folder = status.getPath().getParent()
+        files.rename(status.getPath(), hadoop.Path(folder, folder.getName().removeprefix("pcid=") + ".csv"))
     return path
 
 

@@ -1,8 +1,8 @@
 """Voicing dictionaries kept current by streams.
 
-Fragment stream: each file of the source folder holds whole extraction batches; a batch
-(``fragment_id``) seen again replaces its earlier contribution.  Pieces occur in one fragment
-only, so piece counts add up across fragments.
+Fragment stream: files hold rows of extraction batches (``fragment_id``).  Files of one write
+belong together, so a batch may arrive in several files and micro-batches; rows of a later write
+replace those of an earlier one.  Pieces occur in one fragment only, so piece counts add up.
 
 Note stream: note-event files arrive in load order; rows of a piece may arrive late.  Each
 micro-batch stores its rows, recomputes the segments of every piece it touches from all rows
@@ -22,6 +22,7 @@ from chordstats.operators.joins import checked_join
 from chordstats.operators.sweep import SweepSettings
 from chordstats.plans.notes import fragment_rows
 from chordstats.schema import FRAGMENTS, NOTE_EVENTS
+from chordstats.session import checkpointed
 from chordstats.streaming.state import DictionaryState, new_attempt
 
 # Touched pieces are broadcast to the stored-row scan up to this many ids, else shuffle-joined.
@@ -30,10 +31,9 @@ TOUCHED_BROADCAST_ROWS = 1_000_000
 # Hash shards of the stored note rows of the note stream (at most 64 shard folders per batch).
 ROW_SHARDS = 64
 
-# Stored note rows with their folder columns ``rows/batch=B/attempt=X/shard=S``.
-ROWS_FOLDER = T.StructType(NOTE_EVENTS.fields + [T.StructField("batch", T.LongType()),
-                                                 T.StructField("attempt", T.StringType()),
-                                                 T.StructField("shard", T.IntegerType())])
+# Folder columns of stored rows: ``rows/batch=B/attempt=X/shard=S``.
+ROWS_FOLDER = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
+               T.StructField("shard", T.IntegerType())]
 
 
 def _start(stream: DataFrame, apply, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -45,21 +45,62 @@ def _start(stream: DataFrame, apply, checkpoint_dir: str, available_now: bool) -
 def start_fragment_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str,
                                      checkpoint_dir: str, max_files_per_trigger: int = 1,
                                      available_now: bool = True) -> StreamingQuery:
-    """Fold fragment files into the dictionary at ``state_dir``, one upsert per micro-batch."""
+    """Fold fragment files into the dictionary at ``state_dir``, one upsert per micro-batch.
+
+    Spark names the files of one write alike but for their number, which tells more rows of a
+    fragment from a fragment written anew.
+    """
     state = DictionaryState(spark, state_dir)
-    stream = (spark.readStream.schema(FRAGMENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    state.check_checkpoint(checkpoint_dir)
+    write = F.regexp_replace(F.col("_metadata.file_name"), r"^part-\d+-|[-.]c\d+.*$", "")
+    stream = (spark.readStream.schema(FRAGMENTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+              .select("*", write.alias("write"), F.col("_metadata.file_modification_time").alias("written_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("fragment_id").alias("unit"), "piece_id", "notes", "duration")
-        state.apply(batch_id, rows.select("unit"), voicing_totals(rows, ["unit", "notes"]))
+        arrived = _store_and_collect(state, batch, "fragment_id", batch_id, ROW_SHARDS)
+        if arrived is None:
+            return
+        touched, rows, attempt = arrived
+        latest = rows.groupBy("fragment_id").agg(F.max_by("write", F.struct("written_at", "write")).alias("write"))
+        rows = rows.join(latest, ["fragment_id", "write"]).withColumnRenamed("fragment_id", "unit")
+        state.apply(batch_id, touched, voicing_totals(rows, ["unit", "notes"]), attempt)
 
     return _start(stream, apply, checkpoint_dir, available_now)
 
 
 def _row_shard(col: str, shards: int):
-    """Shard of a piece in the stored-row folder: a hash of its id."""
-    return F.pmod(F.xxhash64(col), F.lit(shards)).cast("int")
+    """Shard of a piece or fragment in the stored-row folder: a hash of its id."""
+    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(shards)).cast("int")
+
+
+def _store_and_collect(state: DictionaryState, batch: DataFrame, key: str, batch_id: int, shards: int):
+    """Store a micro-batch's rows, and collect all rows so far of the ``key`` values it touches.
+
+    Rows lie under ``rows/batch=B/attempt=X/shard=S`` with ``S`` a hash of the key, so only the
+    shard folders of touched keys are read; rows of attempts that never committed are skipped.
+    Returns the touched keys (``unit``), their rows and the attempt, or None for a committed batch.
+    """
+    commits = state.commits()
+    if batch_id in commits:
+        return None
+    spark, rows_dir, attempt = batch.sparkSession, f"{state.root}/rows", new_attempt()
+    (batch.withColumn("shard", _row_shard(key, shards))
+     .write.partitionBy("shard").parquet(f"{rows_dir}/batch={batch_id}/attempt={attempt}"))
+    written = spark.read.schema(batch.schema).parquet(f"{rows_dir}/batch={batch_id}/attempt={attempt}")
+    touched = checkpointed(written.select(F.col(key).cast("bigint").alias("unit")).distinct())
+    # at most ``shards`` small numbers, used as a partition filter on the stored rows
+    numbers = [r[0] for r in touched.select(_row_shard("unit", shards)).distinct().collect()]
+    # the attempt of every committed batch, plus this one: one small row per micro-batch
+    attempts = spark.createDataFrame([(b, c.attempt) for b, c in commits.items() if b < batch_id]
+                                     + [(batch_id, attempt)], "batch bigint, attempt string")
+    folder = T.StructType(batch.schema.fields + ROWS_FOLDER)
+    stored = (spark.read.schema(folder).parquet(rows_dir)
+              .filter((F.col("batch") <= batch_id) & F.col("shard").isin(numbers)))
+    seen = checked_join(stored, attempts, ["batch", "attempt"], "left_semi",
+                        max_broadcast_rows=TOUCHED_BROADCAST_ROWS).select(*batch.columns)
+    rows = checked_join(seen, touched.select(F.col("unit").alias(key)), key, "left_semi",
+                        max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
+    return touched, rows, attempt
 
 
 def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str,
@@ -69,34 +110,18 @@ def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir
                                  row_shards: int = ROW_SHARDS) -> StreamingQuery:
     """Keep the note-event dictionary at ``state_dir`` current as note files arrive.
 
-    Stored rows are laid out as ``rows/batch=B/attempt=X/shard=S`` with ``S`` a hash of the
-    piece id, so a micro-batch that touches few pieces reads only the shard folders of those
-    pieces instead of every row seen so far; rows of attempts that never committed are skipped.
+    A micro-batch reads the stored rows of the hash shards that its pieces fall in.
     """
     state = DictionaryState(spark, state_dir)
-    rows_dir = f"{state_dir.rstrip('/')}/rows"
+    state.check_checkpoint(checkpoint_dir)
     stream = (spark.readStream.schema(NOTE_EVENTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commits = state.commits()
-        if batch_id in commits:
+        arrived = _store_and_collect(state, batch, "piece_id", batch_id, row_shards)
+        if arrived is None:
             return
-        attempt = new_attempt()
-        (batch.withColumn("shard", _row_shard("piece_id", row_shards))
-         .write.partitionBy("shard").parquet(f"{rows_dir}/batch={batch_id}/attempt={attempt}"))
-        touched = batch.select(F.col("piece_id").alias("unit")).distinct().checkpoint(eager=True)
-        # at most ``row_shards`` small numbers, used as a partition filter on the stored rows
-        shards = [r[0] for r in touched.select(_row_shard("unit", row_shards)).distinct().collect()]
-        # the attempt of every committed batch, plus this one: one small row per micro-batch
-        attempts = spark.createDataFrame([(b, c.attempt) for b, c in commits.items() if b < batch_id]
-                                         + [(batch_id, attempt)], "batch bigint, attempt string")
-        stored = (spark.read.schema(ROWS_FOLDER).parquet(rows_dir)
-                  .filter((F.col("batch") <= batch_id) & F.col("shard").isin(shards)))
-        seen = checked_join(stored, attempts, ["batch", "attempt"], "left_semi",
-                            max_broadcast_rows=TOUCHED_BROADCAST_ROWS).select(*NOTE_EVENTS.fieldNames())
-        rows = checked_join(seen, touched.select(F.col("unit").alias("piece_id")), "piece_id", "left_semi",
-                            max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
+        touched, rows, attempt = arrived
         per_piece = fragment_rows(rows, settings)
         contrib = per_piece.select(F.col("piece_id").alias("unit"), "notes",
                                    F.coalesce(F.col("duration"), F.lit(0.0)).alias("duration"),

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordstats.operators.dictionary import sum_totals
+from chordstats.session import checkpointed
 
 COMMITTED = "_COMMITTED"
 
@@ -112,6 +113,16 @@ class DictionaryState:
                 self._known[int(m.group(1))] = Commit(lines[0], shards)
         return dict(self._known)
 
+    def check_checkpoint(self, checkpoint_dir: str) -> None:
+        """Stop if this state was written under a checkpoint that is not at ``checkpoint_dir``.
+
+        Micro-batches are numbered by their checkpoint, so a new one would repeat the numbers
+        of committed batches, and its data would be taken for data already counted.
+        """
+        metadata, fs = self._fs(f"{checkpoint_dir.rstrip('/')}/metadata")
+        if self.commits() and not fs.exists(metadata):
+            raise ValueError(f"{self.root} belongs to another checkpoint than {checkpoint_dir}; use a new state folder")
+
     def committed(self) -> list[int]:
         """Committed batch ids, ascending."""
         return sorted(self.commits())
@@ -177,11 +188,11 @@ class DictionaryState:
                              F.col("frequency").cast("bigint").alias("frequency"),
                              unit_shard("unit").alias("shard")) \
             .write.partitionBy("shard").parquet(contrib_path)
-        touched = touched.select(F.col("unit").cast("bigint").alias("unit")).distinct().checkpoint(eager=True)
+        touched = checkpointed(touched.select(F.col("unit").cast("bigint").alias("unit")).distinct())
         # at most ``SHARDS`` small numbers
         shards = sorted(r[0] for r in touched.select(unit_shard("unit")).distinct().collect())
         owners = self._owners(commits, batch_id, shards)
-        stale = owners.join(touched, "unit", "left_semi").checkpoint(eager=True)
+        stale = checkpointed(owners.join(touched, "unit", "left_semi"))
         old = (self.spark.read.schema(CONTRIB_FOLDER).parquet(f"{self.root}/contrib")
                .filter(self._stale_folders(stale, batch_id))
                .join(stale, ["unit", "batch", "attempt"], "left_semi"))
