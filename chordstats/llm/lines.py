@@ -163,7 +163,8 @@ class LineIndex:
 
     def surplus(self) -> DataFrame:
         """``doc_id, lines``: repeated lines of each document that are not their first holder."""
-        held = self.holders.join(self.repeated(), "line").groupBy("line", "doc_id").agg(
+        # Dealing the rows out anew lets adaptive execution split the join where a line has very many holders.
+        held = self.holders.join(self.repeated(), "line").repartition("line", "doc_id").groupBy("line", "doc_id").agg(
             F.sum("change").alias("change")).where("change > 0").select("line", "doc_id")
         held = stored(held, "repeated_line_holders")
         first = held.groupBy("line").agg(F.min("doc_id").alias("first_id"))
