@@ -193,6 +193,11 @@ SELECT pcid, digest, frequency, duration, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+CLEAN_CODES_SQL = f"""
+SELECT * FROM shape_codes
+WHERE digest IS NOT NULL AND {_READABLE} AND pcid BETWEEN 0 AND 2047 AND pcid = {_PCID_OF.format(rel=_EXACT)}
+"""
+
 PLAYABLE_CODES_SQL = f"""
 SELECT digest, {PLAYABLE_SQL.format(rel='rel')} AS playable FROM (
   SELECT digest, {_EXACT} AS rel

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from chordstats.functions import codes as C
 from chordstats.operators import dictionary as D
-from chordstats.plans.codes import DECODE_AS_WRITTEN_SQL, PLAYABLE_SQL, adaptive_threshold_rows
+from chordstats.plans.codes import CLEAN_CODES_SQL, DECODE_AS_WRITTEN_SQL, PLAYABLE_SQL, adaptive_threshold_rows, split_codes
 from chordstats.plans.notes import (EXTRACT_FRAGMENTS_SQL, extract_fragments_frame, read_fragment_folder,
                                     write_fragments)
 from chordstats.plans.shapes import (BY_CLASS_SQL, BY_SHAPE_SQL, DIGEST_OF_REL_SQL, PCID_OF_CLS_SQL,
                                      class_rollup, classified_frame, classify, shape_rollup)
 from chordstats.schema import CLASS_EXPORT
-from chordstats.session import work_dir
-from chordstats.sources.sinks import (read_csv, read_pcid_csv_set, write_csv, write_parquet,
+from chordstats.session import checkpointed, work_dir
+from chordstats.sources.sinks import (read_csv, read_pcid_csv_set, write_csv, write_empty_pcid_csv, write_parquet,
                                       write_pcid_csv_set)
-from chordstats.sources.tables import read_note_events, read_pieces
+from chordstats.sources.tables import read_note_events, read_pieces, read_shape_codes
 
 
 def class_export_frame(classified: DataFrame) -> DataFrame:
@@ -107,6 +107,42 @@ def pcid_export_readback(spark: SparkSession, data_dir: str, out_dir: str | None
     return back
 
 
+def published_codes(codes: DataFrame) -> DataFrame:
+    """The clean rows of a published code table, one per digest: the most frequent, then the longest."""
+    clean, _ = split_codes(codes)
+    best = F.max(F.struct("frequency", "duration")).alias("best")
+    return clean.groupBy("pcid", "digest").agg(best).select("pcid", "best.frequency", "best.duration", "digest")
+
+
+def code_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The digests that were added, removed or changed between two per-class exports."""
+    sides = [rows.select("digest", *[F.col(name).alias(f"{side}_{name}") for name in ("pcid", "frequency", "duration")])
+             for side, rows in (("old", old), ("new", new))]
+    same = F.col("old_frequency").eqNullSafe(F.col("new_frequency")) & F.col("old_duration").eqNullSafe(F.col("new_duration"))
+    change = (F.when(F.col("old_pcid").isNull(), "added").when(F.col("new_pcid").isNull(), "removed")
+              .when(~same, "changed"))
+    return (sides[0].join(sides[1], "digest", "full")
+            .select(F.coalesce("new_pcid", "old_pcid").alias("pcid"), "digest", change.alias("change"),
+                    "old_frequency", "new_frequency", "old_duration", "new_duration")
+            .filter(F.col("change").isNotNull()))
+
+
+def export_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What a fresh per-class export changes in the published code table, by digest.
+
+    ``out_dir`` is the published per-class CSV set.  Only files of classes with changes are
+    written anew; a class that has lost all its shapes keeps a file with the header alone.
+    """
+    new = checkpointed(pcid_export_frame(shape_export(spark, data_dir)))
+    changes = checkpointed(code_changes(published_codes(read_shape_codes(spark, data_dir)), new))
+    path = out_dir or work_dir(spark, "export_changes")
+    touched = changes.select("pcid").distinct()
+    write_pcid_csv_set(new.join(F.broadcast(touched), "pcid", "left_semi"), path, replace=True)
+    for row in touched.join(new, "pcid", "left_anti").collect():  # at most one per class id
+        write_empty_pcid_csv(spark, path, row.pcid)
+    return changes
+
+
 # Marker written into a stage folder once an attempt of the stage is complete; it holds the
 # name of the attempt folder to read (empty: the stage folder itself holds the output).
 STAGE_DONE = "_STAGE_DONE"
@@ -204,5 +240,16 @@ SELECT pcid, frequency, duration, digest FROM (SELECT *, {DECODE_AS_WRITTEN_SQL}
 WHERE {PLAYABLE_SQL.format(rel='rel')}
 """
 
+EXPORT_CHANGES_SQL = f"""
+WITH new AS ({PCID_EXPORT_SQL}),
+old AS (SELECT DISTINCT ON (digest) * FROM ({CLEAN_CODES_SQL}) ORDER BY digest, frequency DESC, duration DESC)
+SELECT coalesce(new.pcid, old.pcid) AS pcid, coalesce(new.digest, old.digest) AS digest,
+       CASE WHEN old.digest IS NULL THEN 'added' WHEN new.digest IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.frequency AS old_frequency, new.frequency AS new_frequency,
+       old.duration AS old_duration, new.duration AS new_duration
+FROM old FULL JOIN new ON old.digest = new.digest
+WHERE old.digest IS NULL OR new.digest IS NULL OR old.frequency <> new.frequency OR old.duration <> new.duration
+"""
+
 CORPUS_END_TO_END_SQL = PCID_EXPORT_SQL.replace(
     "FROM voicing_fragments", f"FROM ({EXTRACT_FRAGMENTS_SQL}) AS voicing_fragments")

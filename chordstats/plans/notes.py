@@ -15,10 +15,11 @@ from chordstats.operators import dictionary as D
 from chordstats.operators import sweep as S
 from chordstats.operators.joins import checked_join
 from chordstats.operators.ranking import positions_within
+from chordstats.operators.tempo import piece_chord_times
 from chordstats.schema import FRAGMENTS
 from chordstats.session import checkpointed, work_dir
 from chordstats.sources.sinks import write_parquet, write_partitioned
-from chordstats.sources.tables import read_note_events, read_pieces
+from chordstats.sources.tables import read_note_events, read_pieces, read_table
 
 # Catalog and per-piece tables are broadcast only up to this many rows, else shuffle-joined.
 PIECE_BROADCAST_ROWS = 2_000_000
@@ -101,6 +102,23 @@ def quarter_note_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("frequency")))
 
 
+def seconds_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For how many seconds each chord sounds, by every tempo change of every piece, and in how many pieces.
+
+    Written as parquet, longest first.  Pieces without a usable resolution are left out.
+    """
+    chords = S.mask_segments(read_note_events(spark, data_dir)).filter(S.mask_size() >= 3)
+    times = piece_chord_times(chords, read_table(spark, data_dir, "tempo_events"))
+    resolution = _catalog(spark, data_dir, "ticks_per_quarter").filter(F.col("ticks_per_quarter") >= 1)
+    joined = checked_join(times, resolution, "piece_id", "inner", max_broadcast_rows=PIECE_BROADCAST_ROWS)
+    totals = joined.groupBy("m0", "m1", "m2").agg(
+        (F.sum(F.col("tempo_ticks") / F.col("ticks_per_quarter")) / 1_000_000).alias("seconds"),
+        F.count(F.lit(1)).alias("frequency"))
+    path = write_parquet(totals.select(S.decode_masks().alias("notes"), "seconds", "frequency"),
+                         out_dir or work_dir(spark, "seconds_dictionary"), [F.desc("seconds"), F.asc("notes")])
+    return spark.read.parquet(path)
+
+
 def distinct_note_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Note rows with re-delivered copies dropped (all columns compared, nulls equal)."""
     return read_note_events(spark, data_dir).distinct()
@@ -259,6 +277,24 @@ WHERE p.ticks_per_quarter > 0
 GROUP BY t.notes
 """
 
+SECONDS_DICTIONARY_SQL = f"""
+WITH changes AS (SELECT piece_id, tick, max(us_per_quarter) AS us FROM tempo_events
+                 WHERE us_per_quarter >= 1 GROUP BY piece_id, tick),
+spans AS (
+  SELECT piece_id, tick AS s, lead(tick) OVER (PARTITION BY piece_id ORDER BY tick) AS e, us FROM changes
+  UNION ALL
+  SELECT p.piece_id, NULL, min(c.tick), 500000 FROM pieces p LEFT JOIN changes c ON c.piece_id = p.piece_id
+  GROUP BY p.piece_id),
+parts AS (
+  SELECT g.piece_id, g.notes, p.ticks_per_quarter AS tpq, t.us,
+         greatest(0, least(g.at_tick + g.duration, t.e) - greatest(g.at_tick, t.s)) AS ticks
+  FROM ({CHORD_SEGMENTS_SQL}) g JOIN pieces p ON p.piece_id = g.piece_id JOIN spans t ON t.piece_id = g.piece_id
+  WHERE p.ticks_per_quarter >= 1)
+SELECT notes, CAST(sum(quarter_times) / 1000000 AS DOUBLE) AS seconds, CAST(count(*) AS BIGINT) AS frequency
+FROM (SELECT notes, sum(ticks * us) / tpq AS quarter_times FROM parts GROUP BY piece_id, notes, tpq)
+GROUP BY notes
+"""
+
 DISTINCT_NOTE_EVENTS_SQL = """
 SELECT DISTINCT piece_id, track, pitch, velocity, start_tick, end_tick, loaded_at FROM note_events
 """

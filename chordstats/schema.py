@@ -28,6 +28,12 @@ NOTE_EVENTS = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+TEMPO_EVENTS = T.StructType([
+    T.StructField("piece_id", T.LongType()),
+    T.StructField("tick", T.LongType()),
+    T.StructField("us_per_quarter", T.IntegerType()),
+])
+
 FRAGMENTS = T.StructType([
     T.StructField("fragment_id", T.IntegerType()),
     T.StructField("piece_id", T.LongType()),
@@ -78,6 +84,7 @@ TABLES = {
     "pieces": PIECES,
     "note_events": NOTE_EVENTS,
     "second_note_events": NOTE_EVENTS,
+    "tempo_events": TEMPO_EVENTS,
     "voicing_fragments": FRAGMENTS,
     "partial_totals": PARTIAL_TOTALS,
     "shape_codes": SHAPE_CODES,

@@ -46,20 +46,23 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> str:
     return path
 
 
-def write_pcid_csv_set(df: DataFrame, path: str) -> str:
+def write_pcid_csv_set(df: DataFrame, path: str, replace: bool = False) -> str:
     """One CSV per class id, ``<path>/pcid=<id>/<id>.csv``, without the pcid column in the file.
 
     Rows of a class go to one task and are written in frequency-descending order (ties by
     digest).
     The number of write tasks is fixed to the shuffle partitions (at most one per class id):
     left to adaptive coalescing, a small export would write every class file from one task.
+    With ``replace`` the files of the classes in ``df`` are written anew in an existing set.
     """
     tasks = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), PCID_VALUES)
     ordered = (df.repartition(tasks, "pcid")
                .sortWithinPartitions("pcid", F.desc("frequency"), "digest")
                .select("pcid", "frequency", "duration", "digest"))
-    (ordered.write.option("header", True).option("emptyValue", '""').option("nullValue", CSV_NULL)
-     .partitionBy("pcid").csv(path))
+    writer = ordered.write.option("header", True).option("emptyValue", '""').option("nullValue", CSV_NULL)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("pcid").csv(path)
     hadoop, spark = df.sparkSession._jvm.org.apache.hadoop.fs, df.sparkSession._jsparkSession
     written = hadoop.Path(f"{path}/pcid=*/part-*.csv")
     files = written.getFileSystem(spark.sessionState().newHadoopConf())
@@ -69,6 +72,16 @@ def write_pcid_csv_set(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_empty_pcid_csv(spark: SparkSession, path: str, pcid: int) -> None:
+    """Write the file of a class that has lost all its rows: the header alone."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/pcid={pcid}/{pcid}.csv")
+    out = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(target, True)
+    try:
+        out.write(bytearray((",".join(PCID_FILE.fieldNames()) + "\n").encode()))
+    finally:
+        out.close()
+
+
 def read_pcid_csv_set(spark: SparkSession, path: str) -> DataFrame:
     """Read a per-class CSV set back with an explicit schema; pcid comes from the folder name.
 

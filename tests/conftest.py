@@ -41,3 +41,13 @@ def odd_dir(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Writes tables into one folder, as the jobs read them."""
+    def write(**tables):
+        for name, frame in tables.items():
+            frame.write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+    return write

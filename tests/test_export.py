@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chordstats.plans import export as X
 from chordstats.plans import notes as N
 from chordstats.plans.codes import adaptive_threshold_rows
+from chordstats.schema import FRAGMENTS
 from chordstats.sources import sinks
 from chordstats.sources.tables import read_note_events, read_pieces
 
@@ -85,3 +86,28 @@ def test_end_to_end_restarts_from_the_last_written_stage(spark, sf0001):
     assert os.path.getmtime(os.path.join(fragments, X.STAGE_DONE)) == stamp
     for stage in ["dictionary", "classified", "class_export/csv", "shape_export", "by_pcid"]:
         assert os.path.exists(os.path.join(partial_dir, stage, X.STAGE_DONE))
+
+
+def test_only_changed_class_files_are_written_anew(spark, folder, tmp_path):
+    major, minor, augmented, diminished = "43", "34", "44", "33"
+    rows = [(1, piece, notes, 1.0) for notes in ([60, 64, 67], [60, 63, 67], [60, 64, 68]) for piece in range(5)]
+    id_of = {major: 1 << 7 | 1 << 4, minor: 1 << 8 | 1 << 4, augmented: 1 << 7 | 1 << 3, diminished: 1 << 8 | 1 << 5}
+    old = [(id_of[major], major, 5, 5.0), (id_of[major], major, 4, 9.0), (id_of[minor], minor, 2, 5.0),
+           (id_of[diminished], diminished, 6, 6.0), (1, diminished, 9, 9.0)]
+    codes = spark.createDataFrame(old, CODES)
+    data = folder(voicing_fragments=spark.createDataFrame(rows, FRAGMENTS), shape_codes=codes)
+    published = tmp_path / "published"
+    sinks.write_pcid_csv_set(X.published_codes(codes), str(published))
+
+    def file_of(digest):
+        return published / f"pcid={id_of[digest]}" / f"{id_of[digest]}.csv"
+
+    before = file_of(major).stat()
+    changes = X.export_changes(spark, data, str(published)).collect()
+    assert {tuple(row) for row in changes} == {
+        (id_of[minor], minor, "changed", 2, 5, 5.0, 5.0), (id_of[augmented], augmented, "added", None, 5, None, 5.0),
+        (id_of[diminished], diminished, "removed", 6, None, 6.0, None)}
+    assert (file_of(major).stat().st_ino, file_of(major).stat().st_mtime_ns) == (before.st_ino, before.st_mtime_ns)
+    assert file_of(diminished).read_text() == "frequency,duration,digest\n"
+    back = sinks.read_pcid_csv_set(spark, str(published)).collect()
+    assert {row.digest: (row.pcid, row.frequency) for row in back} == {d: (id_of[d], 5) for d in (major, minor, augmented)}

@@ -6,31 +6,11 @@ from pyspark.sql import functions as F
 from chordstats.operators.ranking import with_previous
 from chordstats.operators.sweep import SweepSettings, chord_segments, split_profile
 from chordstats.plans import codes, harmony, notes
-from tests.helpers import notes_frame
+from tests.helpers import chords, notes_frame, pieces
 
 C_MAJOR, A_MINOR, C7 = (60, 64, 67), (57, 60, 64), (60, 64, 67, 70)
 
 
-def chords(piece, *played):
-    """Note rows of chords given as (pitches, start, end)."""
-    return [(piece, 0, pitch, start, end) for pitches, start, end in played for pitch in pitches]
-
-
-@pytest.fixture
-def folder(spark, tmp_path):
-    def write(**tables):
-        for name, frame in tables.items():
-            frame.write.parquet(f"{tmp_path}/{name}.parquet")
-        return str(tmp_path)
-    return write
-
-
-def pieces(spark, rows):
-    schema = ("piece_id bigint, path string, collection string, ticks_per_quarter int, n_tracks int, "
-              "size_bytes bigint, status string, error string, ingested_at timestamp, batch_id int")
-    return spark.createDataFrame([(i, f"{i}.mid", "c", tpq, 1, 1, "ok", None, None, batch) for i, tpq, batch in rows], schema)
-
-
 def test_progressions_skip_rests_and_small_chords(spark, folder):
     up = [tuple(p + 5 for p in chord) for chord in (C_MAJOR, A_MINOR)]
     rows = chords(1, (C_MAJOR, 0, 10), ((50, 52), 12, 14), (C_MAJOR, 20, 30), (A_MINOR, 30, 40), (C_MAJOR, 50, 60))
