@@ -4,8 +4,10 @@ A random walk over a window's words embeds edit distance into Hamming distance:
 writes the current word and, by a coin that the word and the step decide, moves on or stays.
 Windows that agree on a few sampled steps fall into one bucket.  Several walks with other coins
 and samples bring the recall up.  A window begins at every word of the corpus, and its walk ends
-as soon as its samples so far match no benchmark item.  Every candidate is checked by its exact
-edit distance, in words.
+as soon as its samples so far match no benchmark item.  Short items leave a walk too little room;
+they are cut into one part more than words may change, so that one part is always left whole, and
+a walk that never stays on a word finds it.  Every candidate is checked by its exact edit distance,
+in words.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SAMPLES = 7
 MAX_CHANGED = 0.2
 #: Items with fewer words say nothing about where they come from.
 MIN_WORDS = 5
+#: Items with fewer words are found by their parts.
+LONG_ITEM = 20
 #: Benchmark items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 TEXT_BLOCK = 1 << 19
@@ -86,15 +90,28 @@ class _Walk:
 
     coins: np.ndarray
     sampled: tuple[int, ...]
+    #: The top bit is set where the walk moves on whatever the coins say.
+    moves: np.uint32
     filters: list[np.ndarray]
     keys: np.ndarray | None = None
     items: np.ndarray | None = None
     offsets: np.ndarray | None = None
 
+    @classmethod
+    def random(cls, rng: np.random.Generator) -> _Walk:
+        sampled = tuple(np.sort(rng.choice(STEPS, SAMPLES, replace=False)).tolist())
+        return cls(rng.integers(0, 1 << 32, STEPS, dtype=np.uint32) | np.uint32(1), sampled, np.uint32(0), _filters(SAMPLES))
+
+    @classmethod
+    def straight(cls, steps: int) -> _Walk:
+        return cls(np.zeros(steps, np.uint32), tuple(range(steps)), np.uint32(1 << 31), _filters(steps))
+
     def follow(self, words: np.ndarray, at: np.ndarray, filtered: bool):
-        """Bucket keys of the windows that start at ``at``, and which windows are still in the race."""
+        """Windows still in the race of those that start at ``at``, their bucket keys, and where their walks end."""
         window, key, level = np.arange(len(at)), np.zeros(len(at), np.uint64), 0
         for step in range(self.sampled[-1] + 1):
+            if step:
+                at = at + ((word * self.coins[step - 1] | self.moves) >> np.uint32(31))
             word = words.take(at, mode="clip")
             if step == self.sampled[level]:
                 key = _mixed(key, word.astype(np.uint64))
@@ -105,8 +122,18 @@ class _Walk:
                 else:
                     self.filters[level][place] = True
                 level += 1
-            at = at + ((word * self.coins[step]) >> np.uint32(31))
-        return window, key
+        return window, key, at
+
+    def fill(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> None:
+        """Put items into the buckets from the given offsets, as far as the walk stays inside the item."""
+        _, key, last = self.follow(words, begins[items] + offsets, filtered=False)
+        inside = np.flatnonzero(last < ends[items])
+        order = inside[np.argsort(key[inside], kind="stable")]
+        self.keys, self.items, self.offsets = key[order], items[order], offsets[order]
+
+
+def _filters(count: int) -> list[np.ndarray]:
+    return [np.zeros(1 << FILTER_BITS, bool) for _ in range(count)]
 
 
 class BenchmarkIndex:
@@ -119,70 +146,87 @@ class BenchmarkIndex:
         self.ids = [item for item, _ in read]
         self.words = [words for _, words in read]
         self.distinct = [set(words.tolist()) for words in self.words]
-        self.allowed = [int(max_changed * len(words)) for words in self.words]
+        self.sizes = np.array([len(words) for words in self.words], np.int64)
+        self.allowed = np.array([int(max_changed * len(words)) for words in self.words], np.int64)
         self.walks = []
-        # An item enters the buckets from each of its words that leave room for a whole walk.
-        starts = [max(1, len(words) - STEPS + 1) for words in self.words]
-        joined = np.concatenate([np.append(words, np.zeros(STEPS, np.uint32)) for words in self.words] or [np.zeros(1, np.uint32)])
-        begins = np.cumsum([0, *(len(words) + STEPS for words in self.words)])[:-1]
-        owner = np.repeat(np.arange(len(read)), starts)
-        offset = np.concatenate([np.arange(n) for n in starts] or [np.empty(0, int)]).astype(np.int64)
-        for _ in range(walks):
-            sampled = tuple(np.sort(rng.choice(STEPS, SAMPLES, replace=False)).tolist())
-            coins = rng.integers(0, 1 << 32, STEPS, dtype=np.uint32) | np.uint32(1)
-            walk = _Walk(coins, sampled, [np.zeros(1 << FILTER_BITS, bool) for _ in sampled])
-            if len(owner):
-                _, key = walk.follow(joined, begins[owner].astype(np.int64) + offset, filtered=False)
-                order = np.argsort(key, kind="stable")
-                walk.keys, walk.items, walk.offsets = key[order], owner[order], offset[order]
+        joined = np.concatenate([*self.words, np.zeros(1, np.uint32)])
+        ends = np.cumsum(self.sizes)
+        starts = {}  # of each kind of walk: item and offset
+        for item, (size, allowed) in enumerate(zip(self.sizes.tolist(), self.allowed.tolist(), strict=True)):
+            if size >= LONG_ITEM:
+                starts.setdefault(0, []).extend((item, offset) for offset in range(size))
+            else:
+                parts = allowed + 1
+                starts.setdefault(size // parts, []).extend((item, part * size // parts) for part in range(parts))
+        for steps, entries in starts.items():
+            owner, offset = np.array(entries, np.int64).T
+            for walk in [_Walk.straight(steps)] if steps else [_Walk.random(rng) for _ in range(walks)]:
+                walk.fill(joined, ends - self.sizes, ends, owner, offset)
                 self.walks.append(walk)
 
-    def candidates(self, words: np.ndarray):
-        """Yield distinct ``where an item may begin, item`` for the shared buckets, a stretch of words at a time."""
+    def candidates(self, words: np.ndarray, ends: np.ndarray):
+        """Yield distinct rows ``where an item may begin, item, document`` for the shared buckets, a stretch of words at a time."""
         for first in range(0, len(words), WINDOW_BLOCK):
             at, found = np.arange(first, min(first + WINDOW_BLOCK, len(words))), []
             for walk in self.walks:
-                window, key = walk.follow(words, at, filtered=True)
+                window, key, _ = walk.follow(words, at, filtered=True)
                 low, high = (np.searchsorted(walk.keys, key, side) for side in ("left", "right"))
                 count = high - low
                 entry = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                found.append(np.stack([np.repeat(window, count) + first - walk.offsets[entry], walk.items[entry]], 1))
+                place = np.repeat(window, count) + first
+                found.append(np.stack([place - walk.offsets[entry], walk.items[entry], np.searchsorted(ends, place, "right")], 1))
             if found:
-                yield from np.unique(np.concatenate(found), axis=0).tolist()
+                yield np.unique(np.concatenate(found), axis=0)
 
     def matches(self, words: np.ndarray, ends: np.ndarray):
-        """Yield ``document, item, distance, first word`` for each item found in each document.
+        """Yield ``document, item, distance`` for each item found in each document.
 
         ``ends`` holds where each document's words end.  The distance is that of the best
         alignment near the first candidate that passes.
         """
-        found = set()
-        for begin, item in self.candidates(words):
-            allowed = self.allowed[item]
-            middle = min(max(begin + len(self.words[item]) // 2, 0), len(words) - 1)
-            document = int(np.searchsorted(ends, middle, "right"))
-            if (document, item) in found:
-                continue
-            low = max(begin - allowed, int(ends[document - 1]) if document else 0)
-            near = words[low:min(begin + len(self.words[item]) + allowed, int(ends[document]))]
-            if len(self.distinct[item].difference(near.tolist())) > allowed:
-                continue  # each missing word costs at least one edit
-            distance = substring_distance(self.words[item], near)
-            if distance <= allowed:
-                found.add((document, item))
-                yield document, item, distance
-
-
-def substring_distance(needle: np.ndarray, text: np.ndarray) -> int:
-    """Fewest words to insert, drop or change to turn ``needle`` into some stretch of ``text``."""
-    places = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, word in enumerate(needle):
+        found, begins = set(), np.append(0, ends[:-1])
+        for rows in self.candidates(words, ends):
+            begin, item, document = rows.T
+            low = np.maximum(begin - self.allowed[item], begins[document])
+            high = np.minimum(begin + self.sizes[item] + self.allowed[item], ends[document])
+            distance = self._distances(words, item, low, high)
+            for row in np.flatnonzero(distance <= self.allowed[item]).tolist():
+                pair = int(document[row]), int(item[row])
+                if pair not in found:
+                    found.add(pair)
+                    yield *pair, int(distance[row])
+
+    def _distances(self, words: np.ndarray, items: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Distance of each item to the words from ``low`` to ``high``, or its size if that is surely too far."""
+        sizes = self.sizes[items]
+        distance = sizes.copy()
+        for row in np.flatnonzero(sizes >= LONG_ITEM).tolist():
+            item, near = items[row], words[low[row]:high[row]]
+            # Each missing word costs at least one edit.
+            if len(self.distinct[item].difference(near.tolist())) <= self.allowed[item]:
+                distance[row] = substring_distance(self.words[item], near)
+        for size in np.unique(sizes[sizes < LONG_ITEM]).tolist():
+            same = np.flatnonzero(sizes == size)
+            for rows in np.array_split(same, len(same) // 8192 + 1):
+                places = low[rows, None] + np.arange(size + 2 * self.allowed[items[rows[0]]])
+                near = np.where(places < high[rows, None], words.take(places, mode="clip").astype(np.int64), -1)
+                distance[rows] = substring_distance(np.stack([self.words[item] for item in items[rows]]), near)
+        return distance
+
+
+def substring_distance(needle: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Fewest words to insert, drop or change to turn ``needle`` into some stretch of ``text``.
+
+    Both may have a leading axis, for as many pairs at once.
+    """
+    places = np.arange(text.shape[-1] + 1)
+    row = np.zeros((*text.shape[:-1], len(places)), np.int64)
+    for i in range(needle.shape[-1]):
         new = row + 1
-        new[1:] = np.minimum(new[1:], row[:-1] + (text != word))
-        new[0] = i + 1
-        row = np.minimum.accumulate(new - places) + places
-    return int(row.min())
+        new[..., 1:] = np.minimum(new[..., 1:], row[..., :-1] + (text != needle[..., i, None]))
+        new[..., 0] = i + 1
+        row = np.minimum.accumulate(new - places, axis=-1) + places
+    return row.min(axis=-1)
 
 
 def _search(index: BenchmarkIndex, column: int):

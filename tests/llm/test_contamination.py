@@ -15,6 +15,27 @@ def test_edit_distance_to_a_stretch():
         assert c.substring_distance(np.array(needle), text) == distance
 
 
+def changed_copy(rng, item):
+    """The item with a fifth of its words dropped, replaced or followed by a new one."""
+    changed = [[word] for word in item]
+    for at in rng.sample(range(len(item)), len(item) // 5):
+        changed[at] = rng.choice([[], ["zz"], [item[at], "yy"]])
+    return [word for part in changed for word in part]
+
+
+def test_items_of_every_length_are_found():
+    rng, reader = random.Random(3), c._Words()
+    for size in (*range(5, 31), 40, 59, 100):
+        items = [words(rng, size) for _ in range(100)]
+        index = c.BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+        for change in (lambda item: item, lambda item: changed_copy(rng, item)):
+            texts = [" ".join([*words(rng, 15), *change(item), *words(rng, 15)]) for item in items]
+            read = [reader.numbers(np.frombuffer(text.encode(), np.uint8))[0] for text in texts]
+            found = {(row, item) for row, item, _ in index.matches(np.concatenate(read), np.cumsum([len(r) for r in read]))}
+            share = sum((i, i) in found for i in range(100)) / 100
+            assert share == 1 if size < c.LONG_ITEM else share >= 0.98, (size, share)
+
+
 def test_changed_items_are_found_and_clean_documents_left_alone(spark, documents):
     rng = random.Random(6)
     items = [words(rng, rng.randrange(12, 50)) for _ in range(60)]
