@@ -27,8 +27,6 @@ STEPS = 14
 SAMPLES = 7
 #: Share of an item's words that may be inserted, dropped or changed.
 MAX_CHANGED = 0.2
-#: Items with fewer words say nothing about where they come from.
-MIN_WORDS = 5
 #: Items with fewer words are found by their parts.
 LONG_ITEM = 20
 #: Benchmark items searched for in one pass over the documents.
@@ -37,6 +35,8 @@ TEXT_BLOCK = 1 << 19
 WINDOW_BLOCK = 1 << 17
 FILTER_BITS = 18
 
+#: Scripts written without blanks between words; each of their characters counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _LETTERS = np.array([code if code >= 128 or chr(code).isalnum() else 0 for code in range(256)], np.uint8)
@@ -48,8 +48,15 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out)
 
 
+def _spaced(column: str):
+    """Text as lower-case UTF-8 with its words apart: blanks for punctuation beyond ASCII and around unspaced characters."""
+    text = F.lower(column)
+    apart = F.regexp_replace(text, rf"([{_UNSPACED}])|[^\x00-\x7F\p{{L}}\p{{M}}\p{{N}}]", " $1 ")
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(apart).cast("binary")
+
+
 class _Words:
-    """Turns UTF-8 text into one 32-bit number per word; anything but letters and digits separates."""
+    """Turns the bytes of ``_spaced`` text into one 32-bit number per word; other ASCII than letters and digits separates."""
 
     def __init__(self):
         self.up = _powers(_BASE, TEXT_BLOCK + 1)
@@ -139,10 +146,10 @@ def _filters(count: int) -> list[np.ndarray]:
 class BenchmarkIndex:
     """Buckets of all windows of a set of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]], max_changed: float = MAX_CHANGED, walks: int = WALKS, seed: int = 11):
+    def __init__(self, items: list[tuple[int, bytes]], max_changed: float = MAX_CHANGED, walks: int = WALKS, seed: int = 11):
         reader, rng = _Words(), np.random.default_rng(seed)
-        read = [(item, reader.numbers(np.frombuffer(text.lower().encode(), np.uint8))[0]) for item, text in items]
-        read = [(item, words) for item, words in read if len(words) >= MIN_WORDS]
+        read = [(item, reader.numbers(np.frombuffer(text, np.uint8))[0]) for item, text in items]
+        read = [(item, words) for item, words in read if len(words)]
         self.ids = [item for item, _ in read]
         self.words = [words for _, words in read]
         self.distinct = [set(words.tolist()) for words in self.words]
@@ -250,7 +257,7 @@ def _search(index: BenchmarkIndex, column: int):
 def _indexes(benchmark: DataFrame, items_per_pass: int):
     """One index per block of benchmark items, read a block at a time."""
     block = []
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
+    for row in benchmark.where("text is not null").select("item_id", _spaced("text").alias("text")).toLocalIterator():
         block.append((row["item_id"], row["text"]))
         if len(block) == items_per_pass:
             yield BenchmarkIndex(block)
@@ -262,7 +269,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
     """``doc_id, item_id, changed_words, item_words`` for every benchmark item found in a document.
 
     Letter case and everything but letters and digits are ignored.  Documents without a match
-    have no row; null texts match nothing; items of fewer than five words are not looked for.
+    have no row; null texts match nothing.  Items of fewer than five words are only found unchanged.
+    In scripts without blanks, such as Chinese or Thai, each character counts as a word.
     """
     def leaks(index):
         def run(batches):
@@ -277,7 +285,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
                     ["doc_id", "item_id", "changed_words", "item_words"])
         return run
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.lower("text").cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), _spaced("text").alias("text"))
     schema = "doc_id long, item_id long, changed_words long, item_words long"
     return reduce(DataFrame.union, [texts.mapInArrow(leaks(index), schema) for index in _indexes(benchmark, items_per_pass)])
 
@@ -296,8 +304,8 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
         return run
 
     for index in _indexes(benchmark, items_per_pass):
-        lowered = documents.select("*", F.lower("text").cast("binary").alias("lowered_text"))
-        documents = lowered.mapInArrow(clean(index), lowered.schema).select(*documents.columns)
+        spaced = documents.select("*", _spaced("text").alias("spaced_text"))
+        documents = spaced.mapInArrow(clean(index), spaced.schema).select(*documents.columns)
     return documents
 
 

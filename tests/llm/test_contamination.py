@@ -27,7 +27,7 @@ def test_items_of_every_length_are_found():
     rng, reader = random.Random(3), c._Words()
     for size in (*range(5, 31), 40, 59, 100):
         items = [words(rng, size) for _ in range(100)]
-        index = c.BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+        index = c.BenchmarkIndex([(i, " ".join(item).encode()) for i, item in enumerate(items)])
         for change in (lambda item: item, lambda item: changed_copy(rng, item)):
             texts = [" ".join([*words(rng, 15), *change(item), *words(rng, 15)]) for item in items]
             read = [reader.numbers(np.frombuffer(text.encode(), np.uint8))[0] for text in texts]
@@ -68,3 +68,16 @@ def test_empty_tables(spark, documents):
     assert c.find_leaks(rows, none).collect() == [] == c.find_leaks(documents([]), some).collect()
     assert [tuple(r) for r in c.find_leaks(rows, some).collect()] == [(1, 1, 0, 6)]
     assert c.drop_leaks(rows, none).count() == 1
+
+
+def test_scripts_without_blanks_and_very_short_items(spark, documents):
+    # Sentences made up for the test.
+    benchmark = spark.createDataFrame(
+        [(1, "水在多少度时会沸腾？"), (2, "日本でいちばん高い山は何ですか。"), (3, "น้ำเดือดที่กี่องศา"), (4, "Blue whale"), (5, "¿Qué río pasa por Sevilla?"), (6, "？！")],
+        "item_id long, text string")
+    rows = documents([
+        (1, "问题：水在多少度时会沸腾？答案是一百度。"), (2, "では、日本でいちばん高い山が何ですか。富士山です。"), (3, "ถาม น้ำเดือดที่กี่องศา ตอบ"),
+        (4, "The «blue—whale» sings."), (5, "Pregunta:“qué río pasa por Sevilla”…"), (6, "水很冷，今天没有人沸腾。"), (7, "A blue, old whale"), (8, "？！")])
+    found = {(r.doc_id, r.item_id): r.changed_words for r in c.find_leaks(rows, benchmark).collect()}
+    assert found == {(1, 1): 0, (2, 2): 1, (3, 3): 0, (4, 4): 0, (5, 5): 0}
+    assert {r.doc_id for r in c.drop_leaks(rows, benchmark).collect()} == {6, 7, 8}
