@@ -46,3 +46,16 @@ def test_sample_is_bounded(spark, documents):
     assert 100 < len(chosen) < 300
     assert abs(sum(chosen["weight"].to_pylist()) - 2_000) < 500
     assert len(labelled_texts(rows, labels, max_bytes=5_000)) <= 50
+
+
+def test_sample_of_long_texts_keeps_every_label(spark, documents):
+    # Document 0 alone is larger than the sample, and "c" has no other.
+    rows = documents([(i, "x" * (1_000 if i else 200_000)) for i in range(1_000)])
+    labels = spark.createDataFrame([(i, ("b" if i % 20 == 1 else "a") if i else "c") for i in range(1_000)] + [(0, "a")], "doc_id long, label string")
+    chosen = labelled_texts(rows, labels, rows_per_label=400, max_bytes=60_000)
+    taken, stands_for = {}, {}
+    for label, text, weight in zip(*(chosen[name].to_pylist() for name in ("label", "text", "weight")), strict=True):
+        taken[label] = taken.get(label, 0) + len(text)
+        stands_for[label] = stands_for.get(label, 0) + weight
+    assert taken == {"a": 20_000, "b": 20_000, "c": 20_000}
+    assert abs(stands_for["b"] - 50) < 1e-6 and abs(stands_for["a"] - 950) < 150 and stands_for["c"] == 1
