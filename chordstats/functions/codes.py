@@ -109,16 +109,21 @@ def gaps(rel) -> Column:
 UNORDERED = "!"
 
 
+def has_wide_gap(rel) -> Column:
+    """True if two neighbouring notes lie further apart than the alphabet can say."""
+    return F.exists(gaps(rel), lambda d: d > MAX_GAP)
+
+
 def digest_unchecked(rel) -> Column:
-    """``digest`` without the order check: shapes whose notes do not ascend give ``UNORDERED``.
+    """``digest`` without the order check: shapes that would stop the job give ``UNORDERED``.
 
     Safe inside filters, which the optimizer may move below aggregates onto raw rows.
     """
     g = gaps(rel)
     letters = F.concat_ws("", F.transform(g, lambda d: F.substring(F.lit(DIGEST_ALPHABET), d.cast("int"), 1)))
-    return (F.when(_col(rel).isNull(), F.lit(None).cast("string"))
-            .when(F.exists(g, lambda d: d <= 0), F.lit(UNORDERED))
-            .when(F.exists(g, lambda d: d > MAX_GAP), F.lit(None).cast("string"))
+    first_bad = F.get(F.filter(g, lambda d: (d <= 0) | (d > MAX_GAP)), F.lit(0))
+    return (F.when(_col(rel).isNull() | (first_bad > MAX_GAP), F.lit(None).cast("string"))
+            .when(first_bad <= 0, F.lit(UNORDERED))
             .otherwise(letters))
 
 
@@ -132,8 +137,8 @@ def check_digest(d) -> Column:
 def digest(rel) -> Column:
     """Gap digest of a shape: one letter per neighbouring gap, the gap-th letter of the alphabet.
 
-    A gap above 66 makes the digest null; a single note gives the empty text; a gap of zero
-    or less (notes not ascending) stops the job.
+    A single note gives the empty text.  The first gap without a letter decides about the whole
+    shape: above 66 it makes the digest null, zero or less (notes not ascending) stops the job.
     """
     return check_digest(digest_unchecked(rel))
 

@@ -37,11 +37,14 @@ def class_export_frame(classified: DataFrame) -> DataFrame:
 
 
 def shape_export_frame(classified: DataFrame) -> DataFrame:
-    """Shapes with at least 3 classes as digests with class id; shapes without digest dropped."""
+    """Shapes with at least 3 classes as digests with class id.
+
+    A shape with a gap that has no letter is dropped, whatever its other gaps are.
+    """
     rollup = shape_rollup(classified)
     # Tied to an aggregate output so the optimizer evaluates the digest once per shape after
     # the roll-up, instead of pushing the null test below it onto every fragment row.
-    after_rollup = F.when(F.col("frequency").isNotNull(), C.digest_unchecked("rel"))
+    after_rollup = F.when(F.col("frequency").isNotNull() & ~C.has_wide_gap("rel"), C.digest_unchecked("rel"))
     coded = rollup.select("frequency", "duration", "cls", after_rollup.alias("digest"))
     return coded.filter(F.col("digest").isNotNull()).select(
         C.checked_int("frequency").alias("frequency"),

@@ -39,7 +39,8 @@ def root_position(cls):
 def chord_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces, ticks and share of each chord, with inversions and transpositions counted as one.
 
-    ``root_duration`` is the part that sounded in root position.
+    ``root_duration`` is the part that sounded in root position.  ``share`` is null if nothing
+    sounded at all.
     """
     rows = read_fragments(spark, data_dir).filter(F.col("notes").isNotNull())
     cls = F.array_sort(F.array_distinct(F.transform("notes", lambda n: ((n - F.array_min("notes")) % 12).cast("bigint"))))
@@ -54,7 +55,7 @@ def chord_families(spark: SparkSession, data_dir: str) -> DataFrame:
     # at most one row per set of pitch classes, so one task may total them
     total = F.sum("duration").over(Window.partitionBy())
     return families.select(C.array_key("root").alias("chord_id"), "pieces", "duration", "root_duration",
-                           (F.col("duration") / total).alias("share"))
+                           F.try_divide("duration", total).alias("share"))
 
 
 def chord_progressions(spark: SparkSession, data_dir: str) -> DataFrame:

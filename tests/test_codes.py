@@ -98,3 +98,11 @@ def test_digest_round_trip(spark, gaps):
         .select(C.digest("rel").alias("d")).select("d", C.decode_digest("d").alias("back")).first()
     assert len(row["d"]) == len(gaps)
     assert list(row["back"]) == rel
+
+
+def test_first_gap_without_a_letter_decides(spark):
+    shape = "r array<bigint>"
+    assert spark.createDataFrame([([0, 70, 70],)], shape).select(C.digest("r")).first()[0] is None
+    assert spark.createDataFrame([([0, 80, 40, 43],)], shape).select(C.digest("r")).first()[0] is None
+    with pytest.raises(Exception, match="ascending"):
+        spark.createDataFrame([([0, 0, 70],)], shape).select(C.digest("r")).collect()

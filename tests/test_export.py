@@ -111,3 +111,10 @@ def test_only_changed_class_files_are_written_anew(spark, folder, tmp_path):
     assert file_of(diminished).read_text() == "frequency,duration,digest\n"
     back = sinks.read_pcid_csv_set(spark, str(published)).collect()
     assert {row.digest: (row.pcid, row.frequency) for row in back} == {d: (id_of[d], 5) for d in (major, minor, augmented)}
+
+
+def test_shapes_with_a_gap_beyond_the_alphabet_are_dropped(spark, folder):
+    chords = ([20, 100, 60, 63], [20, 20, 90, 93], [60, 64, 67])
+    rows = [(1, piece, notes, 1.0) for notes in chords for piece in (1, 2)]
+    found = X.shape_export(spark, folder(voicing_fragments=spark.createDataFrame(rows, FRAGMENTS))).collect()
+    assert [(row.digest, row.frequency, row.duration) for row in found] == [("43", 2, 2.0)]

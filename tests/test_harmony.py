@@ -91,3 +91,10 @@ def test_only_long_pieces_are_ranked_by_range(spark, tmp_path):
     split, whole = (notes.piece_voicing_totals(spark, str(tmp_path), s).orderBy("piece_id", "position").collect()
                     for s in (SweepSettings(hot_rows=100, bucket_rows=50), None))
     assert split == whole
+
+
+def test_families_of_chords_without_length_have_no_share(spark, folder):
+    table = spark.createDataFrame([(1, 1, [60, 64, 67], 0.0), (1, 2, [60, 64, 67], None)],
+                                  "fragment_id int, piece_id bigint, notes array<int>, duration double")
+    found = harmony.chord_families(spark, folder(voicing_fragments=table)).collect()
+    assert [(row.chord_id, row.pieces, row.duration, row.share) for row in found] == [("0.4.7", 2, 0.0, None)]
