@@ -12,6 +12,7 @@ in words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -236,12 +237,11 @@ def substring_distance(needle: np.ndarray, text: np.ndarray) -> np.ndarray:
     return row.min(axis=-1)
 
 
-def _search(index: BenchmarkIndex, column: int):
-    """Items found in each text of an Arrow batch, as a list of ``row, item, distance``."""
+def _search(index: BenchmarkIndex):
+    """Items found in each text of an Arrow column, as a list of ``row, item, distance``."""
     reader = _Words()
 
-    def search(batch):
-        texts = batch.column(column)
+    def search(texts):
         words, ends, total = [], [], 0
         for text in texts:
             buffer = text.as_buffer() if text.is_valid else b""
@@ -274,9 +274,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
     """
     def leaks(index):
         def run(batches):
-            search = _search(index, 1)
+            search = _search(index)
             for batch in batches:
-                rows = search(batch)
+                rows = search(batch.column(1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([row for row, _, _ in rows], pa.int64())),
                      pa.array([index.ids[item] for _, item, _ in rows], pa.int64()),
@@ -292,20 +292,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
-    column = len(documents.columns)
-
-    def clean(index):
-        def run(batches):
-            search = _search(index, column)
-            for batch in batches:
-                keep = np.ones(batch.num_rows, bool)
-                keep[[row for row, _, _ in search(batch)]] = False
-                yield batch.filter(pa.array(keep)).select(range(batch.num_columns))
-        return run
+    def is_clean(index):
+        @F.arrow_udf("boolean")
+        def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            search = _search(index)
+            for texts in batches:
+                keep = np.ones(len(texts), bool)
+                keep[[row for row, _, _ in search(texts)]] = False
+                yield pa.array(keep)
+        return clean(_spaced("text"))
 
     for index in _indexes(benchmark, items_per_pass):
-        spaced = documents.select("*", _spaced("text").alias("spaced_text"))
-        documents = spaced.mapInArrow(clean(index), spaced.schema).select(*documents.columns)
+        documents = documents.where(is_clean(index))
     return documents
 
 

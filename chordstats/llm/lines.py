@@ -10,6 +10,7 @@ filters, and lines that were dropped for their sake return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -172,26 +173,27 @@ class LineIndex:
 
 
 def _without_lines(least_points: int):
-    def run(batches):
-        for batch in batches:
-            texts, before, dropped = [], [], []
-            for text, surplus in zip(binary_rows(batch.column("text")), batch.column("lines").to_pylist(), strict=True):
+    """A column function that takes lines out of texts.  Only texts that change come back."""
+    kind = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
+
+    @F.arrow_udf("text string, n_lines long, n_dropped long")
+    def left(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, surplus_lines in batches:
+            changed, before, dropped = [], [], []
+            for text, surplus in zip(binary_rows(texts), surplus_lines.to_pylist(), strict=True):
                 data = b"" if text is None else text.to_pybytes()
+                kept = None
                 if surplus:
                     surplus, lines = set(surplus), data.split(b"\n")
                     kept = [line for line in lines if line_key(line, least_points) not in surplus]
-                    texts.append(b"\n".join(kept))
-                    before.append(len(lines))
-                    dropped.append(len(lines) - len(kept))
-                else:
-                    texts.append(data)
-                    before.append(data.count(b"\n") + 1)
-                    dropped.append(0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], ["document", "text", "n_lines", "n_dropped"])
+                changed.append(None if kept is None else b"\n".join(kept))
+                before.append(data.count(b"\n") + 1)
+                dropped.append(0 if kept is None else before[-1] - len(kept))
+            yield pa.StructArray.from_arrays(
+                [pa.array(changed, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())],
+                fields=list(kind))
 
-    return run
+    return left
 
 
 def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
@@ -203,13 +205,11 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     without an id keep all their lines.
     """
     surplus = index.surplus().withColumnRenamed("doc_id", "holder")
-    rows = documents.select(F.struct("*").alias("document"), F.col("text").cast("binary").alias("text"),
-                            F.col("doc_id").cast("long").alias("id"))
-    joined = rows.join(surplus.hint("shuffle_hash"), F.col("id") == F.col("holder"), "left").select(
-        "document", "text", "lines")
-    kind = joined.schema["document"].dataType.simpleString()
-    return joined.mapInArrow(_without_lines(index.least_points),
-                             f"document {kind}, text string, n_lines long, n_dropped long")
+    rows = documents.select(F.struct("*").alias("document"))
+    joined = rows.join(surplus.hint("shuffle_hash"), F.col("document.doc_id").cast("long") == F.col("holder"), "left")
+    left = _without_lines(index.least_points)(F.col("document.text").cast("binary"), "lines")
+    return joined.select("document", left.alias("left")).select(
+        "document", F.coalesce("left.text", "document.text", F.lit("")).alias("text"), "left.n_lines", "left.n_dropped")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

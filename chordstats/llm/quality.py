@@ -8,6 +8,7 @@ has seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,29 +116,25 @@ def _scores(texts, model: QualityModel, compressors) -> np.ndarray:
     return np.array([model.score(b"" if text is None else text, compressors) for text in binary_rows(texts)], float)
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` of every document; null text counts as empty, which scores as average text."""
-    def compute(batches):
+def quality_score(model: QualityModel):
+    """A column function that scores texts; only the text goes to Python.  Null counts as empty."""
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = model.compressors()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(_scores(batch.column(1), model, compressors))], ["doc_id", "score"])
+        for texts in batches:
+            yield pa.array(_scores(texts, model, compressors))
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        compute, "doc_id long, score double")
+    return lambda text: score(F.col(text).cast("binary"))
 
 
-def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
-    place = documents.columns.index("text")
+def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id, score`` of every document; null text counts as empty, which scores as average text."""
+    return documents.select(F.col("doc_id").cast("long"), quality_score(model)("text").alias("score"))
 
-    def keep(batches):
-        compressors = model.compressors()
-        for batch in batches:
-            texts = batch.column(place).cast(pa.binary())
-            yield batch.filter(pa.array(_scores(texts, model, compressors) >= threshold))
 
-    return documents.mapInArrow(keep, documents.schema)
+def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns."""
+    return documents.where(quality_score(model)("text") >= threshold)
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame, fold: int = 5) -> QualityModel:

@@ -8,6 +8,7 @@ the tiles once more by the counts of single bytes.  The search is exact: no cand
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -67,15 +68,22 @@ def fingerprint(text, words: int = SHINGLE_WORDS, block: int = TEXT_BLOCK) -> in
 
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, print`` of every document, the fingerprint as a signed long; null text counts as empty."""
-    def compute(batches):
-        for batch in batches:
-            prints = [0 if text is None else fingerprint(text, words) for text in binary_rows(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "print"])
+    """``doc_id, content, print`` of every document: a hash of the text, and its fingerprint as a signed long.
+
+    Null text has the fingerprint of an empty one.
+    """
+    @F.arrow_udf("long")
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            prints = [0 if text is None else fingerprint(text, words) for text in binary_rows(texts)]
+            yield pa.array(np.array(prints, np.uint64).view(np.int64))
+
+    return documents.select(F.col("doc_id").cast("long"), _content(), compute(F.col("text").cast("binary")).alias("print"))
+
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(compute, "doc_id long, print long")
+def _content():
+    """What tells rows with one id apart."""
+    return F.xxhash64("text").alias("content")
 
 
 def _byte_counts(prints: np.ndarray) -> np.ndarray:
@@ -178,6 +186,16 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS, tile_rows: int =
     return rows.mapInArrow(_compare(max_bits), "node long, root long")
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``print, component_id`` of every fingerprint."""
+    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    stars = connected_components(linked_prints(firsts.select("print"), max_bits))
+    roots = firsts.join(stars.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root"))
+    smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return roots.join(smallest, "root").select("print", "component_id", "root")
+
+
 def simhash_groups(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
@@ -185,26 +203,22 @@ def simhash_groups(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: i
     ``component_id``, the smallest doc_id of its group.  Repeated rows stay repeated; documents
     without words share fingerprint 0 and so one group; an empty table gives an empty result.
     """
-    prints = stored(fingerprints(documents, words), "fingerprints")
-    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    stars = connected_components(linked_prints(firsts.select("print"), max_bits))
-    roots = firsts.join(stars.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = roots.join(smallest, "root").select("print", "component_id")
-    return prints.join(components, "print").select(
+    prints = stored(fingerprints(documents, words).drop("content"), "fingerprints")
+    return prints.join(_groups(prints, max_bits), "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def one_per_group(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns.
+    """Keep one document of each group, one with the smallest id, with all its columns.
 
-    Of rows that repeat an id one stays.  Rows without an id cannot be told apart and all stay.
+    Rows with one id and different texts may belong to different groups.  Rows without an id all stay.
     """
-    first = simhash_groups(documents.where("doc_id is not null"), words, max_bits).select(
-        F.col("component_id").alias("doc_id")).distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(documents.where("doc_id is null"))
+    prints = stored(fingerprints(documents.where("doc_id is not null"), words), "fingerprints")
+    kept = prints.join(_groups(prints, max_bits), "print").groupBy("root").agg(
+        F.min(F.struct("doc_id", "content")).alias("kept")).select("kept.doc_id", "kept.content")
+    rows = documents.where("doc_id is not null").select(F.struct("*").alias("document"), F.col("doc_id").cast("long"), _content())
+    found = rows.join(kept, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id", "content"])
+    return found.select("document.*").union(documents.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

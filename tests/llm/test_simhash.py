@@ -84,3 +84,12 @@ def test_one_per_group_keeps_all_columns(spark, documents):
 def test_empty_table(documents):
     assert simhash.simhash_groups(documents([])).collect() == []
     assert simhash.one_per_group(documents([])).collect() == []
+
+
+def test_rows_with_one_id_and_different_texts_are_kept_apart(documents):
+    rng = random.Random(8)
+    one, other, copied = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(3))
+    rows = documents([(1, one), (1, other), (1, other), (2, copied), (3, copied), (None, one)])
+    kept = simhash.one_per_group(rows)
+    assert kept.columns == rows.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, one), (1, one), (1, other), (2, copied)])
