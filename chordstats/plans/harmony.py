@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chordstats.functions import codes as C
 from chordstats.operators import sweep as S
 from chordstats.operators.joins import checked_join
-from chordstats.operators.ranking import with_previous
+from chordstats.operators.sequence import chord_changes, pitch_classes_of
 from chordstats.plans.notes import PIECE_BROADCAST_ROWS
 from chordstats.sources.tables import read_fragments, read_note_events, read_pieces, read_table
 
+# Tasks carry this module's functions with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def piece_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total ticks per chord over two deliveries of notes, each judged and swept on its own."""
@@ -58,21 +68,54 @@ def chord_families(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.try_divide("duration", total).alias("share"))
 
 
+def _progressions(notes: DataFrame) -> DataFrame:
+    """``chord, move, next_chord, times, pieces`` of every change of chord, with chords as bits."""
+    changes = chord_changes(notes).where("previous is not null").selectExpr(
+        "piece_id", "previous.chord as chord", "cast(pmod(bass - previous.bass, 12) as int) as move", "chord as next_chord")
+    change = ["chord", "move", "next_chord"]
+    return (changes.groupBy(*change, "piece_id").agg(F.count("*").alias("times"))
+            .groupBy(*change).agg(F.sum("times").alias("times"), F.count("*").alias("pieces")))
+
+
 def chord_progressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change from one chord to the next, independent of key, with how often and where it occurs."""
-    segments = S.chord_segments(read_note_events(spark, data_dir))
-    chords = (segments.select("piece_id", "at_tick", C.pitch_classes(C.shape("notes")).alias("cls"),
-                              (C.bass("notes") % 12).cast("int").alias("bass"))
-              .filter(F.size("cls") >= 3))
-    before = F.col("previous")
-    changes = (with_previous(chords, "piece_id", "at_tick", ["cls", "bass"])
-               .filter(before.isNotNull() & ((before["cls"] != F.col("cls")) | (before["bass"] != F.col("bass"))))
-               .select("piece_id", before["cls"].alias("from_cls"),
-                       F.pmod(F.col("bass") - before["bass"], F.lit(12)).cast("int").alias("move"), F.col("cls").alias("to_cls")))
-    change = ["from_cls", "move", "to_cls"]
-    counted = (changes.groupBy(*change, "piece_id").agg(F.count("*").alias("times"))
-               .groupBy(*change).agg(F.sum("times").alias("times"), F.count("*").alias("pieces")))
-    return counted.withColumn("share", F.col("times") / F.sum("times").over(Window.partitionBy("from_cls")))
+    counted = _progressions(read_note_events(spark, data_dir))
+    return counted.select(
+        pitch_classes_of("chord").alias("from_cls"), "move", pitch_classes_of("next_chord").alias("to_cls"), "times", "pieces",
+        (F.col("times") / F.sum("times").over(Window.partitionBy("chord"))).alias("share"))
+
+
+def _central(batches: Iterable[pa.RecordBatch], restart: float, tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Scores of all classes from the links between them, by repeated steps along the links."""
+    links = pa.Table.from_batches(batches)
+    if not len(links):
+        return
+    ends = np.stack([links["chord"].to_numpy(), links["next_chord"].to_numpy()])
+    chords, places = np.unique(ends, return_inverse=True)
+    start, end = places.reshape(ends.shape)
+    n, weight = len(chords), links["pieces"].to_numpy().astype(float)
+    leaving = np.bincount(start, weight, n)
+    part, score = weight / leaving[start], np.full(n, 1 / n)
+    while True:
+        stuck = score[leaving == 0].sum()
+        new = restart / n + (1 - restart) * (np.bincount(end, score[start] * part, n) + stuck / n)
+        # the rest of the way is at most this change times (1 - restart) / restart
+        left, score = np.abs(new - score).sum() / restart, new
+        if left < tolerance * restart / n:
+            break
+    yield pa.RecordBatch.from_arrays([pa.array(chords, pa.int32()), pa.array(score / score.sum())], ["chord", "score"])
+
+
+def central_chords(spark: SparkSession, data_dir: str, restart: float = 0.15, tolerance: float = 1e-7) -> DataFrame:
+    """How central each chord is in the graph of chord changes, whatever the key.
+
+    The score is the share of time that a walk spends on the chord if it follows changes in proportion to
+    the pieces that have them, and begins anew at any chord with probability ``restart``.
+    """
+    # there are at most 2,048 chords, so the links between them fit into one task
+    links = _progressions(read_note_events(spark, data_dir)).groupBy("chord", "next_chord").agg(F.sum("pieces").alias("pieces"))
+    scores = links.coalesce(1).mapInArrow(partial(_central, restart=restart, tolerance=tolerance), "chord int, score double")
+    return scores.select(pitch_classes_of("chord").alias("cls"), "score")
 
 
 def chord_examples(spark: SparkSession, data_dir: str, examples: int = 3) -> DataFrame:

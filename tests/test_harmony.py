@@ -1,5 +1,8 @@
 """Harmony jobs on small tables whose results are worked out by hand."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +101,24 @@ def test_families_of_chords_without_length_have_no_share(spark, folder):
                                   "fragment_id int, piece_id bigint, notes array<int>, duration double")
     found = harmony.chord_families(spark, folder(voicing_fragments=table)).collect()
     assert [(row.chord_id, row.pieces, row.duration, row.share) for row in found] == [("0.4.7", 2, 0.0, None)]
+
+
+def test_central_chords_solve_the_equations(spark, folder):
+    shapes = [(0, 4, 7), (0, 3, 7), (0, 5, 9), (0, 4, 7, 10), (0, 2, 7)]
+    rng, rows = random.Random(5), []
+    for piece in range(1, 8):
+        played = [tuple(60 + rng.randrange(9) + note for note in rng.choice(shapes)) for _ in range(6)]
+        rows += chords(piece, *((chord, i * 10, i * 10 + 10) for i, chord in enumerate(played)))
+    rows += chords(9, ((60, 64, 67), 0, 5), ((60, 61, 62), 5, 9))  # no change leads on from the last chord
+    data = folder(note_events=notes_frame(spark, rows))
+    links = harmony.chord_progressions(spark, data).collect()
+    classes = sorted({tuple(cls) for row in links for cls in (row.from_cls, row.to_cls)})
+    weight = np.zeros((len(classes),) * 2)
+    for row in links:
+        weight[classes.index(tuple(row.to_cls)), classes.index(tuple(row.from_cls))] += row.pieces
+    leaving = weight.sum(0)
+    part = np.where(leaving > 0, weight / np.maximum(leaving, 1), 1 / len(classes))
+    exact = np.linalg.solve(np.eye(len(classes)) - 0.85 * part, np.full(len(classes), 0.15 / len(classes)))
+    found = {tuple(row.cls): row.score for row in harmony.central_chords(spark, data).collect()}
+    assert sorted(found) == classes and (leaving == 0).any()
+    assert np.allclose([found[cls] for cls in classes], exact, rtol=1e-6, atol=0)
