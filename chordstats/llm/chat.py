@@ -26,6 +26,8 @@ FOLLOWS = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 BLOCK_TURNS = 256
 BLOCK_BYTES = 1 << 22
 NEVER = 1 << 40
+#: What begins and ends a turn, with any number of backslashes inside.
+_MARKER = r"<\|(\\*)im_(start|end)\|>"
 
 
 def _inserted(last: int, speaker: int) -> tuple[int, ...] | None:
@@ -158,17 +160,29 @@ def _rendered(batches):
              pa.array([cost for _, cost in done], pa.int64())], ["conv_id", "part", "text", "repair_cost"])
 
 
+def masked(text):
+    """Text whose turn markers have one more backslash inside, so that they begin and end no turn."""
+    return F.regexp_replace(text, _MARKER, r"<|\\$1im_$2|>")
+
+
+def unmasked(text):
+    """The text that ``masked`` was given."""
+    return F.regexp_replace(text, _MARKER.replace("(", r"\\(", 1), "<|$1im_$2|>")
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repair and render conversations given as ``conv_id, turn, role, text``.
 
     Returns ``conv_id, part, text, repair_cost``.  A conversation has one part; only one of more
     than 256 turns or 4 MB has several, whose texts join up in order of ``part``.  Exact copies
-    of a turn count once; different turns with one number are in a fixed order.  A null
-    or unknown role is given a fitting one, null text is empty, and turns without a conversation
-    id form one conversation.
+    of a numbered turn count once; different turns with one number are in a fixed order, and turns
+    without a number all stay and come first.  A null or unknown role is given a fitting one, null
+    text is empty, and turns without a conversation id form one conversation.  Turn markers inside
+    a text are masked; ``unmasked`` brings them back.
     """
     turns = turns.select(F.col("conv_id").cast("long"), "turn", F.lower(F.trim("role")).alias("role"),
-                         F.coalesce("text", F.lit("")).alias("text")).distinct()
+                         masked(F.coalesce("text", F.lit(""))).alias("text"))
+    turns = turns.where("turn is not null").distinct().union(turns.where("turn is null"))
     tie = F.xxhash64("role", "text")
     order = ["conv_id", "turn", "tie", "role", "text"]
     ranged = turns.withColumn("tie", tie).repartitionByRange("conv_id", "turn", "tie").sortWithinPartitions(*order)

@@ -4,14 +4,17 @@ The index has three tables.  ``holders`` says which document has which line, ``c
 exact reference counts as changes that add up, and ``filters`` holds cuckoo filters of all
 counted lines, cut into shards by line.  A line that the filters do not know is new for certain,
 so exact counts are only added up for lines that a filter knew or that came in several documents
-at once.  Taking documents back lowers the counts and deletes lines without holders from the
-filters, and lines that were dropped for their sake return.
+at once.  Where a filter is wrong, the counts decide, and the line is put into a filter as well.
+
+Every addition makes a new generation of filters, and a count notes the generation that took its line
+in.  Taking documents back lowers the counts and deletes lines without holders from just that filter,
+and lines that were dropped for their sake return.  ``merged`` makes one generation of all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import blake2b
 
 import numpy as np
@@ -56,23 +59,24 @@ def _digests(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
 
 
-def _visit_filters(remove: bool):
+_VISITED = pa.schema([("shard", pa.int64()), ("generation", pa.int64()), ("line", pa.binary()), ("known", pa.bool_()),
+                      ("filter", pa.binary())])
+
+
+def _visit_filters(task: str):
     """Take sorted lines through the filters of their shard, which arrive before them.
 
-    Adding notes which lines were known and puts the others into a new filter.  Removing
-    deletes lines from the filters that have them.  Only the filters are held in memory.
+    ``find`` notes which lines a filter knows, ``delete`` takes lines out of the filter of their
+    generation, and ``insert`` puts lines into a new filter.  Only the filters are held in memory.
     """
     def run(batches):
-        shard, filters, fresh = None, [], None
+        shard, filters = None, {}
 
         def finished():
-            kept = filters if remove else [fresh] if fresh is not None else []
-            for data in kept:
+            for generation, data in filters.items() if task != "find" else ():
                 yield pa.RecordBatch.from_pylist(
-                    [{"shard": shard, "line": None, "documents": None, "known": None, "filter": data.to_bytes()}], schema)
+                    [{"shard": shard, "generation": generation, "filter": data.to_bytes()}], _VISITED)
 
-        schema = pa.schema([("shard", pa.int64()), ("line", pa.binary()), ("documents", pa.int64()),
-                            ("known", pa.bool_()), ("filter", pa.binary())])
         for batch in batches:
             shards = batch.column("shard").to_numpy()
             cuts = np.flatnonzero(np.diff(shards)) + 1
@@ -82,30 +86,38 @@ def _visit_filters(remove: bool):
                     continue
                 if shards[start] != shard:
                     yield from finished()
-                    shard, filters, fresh = int(shards[start]), [], None
+                    shard, filters = int(shards[start]), {}
                 is_line = np.array(rows.column("line").is_valid())
-                filters += [CuckooFilter.from_bytes(data) for data in rows.column("filter").to_pylist() if data is not None]
+                for generation, data in zip(*(rows.column(name).filter(pa.array(~is_line)).to_pylist()
+                                              for name in ("generation", "filter")), strict=True):
+                    filters[generation] = CuckooFilter.from_bytes(data)
                 rows = rows.filter(pa.array(is_line))
                 if not len(rows):
                     continue
-                digests = _digests(rows.column("line"))
-                known = np.zeros(len(digests), bool)
-                for seen in filters:
-                    known[~known] = (seen.delete if remove else seen.contains)(digests[~known])
-                if remove:
-                    continue
-                if fresh is None:
-                    fresh = CuckooFilter.for_digests(rows.column("size")[0].as_py())
-                fresh.insert(digests[~known])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("shard"), rows.column("line"), rows.column("documents"), pa.array(known),
-                     pa.nulls(len(rows), pa.binary())], schema=schema)
+                digests, generations = _digests(rows.column("line")), rows.column("generation").to_numpy()
+                if task == "insert":
+                    if not filters:
+                        filters[int(generations[0])] = CuckooFilter.for_digests(rows.column("size")[0].as_py())
+                    filters[int(generations[0])].insert(digests)
+                elif task == "delete":
+                    for generation in np.unique(generations).tolist():
+                        filters[generation].delete(digests[generations == generation])
+                else:
+                    known = np.zeros(len(digests), bool)
+                    for seen in filters.values():
+                        known[~known] = seen.contains(digests[~known])
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("shard"), rows.column("generation"), rows.column("line"), pa.array(known),
+                         pa.nulls(len(rows), pa.binary())], schema=_VISITED)
         if shard is not None:
             yield from finished()
 
     return run
 
 
+_TABLES = ("holders", "counts", "filters")
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """Lines of a set of documents; every change gives a new index and leaves the old one as it was."""
@@ -115,52 +127,87 @@ class LineIndex:
     filters: DataFrame
     shards: int
     least_points: int
+    generations: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int = SHARDS, least_points: int = LEAST_POINTS) -> LineIndex:
         """An index without documents.  A shard's filter takes two to four bytes per line, in one task's memory."""
         return cls(spark.createDataFrame([], "line binary, doc_id long, change int"),
-                   spark.createDataFrame([], "line binary, documents long, known boolean"),
-                   spark.createDataFrame([], "shard long, filter binary"), shards, least_points)
+                   spark.createDataFrame([], "line binary, documents long, known boolean, generation long"),
+                   spark.createDataFrame([], "shard long, generation long, filter binary"), shards, least_points)
 
-    def _through_filters(self, lines: DataFrame, remove: bool) -> DataFrame:
+    def _through_filters(self, lines: DataFrame, task: str) -> DataFrame:
+        """Visit the filters with ``line, generation``."""
         sharded = lines.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(self.shards).cast("long")))
         sizes = F.broadcast(sharded.groupBy("shard").agg(F.count("*").alias("size")))
-        rows = sharded.join(sizes, "shard").select("shard", F.lit(1).alias("turn"), "line", "documents", "size",
+        rows = sharded.join(sizes, "shard").select("shard", F.lit(1).alias("turn"), "generation", "line", "size",
                                                    F.lit(None).cast("binary").alias("filter"))
-        known = self.filters.select("shard", F.lit(0).alias("turn"), F.lit(None).cast("binary").alias("line"),
-                                    F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("size"), "filter")
-        ordered = known.union(rows).repartition("shard").sortWithinPartitions("shard", "turn")
+        if task != "insert":
+            rows = self.filters.select("shard", F.lit(0).alias("turn"), "generation", F.lit(None).cast("binary").alias("line"),
+                                       F.lit(0).cast("long").alias("size"), "filter").union(rows)
+        ordered = rows.repartition("shard").sortWithinPartitions("shard", "turn")
         return stored(ordered.mapInArrow(
-            _visit_filters(remove), "shard long, line binary, documents long, known boolean, filter binary"), "line_filters")
+            _visit_filters(task), "shard long, generation long, line binary, known boolean, filter binary"), "line_filters")
+
+    def _held(self, lines: DataFrame) -> DataFrame:
+        """``line, documents, generation`` of those of ``lines`` that documents hold, by the exact counts."""
+        return self.counts.join(lines, "line", "left_semi").groupBy("line").agg(
+            F.sum("documents").alias("documents"), F.max("generation").alias("generation"))
 
     def add(self, documents: DataFrame) -> LineIndex:
         """Add documents that the index does not hold yet."""
         holders = stored(_holders(documents, self.least_points), "line_holders")
         lines = holders.groupBy("line").agg(F.countDistinct("doc_id").alias("documents"))
-        visited = self._through_filters(lines, remove=False)
+        generation = F.lit(self.generations).cast("long")
+        if self.generations:
+            lines = stored(lines, "new_lines")
+            seen = self._through_filters(lines.select("line", generation.alias("generation")), "find").where("known").select("line")
+            held = self._held(seen).where("documents > 0").select("line", F.lit(True).alias("known"))
+            lines = lines.join(held, "line", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+        else:
+            lines = lines.withColumn("known", F.lit(False))
+        counts = stored(lines.withColumn("generation", F.when(~F.col("known"), generation)), "line_counts")
+        filters = self._through_filters(counts.where("not known").select("line", "generation"), "insert")
         return LineIndex(
-            self.holders.union(holders.withColumn("change", F.lit(1))),
-            self.counts.union(visited.where("line is not null").select("line", "documents", "known")),
-            self.filters.union(visited.where("filter is not null").select("shard", "filter")),
-            self.shards, self.least_points)
+            self.holders.union(holders.withColumn("change", F.lit(1))), self.counts.union(counts),
+            self.filters.union(filters.select("shard", "generation", "filter")),
+            self.shards, self.least_points, self.generations + 1)
 
     def remove(self, documents: DataFrame) -> LineIndex:
         """Take back documents that were added with the same text."""
         holders = stored(_holders(documents, self.least_points), "line_holders")
         lines = stored(holders.groupBy("line").agg((-F.countDistinct("doc_id")).alias("documents")), "removed_lines")
-        counts = self.counts.union(lines.withColumn("known", F.lit(True)))
-        gone = counts.join(lines.select("line"), "line", "left_semi").groupBy("line").agg(
-            F.sum("documents").alias("documents")).where("documents = 0")
-        visited = self._through_filters(gone, remove=True)
-        return LineIndex(self.holders.union(holders.withColumn("change", F.lit(-1))), counts,
-                         visited.select("shard", "filter"), self.shards, self.least_points)
+        less = lines.select("line", "documents", F.lit(True).alias("known"), F.lit(None).cast("long").alias("generation"))
+        changed = replace(self, counts=self.counts.union(less), holders=self.holders.union(holders.withColumn("change", F.lit(-1))))
+        gone = changed._held(lines.select("line")).where("documents = 0").select("line", "generation")
+        filters = self._through_filters(gone, "delete").select("shard", "generation", "filter")
+        return replace(changed, filters=filters)
+
+    def merged(self) -> LineIndex:
+        """The same lines with one row per line and holder, and one filter per shard."""
+        holders = stored(self.holders.groupBy("line", "doc_id").agg(F.sum("change").cast("int").alias("change")).where("change > 0"),
+                         "line_holders")
+        counts = stored(self.counts.groupBy("line").agg(F.sum("documents").alias("documents")).where("documents > 0").select(
+            "line", "documents", F.lit(False).alias("known"), F.lit(0).cast("long").alias("generation")), "line_counts")
+        filters = self._through_filters(counts.select("line", "generation"), "insert").select("shard", "generation", "filter")
+        return replace(self, holders=holders, counts=counts, filters=filters, generations=1)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder."""
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{path}/{name}")
+        self.holders.sparkSession.createDataFrame(
+            [(self.shards, self.least_points, self.generations)], "shards int, least_points int, generations int").write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LineIndex:
+        """An index that ``save`` has written."""
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in _TABLES), *spark.read.parquet(f"{path}/settings").first())
 
     def repeated(self) -> DataFrame:
         """``line`` of every line that at least two documents hold."""
         suspects = self.counts.where("known or documents > 1").select("line").distinct()
-        return self.counts.join(suspects, "line", "left_semi").groupBy("line").agg(
-            F.sum("documents").alias("documents")).where("documents > 1").select("line")
+        return self._held(suspects).where("documents > 1").select("line")
 
     def surplus(self) -> DataFrame:
         """``doc_id, lines``: repeated lines of each document that are not their first holder."""

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import gzip
 import re
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from hashlib import sha1
+from io import BufferedReader
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,10 +32,10 @@ _RECORD_ID = "urn:x-page:"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNKS = pa.schema([
-    ("record_id", pa.int64()), ("chunk", pa.int64()), ("content", pa.binary()), ("bytes_so_far", pa.int64()),
-    ("digest_so_far", pa.string()), ("last", pa.bool_()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-_CHUNK_COLUMNS = ("record_id long, chunk long, content binary, bytes_so_far long, digest_so_far string, last boolean, "
-                  "record_type string, refers_to long")
+    ("record_id", pa.string()), ("chunk", pa.int64()), ("content", pa.binary()), ("bytes_so_far", pa.int64()),
+    ("digest_so_far", pa.string()), ("last", pa.bool_()), ("record_type", pa.string()), ("refers_to", pa.string())])
+_CHUNK_COLUMNS = ("record_id string, chunk long, content binary, bytes_so_far long, digest_so_far string, last boolean, "
+                  "record_type string, refers_to string")
 
 
 def _storage(uri: str) -> tuple[FileSystem, str]:
@@ -113,9 +115,18 @@ def write_archives(pages: DataFrame, folder: str, least_shared_bytes: int = LEAS
     return stored(records.mapInArrow(write, "archive string"), "archive_list")
 
 
-def _page(field: str | None) -> int | None:
-    number = (field or "").strip("<>").removeprefix(_RECORD_ID)
-    return int(number) if number else None
+def _identifier(field: str | None) -> str | None:
+    return None if field is None else field.strip("<>")
+
+
+def _skip_http_header(stream, left: int) -> int:
+    """Read up to the end of an HTTP header; returns how many bytes of the record are left."""
+    while left:
+        line = stream.readline(left)
+        left -= len(line)
+        if not line.strip():
+            break
+    return left
 
 
 def _read_records(stream):
@@ -123,21 +134,26 @@ def _read_records(stream):
     while line := stream.readline():
         if not line.strip():
             continue
-        fields = {}
+        fields, name = {}, None
         while (line := stream.readline()).strip():
-            name, _, value = line.decode().partition(":")
-            fields[name.lower()] = value.strip()
-        left = int(fields["content-length"])
-        row = {"record_id": _page(fields["warc-record-id"]), "chunk": 0, "content": None, "last": True,
-               "record_type": fields["warc-type"], "refers_to": _page(fields.get("warc-refers-to"))}
-        if fields["warc-type"] == "revisit":
-            stream.read(left)
-            yield row | {"bytes_so_far": int(fields["x-payload-length"]),
-                         "digest_so_far": fields["warc-payload-digest"].removeprefix("sha1:")}
+            if line[:1] in b" \t" and name:  # a folded line goes on with the field before
+                fields[name] += " " + line.decode(errors="replace").strip()
+                continue
+            name, _, value = line.decode(errors="replace").partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+        left, kind = int(fields["content-length"]), fields["warc-type"]
+        row = {"record_id": _identifier(fields["warc-record-id"]), "chunk": 0, "content": None, "last": True,
+               "record_type": kind, "refers_to": _identifier(fields.get("warc-refers-to"))}
+        if kind == "revisit":
+            while left and (skipped := stream.read(min(left, CHUNK_BYTES))):
+                left -= len(skipped)
+            size = fields.get("x-payload-length")
+            yield row | {"bytes_so_far": None if size is None else int(size),
+                         "digest_so_far": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None}
             continue
-        while (line := stream.readline()).strip():
-            left -= len(line)
-        left -= len(line)
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            left = _skip_http_header(stream, left)
         digest, done = sha1(), 0
         while left or not row["chunk"]:
             content = stream.read(min(left, CHUNK_BYTES))
@@ -153,14 +169,18 @@ def _read_records(stream):
 def read_archives(archives: DataFrame) -> DataFrame:
     """Chunks of all records: ``record_id, chunk, content``, and length and SHA-1 digest so far.
 
+    ``archives`` lists files of any origin, compressed or not.  ``record_type`` and ``refers_to`` are as
+    the records state them.  Of requests and responses over HTTP the content begins after the header.
     A record's row marked ``last`` carries the figures of the whole payload.  Revisits have one
-    row without content, with the figures of the payload they refer to.
+    row without content, with the figures of the payload they refer to, as far as the record has them.
     """
     def read(batches):
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 storage, name = _storage(path)
-                with storage.open_input_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
+                with ExitStack() as files:
+                    raw = files.enter_context(storage.open_input_stream(name, compression=None))
+                    stream = files.enter_context(gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else BufferedReader(raw))
                     rows, size = [], 0
                     for row in _read_records(stream):
                         rows.append(row)
@@ -177,6 +197,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and describe each one from what the archives hold."""
     archives = write_archives(table(spark, data_dir, "pages"), work_dir(spark, "warc"))
+
+    def page(record: str):
+        return F.regexp_extract(record, "^" + _RECORD_ID + "(-?[0-9]*)$", 1).try_cast("long")
+
     return read_archives(archives).where("last").select(
-        F.col("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
-        F.col("digest_so_far").alias("payload_digest"), "record_type", "refers_to")
+        page("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import duckdb
 import numpy as np
 
@@ -37,6 +39,36 @@ def test_documents_can_be_added_and_taken_back(spark, documents):
     assert index.remove(both).repeated().collect() == []
 
 
+def colliding_lines():
+    """Pairs of lines that a small filter takes for each other."""
+    seen, pairs = {}, []
+    for number in range(60_000):
+        line = f"line number {number}"
+        digest = np.frombuffer(lines.line_key(line.encode()), np.uint64).reshape(1, 2)
+        (bucket,), (tag,) = CuckooFilter.for_digests(1)._places(digest)
+        if (bucket, tag) in seen:
+            pairs.append((seen.pop((bucket, tag)), line))
+        else:
+            seen[bucket, tag] = line
+    return pairs
+
+
+def test_counts_stay_exact_where_filters_are_wrong(spark, documents, tmp_path):
+    pairs = colliding_lines()[:3]
+    texts = {1: [a for a, _ in pairs], 2: [b for _, b in pairs], 3: [pairs[0][0], pairs[1][1]], 4: [b for _, b in pairs], 5: [pairs[2][0]]}
+    index, held = lines.LineIndex.empty(spark, shards=1), Counter()
+    for step in (1, 2, -2, 4, 3, -1, 5, 2, "merge", -4, 1):
+        if step == "merge":
+            index.merged().save(str(tmp_path / "index"))
+            index = lines.LineIndex.load(spark, str(tmp_path / "index"))
+        else:
+            changed = documents([(abs(step), "\n".join(texts[abs(step)]))])
+            index = index.add(changed) if step > 0 else index.remove(changed)
+            for line in texts[abs(step)]:
+                held[lines.line_key(line.encode())] += 1 if step > 0 else -1
+        assert {bytes(row.line) for row in index.repeated().collect()} == {line for line, count in held.items() if count > 1}, step
+
+
 def test_odd_rows(spark, documents):
     rows = documents([(2, "the same long line\nthe same long line"), (2, "the same long line\nthe same long line"),
                       (None, "the same long line"), (5, "ééééééééé\nééééééééé1"), (6, "ééééééééé\nééééééééé1"), (7, "")])
