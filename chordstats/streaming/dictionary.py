@@ -1,20 +1,22 @@
 """Voicing dictionaries kept current by streams.
 
-Fragment stream: files hold rows of extraction batches (``fragment_id``).  Files of one write
-belong together, so a batch may arrive in several files and micro-batches; rows of a later write
-replace those of an earlier one.  Pieces occur in one fragment only, so piece counts add up.
-
-Note stream: note-event files arrive in load order; rows of a piece may arrive late.  Each
-micro-batch stores its rows, recomputes the segments of every piece it touches from all rows
-seen so far for those pieces, and replaces those pieces' contributions; a piece that receives
-a broken row contributes one null-notes row instead.  No row is dropped for being late.
+Both streams only ever add files to plain tables, and the dictionary is derived from the newest rows of
+each piece or fragment.  A micro-batch that runs again adds rows that replace its earlier ones, so nothing
+is lost or counted twice after a stop, and not even after starting over with a new checkpoint.
+
+Note stream: note-event files arrive in load order; rows of a piece may arrive late.  Each micro-batch
+stores its rows and sweeps the pieces it touches again, from all their rows so far.  Copies of note rows
+change nothing, so storing rows again does no harm.
+
+Fragment stream: files hold rows of extraction batches (``fragment_id``).  Files of one write belong
+together, so a fragment may arrive in several files and micro-batches; a later write replaces an earlier
+one.  Each file is summed up once, and its rows are told by its name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chordstats.operators.dictionary import voicing_totals
@@ -23,17 +25,19 @@ from chordstats.operators.sweep import SweepSettings
 from chordstats.plans.notes import fragment_rows
 from chordstats.schema import FRAGMENTS, NOTE_EVENTS
 from chordstats.session import checkpointed
-from chordstats.streaming.state import DictionaryState, new_attempt
 
 # Touched pieces are broadcast to the stored-row scan up to this many ids, else shuffle-joined.
 TOUCHED_BROADCAST_ROWS = 1_000_000
 
-# Hash shards of the stored note rows of the note stream (at most 64 shard folders per batch).
+# Folders over which the stored note rows are spread by piece.
 ROW_SHARDS = 64
 
-# Folder columns of stored rows: ``rows/batch=B/attempt=X/shard=S``.
-ROWS_FOLDER = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
-               T.StructField("shard", T.IntegerType())]
+#: Finds in a file name what the files of one write have in common; this one suits files written by Spark.
+SPARK_WRITE = r"^part-[0-9]+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+
+_PIECE_CHORDS = "piece_id bigint, notes array<int>, duration double, counted boolean, swept_at timestamp"
+_FILE_CHORDS = ("fragment_id int, piece_id bigint, notes array<int>, duration double, write string, file string, "
+                "written_at timestamp")
 
 
 def _start(stream: DataFrame, apply, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -42,95 +46,68 @@ def _start(stream: DataFrame, apply, checkpoint_dir: str, available_now: bool) -
     return writer.start()
 
 
-def start_fragment_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                                     checkpoint_dir: str, max_files_per_trigger: int = 1,
-                                     available_now: bool = True) -> StreamingQuery:
-    """Fold fragment files into the dictionary at ``state_dir``, one upsert per micro-batch.
+def start_fragment_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
+                                     max_files_per_trigger: int = 1, available_now: bool = True,
+                                     write_pattern: str = SPARK_WRITE) -> StreamingQuery:
+    """Fold fragment files into the tables at ``state_dir``, from which ``fragment_dictionary`` is derived.
 
-    Spark names the files of one write alike but for their number, which tells more rows of a
-    fragment from a fragment written anew.
+    The first group of ``write_pattern`` tells more files of one write from a fragment written anew.  A file
+    whose name does not match stops the stream.
     """
-    state = DictionaryState(spark, state_dir)
-    state.check_checkpoint(checkpoint_dir)
-    write = F.regexp_replace(F.col("_metadata.file_name"), r"^part-\d+-|[-.]c\d+.*$", "")
+    file = F.col("_metadata.file_name")
+    found = F.regexp_extract(file, write_pattern, 1)
+    write = F.when(found != "", found).otherwise(F.raise_error(F.concat(F.lit("file name without a write: "), file)))
     stream = (spark.readStream.schema(FRAGMENTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-              .select("*", write.alias("write"), F.col("_metadata.file_modification_time").alias("written_at")))
+              .select("*", write.alias("write"), file.alias("file"), F.col("_metadata.file_modification_time").alias("written_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _store_and_collect(state, batch, "fragment_id", batch_id, ROW_SHARDS)
-        if arrived is None:
-            return
-        touched, rows, attempt = arrived
-        latest = rows.groupBy("fragment_id").agg(F.max_by("write", F.struct("written_at", "write")).alias("write"))
-        rows = rows.join(latest, ["fragment_id", "write"]).withColumnRenamed("fragment_id", "unit")
-        state.apply(batch_id, touched, voicing_totals(rows, ["unit", "notes"]), attempt)
+        keys = ["fragment_id", "piece_id", "notes", "write", "file", "written_at"]
+        batch.groupBy(*keys).agg(F.sum("duration").alias("duration")).write.mode("append").parquet(f"{state_dir}/file_chords")
 
     return _start(stream, apply, checkpoint_dir, available_now)
 
 
-def _row_shard(col: str, shards: int):
-    """Shard of a piece or fragment in the stored-row folder: a hash of its id."""
-    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(shards)).cast("int")
+def fragment_dictionary(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The dictionary of all fragments that have arrived, each as it was last written."""
+    rows = spark.read.schema(_FILE_CHORDS).parquet(f"{state_dir}/file_chords").dropDuplicates(["file", "fragment_id", "piece_id", "notes"])
+    latest = rows.groupBy("fragment_id").agg(F.max_by("write", F.struct("written_at", "write")).alias("write"))
+    return voicing_totals(rows.join(latest, ["fragment_id", "write"]))
 
 
-def _store_and_collect(state: DictionaryState, batch: DataFrame, key: str, batch_id: int, shards: int):
-    """Store a micro-batch's rows, and collect all rows so far of the ``key`` values it touches.
+def _shard(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(ROW_SHARDS)).cast("int")
 
-    Rows lie under ``rows/batch=B/attempt=X/shard=S`` with ``S`` a hash of the key, so only the
-    shard folders of touched keys are read; rows of attempts that never committed are skipped.
-    Returns the touched keys (``unit``), their rows and the attempt, or None for a committed batch.
-    """
-    commits = state.commits()
-    if batch_id in commits:
-        return None
-    spark, rows_dir, attempt = batch.sparkSession, f"{state.root}/rows", new_attempt()
-    (batch.withColumn("shard", _row_shard(key, shards))
-     .write.partitionBy("shard").parquet(f"{rows_dir}/batch={batch_id}/attempt={attempt}"))
-    written = spark.read.schema(batch.schema).parquet(f"{rows_dir}/batch={batch_id}/attempt={attempt}")
-    touched = checkpointed(written.select(F.col(key).cast("bigint").alias("unit")).distinct())
-    # at most ``shards`` small numbers, used as a partition filter on the stored rows
-    numbers = [r[0] for r in touched.select(_row_shard("unit", shards)).distinct().collect()]
-    # the attempt of every committed batch, plus this one: one small row per micro-batch
-    attempts = spark.createDataFrame([(b, c.attempt) for b, c in commits.items() if b < batch_id]
-                                     + [(batch_id, attempt)], "batch bigint, attempt string")
-    folder = T.StructType(batch.schema.fields + ROWS_FOLDER)
-    stored = (spark.read.schema(folder).parquet(rows_dir)
-              .filter((F.col("batch") <= batch_id) & F.col("shard").isin(numbers)))
-    seen = checked_join(stored, attempts, ["batch", "attempt"], "left_semi",
-                        max_broadcast_rows=TOUCHED_BROADCAST_ROWS).select(*batch.columns)
-    rows = checked_join(seen, touched.select(F.col("unit").alias(key)), key, "left_semi",
-                        max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
-    return touched, rows, attempt
-
-
-def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                                 checkpoint_dir: str, max_files_per_trigger: int = 1,
-                                 available_now: bool = True,
-                                 settings: SweepSettings | None = None,
-                                 row_shards: int = ROW_SHARDS) -> StreamingQuery:
-    """Keep the note-event dictionary at ``state_dir`` current as note files arrive.
-
-    A micro-batch reads the stored rows of the hash shards that its pieces fall in.
+
+def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
+                                 max_files_per_trigger: int = 1, available_now: bool = True,
+                                 settings: SweepSettings | None = None) -> StreamingQuery:
+    """Keep the chords of every piece current at ``state_dir`` as note files arrive; see ``note_dictionary``.
+
+    A micro-batch reads the stored rows of the shards that its pieces fall in.
     """
-    state = DictionaryState(spark, state_dir)
-    state.check_checkpoint(checkpoint_dir)
-    stream = (spark.readStream.schema(NOTE_EVENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = spark.readStream.schema(NOTE_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _store_and_collect(state, batch, "piece_id", batch_id, row_shards)
-        if arrived is None:
+        session, rows_dir = batch.sparkSession, f"{state_dir}/note_rows"
+        batch.withColumn("shard", _shard("piece_id")).write.mode("append").partitionBy("shard").parquet(rows_dir)
+        touched = checkpointed(batch.select("piece_id").distinct())
+        shards = [row[0] for row in touched.select(_shard("piece_id")).distinct().collect()]
+        if not shards:
             return
-        touched, rows, attempt = arrived
-        per_piece = fragment_rows(rows, settings)
-        contrib = per_piece.select(F.col("piece_id").alias("unit"), "notes",
-                                   F.coalesce(F.col("duration"), F.lit(0.0)).alias("duration"),
-                                   F.lit(1).cast("bigint").alias("frequency"))
-        state.apply(batch_id, touched, contrib, attempt)
+        stored = session.read.schema(f"{NOTE_EVENTS.toDDL()}, shard int").parquet(rows_dir).where(F.col("shard").isin(shards))
+        rows = checked_join(stored.drop("shard"), touched, "piece_id", "left_semi", max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
+        chords = fragment_rows(rows, settings).withColumn("counted", F.lit(True))
+        # a row for the piece itself replaces chords that it no longer has
+        chords = chords.unionByName(touched.withColumn("counted", F.lit(False)), allowMissingColumns=True)
+        now = session.range(1).select(F.current_timestamp()).first()[0]
+        chords.withColumn("swept_at", F.lit(now)).write.mode("append").parquet(f"{state_dir}/piece_chords")
 
     return _start(stream, apply, checkpoint_dir, available_now)
 
 
-def current_dictionary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The dictionary after the last committed micro-batch."""
-    return DictionaryState(spark, state_dir).dictionary()
+def note_dictionary(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The dictionary of all note rows that have arrived."""
+    rows = spark.read.schema(_PIECE_CHORDS).parquet(f"{state_dir}/piece_chords")
+    latest = checkpointed(rows.where("not counted").groupBy("piece_id").agg(F.max("swept_at").alias("swept_at")))
+    current = checked_join(rows.where("counted"), latest, ["piece_id", "swept_at"], "left_semi", max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
+    return voicing_totals(current)

@@ -1,9 +1,12 @@
-"""The fragment stream on files as they may arrive: in parts, rewritten, or after a lost checkpoint."""
+"""The dictionary streams on files as they may arrive: in parts, rewritten, late, or again after a lost checkpoint."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from chordstats.operators.dictionary import dictionary_exact
-from chordstats.streaming.dictionary import current_dictionary, start_fragment_dictionary_stream
+from chordstats.plans.notes import notes_dictionary_frame
+from chordstats.streaming.dictionary import fragment_dictionary, note_dictionary, start_fragment_dictionary_stream, start_note_dictionary_stream
+from tests.helpers import chords, notes_frame
 
 FRAGMENT = "fragment_id int, piece_id bigint, notes array<int>, duration double"
 FIRST = [(1, 1, [60, 64, 67], 4.0), (1, 1, [60, 64, 67], 2.0), (1, 2, [60, 64, 67], 1.0), (1, 2, [48, 52, 55], 3.0),
@@ -22,7 +25,7 @@ def totals(frame):
 
 def run(spark, root, checkpoint="checkpoint"):
     start_fragment_dictionary_stream(spark, f"{root}/landing", f"{root}/state", f"{root}/{checkpoint}").awaitTermination()
-    return totals(current_dictionary(spark, f"{root}/state"))
+    return totals(fragment_dictionary(spark, f"{root}/state"))
 
 
 def test_fragments_in_parts_and_rewritten(spark, tmp_path):
@@ -31,5 +34,20 @@ def test_fragments_in_parts_and_rewritten(spark, tmp_path):
     anew = [(1, 1, [60, 64, 67], 10.0)]
     write(spark, anew, f"{tmp_path}/landing", 1)
     assert run(spark, tmp_path) == totals(dictionary_exact(spark.createDataFrame(anew + FIRST[-1:], FRAGMENT)))
-    with pytest.raises(ValueError, match="another checkpoint"):
-        run(spark, tmp_path, "new_checkpoint")
+    assert run(spark, tmp_path, "new_checkpoint") == run(spark, tmp_path)
+    (tmp_path / "landing" / "other.parquet").write_bytes(next((tmp_path / "landing").glob("part-*")).read_bytes())
+    with pytest.raises(StreamingQueryException, match="without a write"):
+        run(spark, tmp_path)
+
+
+def test_late_notes_replace_the_chords_of_their_piece(spark, tmp_path):
+    first = chords(1, ((60, 64, 67), 0, 10)) + chords(2, ((60, 64, 67), 0, 10)) + chords(3, ((60, 64, 67), 0, 10))
+    late = [(1, 0, 71, 0, 10), (2, 0, 200, 3, 4), (2, 0, 200, 3, 4)]
+    silent = [(4, 0, 60, 0, 5)]
+    for number, rows in enumerate((first, late + first[:3], silent)):
+        notes_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        for checkpoint in ["checkpoint", "new_checkpoint"][:1 + number // 2]:
+            start_note_dictionary_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/{checkpoint}").awaitTermination()
+    expected = notes_dictionary_frame(notes_frame(spark, first + late + silent))
+    assert totals(note_dictionary(spark, f"{tmp_path}/state")) == totals(expected) == [
+        ((), 0.0, 1), ((60, 64, 67), 10.0, 1), ((60, 64, 67, 71), 10.0, 1)]
