@@ -33,6 +33,8 @@ from chordstats.session import checkpointed, shuffle_partitions
 LANE_BITS = 43
 LANES = 3
 MAX_PITCH = 127
+#: A piece is cut into fewer than two to this power ranges.
+MOST_CUT_BITS = 20
 
 
 def bad_note_row() -> Column:
@@ -80,6 +82,13 @@ class SweepSettings:
     broadcast_rows: int = 200_000
 
 
+def _cuts_passed() -> Column:
+    """How many of the ascending ``cuts`` lie at or before ``tick``, by binary search."""
+    halves = F.array(*[F.lit(1 << power) for power in range(MOST_CUT_BITS - 1, -1, -1)])
+    return F.aggregate(halves, F.lit(0), lambda found, half: F.when(
+        F.get("cuts", found + half - 1) <= F.col("tick"), found + half).otherwise(found))
+
+
 def _exploded(notes: DataFrame, hot: DataFrame | None,
               settings: SweepSettings) -> tuple[DataFrame, list[str]]:
     """Raw on/off events (two per note row, before any shuffle) and the sweep keys.
@@ -98,7 +107,7 @@ def _exploded(notes: DataFrame, hot: DataFrame | None,
                         "piece_id", "left", max_broadcast_rows=settings.broadcast_rows)
     cols = cols.filter(F.coalesce(F.col("hot_bad"), F.lit(0)) == 0)
     exploded = cols.select("piece_id", "pitch", "bad_row", "cuts", pair)
-    passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("tick")))
+    passed = _cuts_passed()
     bucket = F.when(F.col("cuts").isNull(), F.lit(0)).otherwise(passed).cast("bigint")
     exploded = exploded.withColumn("bucket", bucket).withColumn("split", F.col("cuts").isNotNull())
     return exploded, ["piece_id", "bucket", "split"]
@@ -160,7 +169,7 @@ def _carry_rows(notes: DataFrame, hot: DataFrame, n_parts: int, settings: SweepS
     return carry.repartition(n_parts, "piece_id", "bucket")
 
 
-def _mask_segments_from_events(ev: DataFrame, keys: list[str]) -> DataFrame:
+def _mask_segments_from_events(ev: DataFrame, keys: list[str], with_bad: bool = False) -> DataFrame:
     """Running sounding set per tick as three lane masks, then segments with their length."""
     has_carry = "carry" in ev.columns
     w_pitch = Window.partitionBy(*keys, "pitch").orderBy(F.col("tick").asc_nulls_first())
@@ -184,16 +193,18 @@ def _mask_segments_from_events(ev: DataFrame, keys: list[str]) -> DataFrame:
         "piece_id", "tick", *(["carry"] if has_carry else []),
         *[F.sum(f"d{k}").over(running).alias(f"m{k}") for k in range(LANES)],
         F.lead("tick").over(w_tick).alias("next_tick"),
-        F.max("bad_row").over(whole).alias("piece_bad"))
+        F.max("bad_row").over(whole).alias("piece_bad"),
+        *([F.row_number().over(w_tick).alias("row")] if with_bad else []))
     keep = (F.col("tick").isNotNull() & (F.col("piece_bad") == 0)
             & ((F.col("m0") != 0) | (F.col("m1") != 0) | (F.col("m2") != 0)))
     if has_carry:
         keep = keep & (F.col("carry") == 0)
-    return masks.filter(keep).select(
-        "piece_id",
-        F.col("tick").alias("at_tick"),
-        F.coalesce(F.col("next_tick") - F.col("tick"), F.lit(0).cast("bigint")).alias("duration"),
-        "m0", "m1", "m2")
+    length = F.coalesce(F.col("next_tick") - F.col("tick"), F.lit(0).cast("bigint"))
+    values = {"at_tick": F.col("tick"), "duration": length, "m0": F.col("m0"), "m1": F.col("m1"), "m2": F.col("m2")}
+    if with_bad:
+        keep = keep | ((F.col("piece_bad") == 1) & (F.col("row") == 1))
+        values = {name: F.when(F.col("piece_bad") == 0, value) for name, value in values.items()}
+    return masks.filter(keep).select("piece_id", *[value.alias(name) for name, value in values.items()])
 
 
 # For each byte value 0..255, the ascending positions of its set bits, as JSON text.
@@ -243,7 +254,7 @@ def split_profile(notes: DataFrame, settings: SweepSettings,
     most = large.agg(F.max("n_rows")).first()[0]
     if most is None:
         return None
-    ranges = max(2, -(-most // settings.bucket_rows))
+    ranges = min(max(2, -(-most // settings.bucket_rows)), (1 << MOST_CUT_BITS) - 1)
     own = checked_join(notes, large.select("piece_id"), "piece_id", "left_semi", max_broadcast_rows=settings.broadcast_rows)
     cuts = F.percentile_approx("start_tick", [i / ranges for i in range(1, ranges)], 100 * ranges)
     return checkpointed(own.groupBy("piece_id").agg(
@@ -262,9 +273,9 @@ def onoff_events(notes: DataFrame, settings: SweepSettings | None = None) -> Dat
 
 
 def mask_segments(notes: DataFrame, settings: SweepSettings | None = None,
-                  profile: DataFrame | None = None) -> DataFrame:
+                  profile: DataFrame | None = None, with_bad: bool = False) -> DataFrame:
     """Segments of every valid piece with the sounding set as lane masks:
-    ``piece_id, at_tick, duration, m0, m1, m2``.
+    ``piece_id, at_tick, duration, m0, m1, m2``.  ``with_bad`` adds one row of nulls per broken piece.
 
     Grouping on the three masks (fixed width, lossless for pitches 0..127) is much cheaper
     than grouping on arrays; decode with ``decode_masks`` after aggregating.
@@ -274,9 +285,12 @@ def mask_segments(notes: DataFrame, settings: SweepSettings | None = None,
     hot = split_profile(notes, settings, profile)
     ev = _events(notes, hot, n_parts, settings)
     if hot is None:
-        return _mask_segments_from_events(ev, ["piece_id"])
+        return _mask_segments_from_events(ev, ["piece_id"], with_bad)
     ev = ev.withColumn("carry", F.lit(0)).unionByName(_carry_rows(notes, hot, n_parts, settings))
-    return _mask_segments_from_events(ev, ["piece_id", "bucket"])
+    segments = _mask_segments_from_events(ev, ["piece_id", "bucket"], with_bad)
+    if with_bad:  # broken pieces that would be split never reach the sweep
+        segments = segments.unionByName(hot.filter(F.col("bad") == 1).select("piece_id"), allowMissingColumns=True)
+    return segments
 
 
 def sounding_segments(notes: DataFrame, settings: SweepSettings | None = None,
@@ -294,11 +308,12 @@ def chord_segments(notes: DataFrame, min_notes: int = 3, settings: SweepSettings
 
 
 def piece_chord_totals(notes: DataFrame, min_notes: int = 3, settings: SweepSettings | None = None,
-                       profile: DataFrame | None = None) -> DataFrame:
+                       profile: DataFrame | None = None, with_bad: bool = False) -> DataFrame:
     """Per valid piece and voicing of at least ``min_notes`` pitches: total ticks (bigint).
 
-    Aggregates on the masks and decodes only the distinct (piece, voicing) rows.
+    Aggregates on the masks and decodes only the distinct (piece, voicing) rows.  ``with_bad`` adds a row
+    with null notes and ticks for each broken piece.
     """
-    segments = mask_segments(notes, settings, profile).filter(mask_size() >= min_notes)
+    segments = mask_segments(notes, settings, profile, with_bad).filter((mask_size() >= min_notes) | F.col("m0").isNull())
     totals = segments.groupBy("piece_id", "m0", "m1", "m2").agg(F.sum("duration").cast("bigint").alias("duration"))
     return totals.select("piece_id", decode_masks().alias("notes"), "duration")

@@ -144,13 +144,8 @@ def fragment_rows(notes: DataFrame, settings: S.SweepSettings | None = None) ->
 
     Columns ``piece_id, notes, duration`` (duration double, null for bad pieces).
     """
-    profile = checkpointed(S.piece_profile(notes))
-    chords = S.piece_chord_totals(notes, 3, settings, profile) \
-        .select("piece_id", "notes", F.col("duration").cast("double").alias("duration"))
-    bad = profile.filter(F.col("bad") > 0).select(
-        "piece_id", F.lit(None).cast(FRAGMENTS["notes"].dataType).alias("notes"),
-        F.lit(None).cast("double").alias("duration"))
-    return chords.unionByName(bad)
+    chords = S.piece_chord_totals(notes, 3, settings, with_bad=True)
+    return chords.select("piece_id", "notes", F.col("duration").cast("double").alias("duration"))
 
 
 def extract_fragments_frame(spark: SparkSession, notes: DataFrame, pieces: DataFrame,
