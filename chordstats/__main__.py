@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from chordstats.plans import catalog, codes, export, fragments, harmony, notes, partials, shapes
+from chordstats.plans import catalog, chord_sets, codes, export, fragments, harmony, keys, notes, partials, same_music, shapes
 from chordstats.session import build_session
 
-MODULES = [catalog, codes, export, fragments, harmony, notes, partials, shapes]
+MODULES = [catalog, chord_sets, codes, export, fragments, harmony, keys, notes, partials, same_music, shapes]
 
 
 def jobs() -> dict:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep results current while input keeps arriving.
 
 - ``quarantine``: broken note rows go to a quarantine sink as they arrive (exactly-once file sink).
-- ``dictionary``: voicing dictionaries upserted per micro-batch, from fragment batches or from
-  note events (late rows revise their piece), restartable from the stream checkpoint.
+- ``dictionary``: voicing dictionaries of fragment files or note events, from tables that only grow; late
+  rows revise their piece, and a fragment written anew replaces its earlier rows.
+- ``sessions``: in which sessions the notes of each piece are delivered, with a watermark for late rows.
 """
