@@ -2,7 +2,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chordstats.llm import packing, sharding
 
@@ -28,37 +27,78 @@ def test_every_row_has_one_shard(spark, documents):
     assert sharding.place_on_shards(documents([]), "doc_id").collect() == []
 
 
-def check(rows, sizes, lengths):
-    """Every token is placed once, sequences do not overflow or overlap, and none could be shorter."""
+def check(rows, texts, lengths):
+    """Documents can be put together again from the sequences, none of which could be shorter."""
     pieces = {}
-    sequences = {}
     for r in rows:
-        pieces.setdefault(r.doc_id, []).append((r.start, r.length))
-        sequences.setdefault(r.sequence_id, []).append((r.position, r.length, r.capacity))
-    for doc_id, size in sizes.items():
-        end = 0
-        for start, length in sorted(pieces[doc_id]):
-            assert start == end
-            end += length
-        assert end == size
-    for content in sequences.values():
-        end = 0
-        for position, length, capacity in sorted(content):
-            assert position == end
-            end += length
-        assert {capacity for *_, capacity in content} == {min(n for n in lengths if n >= end)}
-    return sum(sizes.values()) / sum(content[0][2] for content in sequences.values())
-
-
-def test_packed_tokens_are_whole(spark, documents):
+        assert r.capacity == min(n for n in lengths if n >= len(r.tokens))
+        for doc_id, start, begin, end in zip(r.doc_ids, r.starts, r.positions, [*r.positions[1:], len(r.tokens)], strict=True):
+            pieces.setdefault(doc_id, []).append((start, bytes(r.tokens[begin:end])))
+    assert len({r.sequence_id for r in rows}) == len(rows)
+    assert {doc_id: b"".join(part for _, part in sorted(parts)) for doc_id, parts in pieces.items()} == texts
+    return sum(map(len, texts.values())) / sum(r.capacity for r in rows)
+
+
+def test_documents_come_back_from_their_sequences(spark, documents):
     rng = np.random.default_rng(4)
     sizes = {i: int(n) for i, n in enumerate(rng.lognormal(4, 1.5, 2_000))} | {3_000: 0, 3_001: 10_001, 3_002: 512}
-    rows = documents([(i, "x" * n) for i, n in sizes.items()] + [(3_003, None)])
-    packed = packing.pack_documents(rows, F.octet_length("text"), (64, 128, 512)).collect()
-    assert check(packed, sizes | {3_003: 0}, (64, 128, 512)) > 0.95
-    assert packing.pack_documents(documents([]), F.octet_length("text")).collect() == []
+    texts = {i: "".join(rng.choice(list("abc \u00e9"), n)) for i, n in sizes.items()}
+    rows = documents([*texts.items(), (3_003, None)])
+    packed = packing.pack_documents(rows, (64, 128, 512)).collect()
+    assert check(packed, {i: text.encode() for i, text in texts.items()} | {3_003: b""}, (64, 128, 512)) > 0.95
+    assert packing.pack_documents(documents([])).collect() == []
+
+
+def test_blocks_are_packed_one_by_one(spark, documents):
+    texts = {i: "x" * (i % 50) for i in range(100)}
+    packed = packing.pack_documents(documents(list(texts.items())).coalesce(1), (64,), block_pieces=7).collect()
+    check(packed, {i: text.encode() for i, text in texts.items()}, (64,))
+    assert max(len(r.doc_ids) for r in packed) <= 7
 
 
 def test_best_fit_takes_the_tightest_sequence():
     sequence, position, capacity = packing.pack_lengths(np.array([60, 50, 40, 10]), (100,))
     assert sequence.tolist() == [0, 1, 0, 1] and position.tolist() == [0, 0, 60, 50] and set(capacity) == {100}
+
+
+def least_cost(sizes, lengths):
+    """Cost of the best way to divide a few pieces among sequences, by trying all."""
+    best = float("inf")
+
+    def place(i, used):
+        nonlocal best
+        if i == len(sizes):
+            best = min(best, sum(packing.sequence_cost(min(n for n in lengths if n >= one)) for one in used))
+            return
+        for j, one in enumerate(used):
+            if one + sizes[i] <= max(lengths):
+                place(i + 1, [*used[:j], one + sizes[i], *used[j + 1:]])
+        place(i + 1, [*used, sizes[i]])
+
+    place(0, [])
+    return best
+
+
+def test_cost_is_near_the_least_possible():
+    rng, total, least = np.random.default_rng(8), 0, 0
+    for _ in range(60):
+        sizes = np.minimum(rng.lognormal(6.8, 0.9, 7).astype(int), 8192)
+        sequence, _, capacity = packing.pack_lengths(sizes)
+        cost = sum(packing.sequence_cost(n) for _, n in sorted(set(zip(sequence.tolist(), capacity.tolist(), strict=True))))
+        best = least_cost(sizes.tolist(), packing.LENGTHS)
+        assert cost >= best - 1e-6
+        total, least = total + cost, least + best
+    assert total <= 1.05 * least
+
+
+def test_all_lengths_are_used_and_save_cost():
+    sizes = np.minimum(np.random.default_rng(9).lognormal(6.8, 1, 20_000).astype(int), 8192)
+
+    def cost(lengths):
+        sequence, _, capacity = packing.pack_lengths(sizes, lengths)
+        first = np.unique(sequence, return_index=True)[1]
+        return sum(map(packing.sequence_cost, capacity[first].tolist())), Counter(capacity[first].tolist())
+
+    joint, used = cost(packing.LENGTHS)
+    assert min(used[length] for length in packing.LENGTHS) > 100
+    assert joint < cost((4096, 8192))[0] and joint < cost((8192,))[0]
