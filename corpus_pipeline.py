@@ -42,8 +42,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every byte of the remaining documents in a training sequence."""
-    return pack_documents(docs, F.octet_length("text"))
+    """Put the remaining documents into training sequences."""
+    return pack_documents(docs)
 
 
 STAGES = [
