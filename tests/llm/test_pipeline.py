@@ -12,7 +12,8 @@ def test_stages_take_effect_in_order(spark, sf001):
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4]
     packed = corpus_pipeline.run(spark, sf001)
     whole = docs.select(F.sum(F.octet_length("text")), F.count("*")).first()
-    assert packed.select(F.sum("length"), F.countDistinct("doc_id")).first() == whole
+    tokens = packed.select(F.sum(F.octet_length("tokens"))).first()
+    assert tokens + packed.select(F.explode("doc_ids")).distinct().groupBy().count().first() == whole
 
 
 def test_odd_and_empty_tables(spark, odd_dir):
