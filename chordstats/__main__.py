@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from chordstats.plans import catalog, chord_sets, codes, export, fragments, harmony, keys, notes, partials, passages, same_music, shapes
+from chordstats.plans import catalog, chord_sets, codes, export, fragments, harmony, keys, notes, partials, passages, same_music, shapes, similar
 from chordstats.session import build_session
 
-MODULES = [catalog, chord_sets, codes, export, fragments, harmony, keys, notes, partials, passages, same_music, shapes]
+MODULES = [catalog, chord_sets, codes, export, fragments, harmony, keys, notes, partials, passages, same_music, shapes, similar]
 
 
 def jobs() -> dict:

@@ -37,6 +37,12 @@ def _chords(fragments: DataFrame) -> DataFrame:
     return sounding.withColumn("family", F.expr(f"array_min(transform(sequence(0, 11), steps -> {turned('bits', 'steps')}))"))
 
 
+def chords_over_bass(fragments: DataFrame) -> DataFrame:
+    """Fragment rows with at least three pitch classes, and ``chord``: the bits of its pitch classes above the lowest note."""
+    low = "cast(pmod(array_min(notes), 12) as int)"
+    return _chords(fragments).withColumn("chord", F.expr(turned("bits", f"12 - {low}")))
+
+
 def _chord_id(family: str) -> Column:
     return C.array_key(root_position(pitch_classes_of(family)))
 
@@ -97,9 +103,8 @@ def write_length_summaries(fragments: DataFrame, pieces: DataFrame, path: str) -
     Lengths are in quarter notes.  Rows without a length, and pieces without a usable resolution, are left out.
     """
     resolution = pieces.where("ticks_per_quarter >= 1").select("piece_id", "ticks_per_quarter")
-    rows = _chords(fragments.where("duration is not null"))
-    low = "cast(pmod(array_min(notes), 12) as int)"
-    placed = checked_join(rows.select("fragment_id", "piece_id", "duration", F.expr(turned("bits", f"12 - {low}")).alias("chord")),
+    rows = chords_over_bass(fragments.where("duration is not null"))
+    placed = checked_join(rows.select("fragment_id", "piece_id", "duration", "chord"),
                           resolution, "piece_id", "inner", max_broadcast_rows=PIECE_BROADCAST_ROWS)
     length = F.col("duration") / F.col("ticks_per_quarter")
     summaries = placed.groupBy("fragment_id", "chord").agg(
