@@ -3,7 +3,8 @@
 A piece is a vector with one weight per chord: how long the chord sounds, and how few pieces have it.  Pieces
 with the same vector, such as transposed copies, are searched for once.  A bounded sample of vectors serves as
 the centres of cells.  Each vector lies in the cell of its nearest centre and is compared with all vectors in
-the cells of its nearest few.  Cells are compared in blocks, so that a task's memory does not grow with a cell.
+the cells of its nearest few; how many it takes is measured on a sample.  Cells are compared in blocks, so that
+a task's memory does not grow with a cell.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ NEIGHBOURS = 5
 #: Vectors per cell, as long as there are not more cells than ``MOST_CELLS``.
 CELL_VECTORS = 2_000
 MOST_CELLS = 1_024
-#: Cells in which each vector looks for its neighbours.
-VISITED_CELLS = 16
+#: Share of the neighbours that must lie in the cells where they are looked for, and vectors on which it is measured.
+RECALL = 0.97
+MEASURED_VECTORS = 256
 BLOCK_VECTORS = 2_000
 #: A chord is a set of pitch classes above its lowest note: eleven bits.
 CHORDS = 2_048
+LINKS = "kind long, other long, similarity double"
 
 
 def piece_vectors(fragments: DataFrame) -> DataFrame:
@@ -59,24 +62,28 @@ def _dense_table(table: pa.Table) -> np.ndarray:
     return _dense(table["chords"].chunk(0), table["weights"].chunk(0))
 
 
-def _with_cells(vectors: DataFrame, count: int, visited: int) -> DataFrame:
-    """Add ``cells``, the nearest of ``count`` centres, nearest first."""
-    sample = vectors.orderBy(F.xxhash64("kind"), "kind").limit(count).select("chords", "weights").toArrow()
-    centres = _dense_table(sample).astype(np.float32)
-    visited = min(visited, len(centres))
+def _sample(vectors: DataFrame, count: int, seed: int) -> pa.Table:
+    return vectors.orderBy(F.xxhash64("kind", F.lit(seed)), "kind").limit(count).toArrow()
 
+
+def _cells_by_nearness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-(vectors.astype(np.float32) @ centres.T), axis=1, kind="stable")
+
+
+def _nearest_cells(centres: np.ndarray, count: int):
+    """A function of ``chords`` and ``weights`` that lists the cells of the ``count`` nearest centres."""
     @F.arrow_udf("array<int>")
     def nearest(chords: pa.Array, weights: pa.Array) -> pa.Array:
-        found = np.empty((len(chords), visited), np.int32)
+        found = np.empty((len(chords), count), np.int32)
         for first in range(0, len(chords), BLOCK_VECTORS):
             rows = slice(first, first + BLOCK_VECTORS)
-            found[rows] = np.argsort(-(_dense(chords[rows], weights[rows]).astype(np.float32) @ centres.T), axis=1, kind="stable")[:, :visited]
-        return pa.ListArray.from_arrays(np.arange(len(chords) + 1, dtype=np.int32) * visited, found.ravel())
-
-    return vectors.withColumn("cells", nearest("chords", "weights"))
+            found[rows] = _cells_by_nearness(_dense(chords[rows], weights[rows]), centres)[:, :count]
+        return pa.ListArray.from_arrays(np.arange(len(chords) + 1, dtype=np.int32) * count, found.ravel())
+    return nearest("chords", "weights")
 
 
-def _nearest_in_block(neighbours: int):
+def _compare(neighbours: int):
+    """A function that finds the most similar vectors of one table for each vector of another."""
     def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
         likeness = _dense_table(asking) @ _dense_table(held).T
         asks, has = asking["kind"].to_numpy(), held["kind"].to_numpy()
@@ -89,16 +96,40 @@ def _nearest_in_block(neighbours: int):
     return compare
 
 
-def nearest_vectors(vectors: DataFrame, neighbours: int = NEIGHBOURS, cell_vectors: int = CELL_VECTORS,
-                    visited: int = VISITED_CELLS) -> DataFrame:
+def _closest(links: DataFrame, neighbours: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("similarity"), "other"))
+    return links.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
+
+
+def _cells_to_visit(held: DataFrame, centres: np.ndarray, neighbours: int, recall: float) -> int:
+    """In how many of its nearest cells a vector must look to find the share ``recall`` of its neighbours.
+
+    This is measured on ``MEASURED_VECTORS`` vectors, which are compared with all others.
+    """
+    asked, compare = _sample(held.select("kind", "chords", "weights"), MEASURED_VECTORS, seed=2), _compare(neighbours)
+
+    def search(batches):
+        for batch in batches:
+            for first in range(0, batch.num_rows, BLOCK_VECTORS):
+                yield from compare(asked, pa.Table.from_batches([batch.slice(first, BLOCK_VECTORS)])).to_batches()
+
+    links = _closest(held.select("kind", "chords", "weights").mapInArrow(search, LINKS), neighbours)
+    found = held.select(F.col("kind").alias("other"), "cell").join(F.broadcast(links), "other").select("kind", "cell").collect()
+    order = dict(zip(asked["kind"].to_pylist(), _cells_by_nearness(_dense_table(asked), centres).argsort(axis=1), strict=True))
+    places = [int(order[row.kind][row.cell]) for row in found]
+    return int(np.quantile(places, recall, method="higher")) + 1 if places else 1
+
+
+def nearest_vectors(vectors: DataFrame, neighbours: int = NEIGHBOURS, cell_vectors: int = CELL_VECTORS, recall: float = RECALL) -> DataFrame:
     """``kind, other, similarity``: for each vector the most similar others, by the cosine of their angle.
 
     ``vectors`` has columns ``kind`` (its number), ``chords`` and ``weights``.
     """
     cells = min(max(vectors.count() // cell_vectors, 1), MOST_CELLS)
-    placed = checkpointed(_with_cells(vectors, cells, visited))
-    held = placed.withColumn("cell", F.get("cells", F.lit(0))).drop("cells")
-    asking = placed.withColumn("cell", F.explode("cells")).drop("cells")
+    centres = _dense_table(_sample(vectors, cells, seed=1)).astype(np.float32)
+    held = checkpointed(vectors.withColumn("cell", F.explode(_nearest_cells(centres, min(1, len(centres))))))
+    visited = _cells_to_visit(held, centres, neighbours, recall) if cells > 1 else len(centres)
+    asking = checkpointed(held.withColumn("cell", F.explode(_nearest_cells(centres, visited))))
 
     def blocks(rows, name):
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias(name))
@@ -111,17 +142,17 @@ def nearest_vectors(vectors: DataFrame, neighbours: int = NEIGHBOURS, cell_vecto
     asking = asking.toDF(*asking.columns)  # columns of its own, as both sides come from one table
     pair = ["cell", "held_block", "asking_block"]
     found = asking.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInArrow(
-        _nearest_in_block(neighbours), "kind long, other long, similarity double")
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("similarity"), "other"))
-    return found.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
+        _compare(neighbours), LINKS)
+    return _closest(found, neighbours)
 
 
 def most_similar(fragments: DataFrame, neighbours: int = NEIGHBOURS, cell_vectors: int = CELL_VECTORS,
-                 visited: int = VISITED_CELLS) -> DataFrame:
+                 recall: float = RECALL) -> DataFrame:
     """``piece_id, position, other_id, similarity``: for each piece the pieces whose harmony is most like it.
 
     The similarity is the cosine of the two vectors of ``piece_vectors``; pieces without a common chord are
-    not similar.  With more than ``visited`` cells, a neighbour may be missed for one that is nearly as similar.
+    not similar.  With more than one cell, about the share ``recall`` of the neighbours is found; less similar
+    pieces stand in for the others.
     """
     same = F.xxhash64("chords", F.transform("weights", lambda w: F.round(w, 12)))
     pieces = checkpointed(piece_vectors(fragments).withColumn("kind", same))
@@ -129,7 +160,7 @@ def most_similar(fragments: DataFrame, neighbours: int = NEIGHBOURS, cell_vector
     place = F.row_number().over(Window.partitionBy("kind").orderBy("piece_id"))
     first = checkpointed(pieces.withColumn("place", place).where(F.col("place") <= neighbours + 1))
     vectors = first.where("place = 1").select("kind", "chords", "weights")
-    links = nearest_vectors(vectors, neighbours, cell_vectors, visited).unionByName(
+    links = nearest_vectors(vectors, neighbours, cell_vectors, recall).unionByName(
         vectors.select("kind", F.col("kind").alias("other"), F.lit(1.0).alias("similarity")))
     others = links.join(first.select(F.col("kind").alias("other"), F.col("piece_id").alias("other_id")), "other")
     ranked = others.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("similarity", "other_id")), asc=False).alias("others"))

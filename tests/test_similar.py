@@ -60,7 +60,7 @@ def test_one_cell_is_exact(spark, rows):
 
 def test_many_cells_and_blocks(spark, rows, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_VECTORS", 7)
-    check(similar.most_similar(spark.createDataFrame(rows, FRAGMENTS), cell_vectors=8, visited=12).collect(), rows, 0.95)
+    check(similar.most_similar(spark.createDataFrame(rows, FRAGMENTS), cell_vectors=8).collect(), rows, 0.95)
 
 
 def test_nothing_to_compare(spark):
