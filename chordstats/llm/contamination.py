@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chordstats.llm.common import table
+from chordstats.llm.common import stored, table
 
 WALKS = 6
 STEPS = 14
@@ -254,15 +254,15 @@ def _search(index: BenchmarkIndex):
     return search
 
 
-def _indexes(benchmark: DataFrame, items_per_pass: int):
-    """One index per block of benchmark items, read a block at a time."""
+def _blocks(benchmark: DataFrame, items_per_pass: int) -> Iterator[list[tuple[int, bytes]]]:
+    """The benchmark's items in blocks, one read at a time; a benchmark without items is one empty block."""
     block = []
     for row in benchmark.where("text is not null").select("item_id", _spaced("text").alias("text")).toLocalIterator():
-        block.append((row["item_id"], row["text"]))
         if len(block) == items_per_pass:
-            yield BenchmarkIndex(block)
+            yield block
             block = []
-    yield BenchmarkIndex(block)
+        block.append((row["item_id"], row["text"]))
+    yield block
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
@@ -287,7 +287,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
 
     texts = documents.select(F.col("doc_id").cast("long"), _spaced("text").alias("text"))
     schema = "doc_id long, item_id long, changed_words long, item_words long"
-    return reduce(DataFrame.union, [texts.mapInArrow(leaks(index), schema) for index in _indexes(benchmark, items_per_pass)])
+    found = []
+    for block in _blocks(benchmark, items_per_pass):
+        if found:  # written before the next index is built, so that only one is held
+            found[-1] = stored(found[-1], "leaks")
+        found.append(texts.mapInArrow(leaks(BenchmarkIndex(block)), schema))
+    return reduce(DataFrame.union, found)
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
@@ -302,8 +307,10 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
                 yield pa.array(keep)
         return clean(_spaced("text"))
 
-    for index in _indexes(benchmark, items_per_pass):
-        documents = documents.where(is_clean(index))
+    for number, block in enumerate(_blocks(benchmark, items_per_pass)):
+        if number:  # written before the next index is built, so that only one is held
+            documents = stored(documents, "without_leaks")
+        documents = documents.where(is_clean(BenchmarkIndex(block)))
     return documents
 
 
