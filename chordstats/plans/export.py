@@ -19,7 +19,7 @@ from chordstats.operators import dictionary as D
 from chordstats.plans.codes import CLEAN_CODES_SQL, DECODE_AS_WRITTEN_SQL, PLAYABLE_SQL, adaptive_threshold_rows, split_codes
 from chordstats.plans.notes import (EXTRACT_FRAGMENTS_SQL, extract_fragments_frame, read_fragment_folder,
                                     write_fragments)
-from chordstats.plans.shapes import (BY_CLASS_SQL, BY_SHAPE_SQL, DIGEST_OF_REL_SQL, PCID_OF_CLS_SQL,
+from chordstats.plans.shapes import (BY_CLASS_SQL, BY_SHAPE_SQL, DIGEST_OF_REL_SQL, GAPS_OF_REL_SQL, PCID_OF_CLS_SQL,
                                      class_rollup, classified_frame, classify, shape_rollup)
 from chordstats.schema import CLASS_EXPORT
 from chordstats.session import checkpointed, work_dir
@@ -39,18 +39,19 @@ def class_export_frame(classified: DataFrame) -> DataFrame:
 def shape_export_frame(classified: DataFrame) -> DataFrame:
     """Shapes with at least 3 classes as digests with class id.
 
-    A shape with a gap that has no letter is dropped, whatever its other gaps are.
+    A shape with a gap that has no letter is dropped, whatever its other gaps are: one faulty chord,
+    such as one that names a pitch twice, must not stop the export of all others.
     """
     rollup = shape_rollup(classified)
     # Tied to an aggregate output so the optimizer evaluates the digest once per shape after
     # the roll-up, instead of pushing the null test below it onto every fragment row.
-    after_rollup = F.when(F.col("frequency").isNotNull() & ~C.has_wide_gap("rel"), C.digest_unchecked("rel"))
+    after_rollup = F.when(F.col("frequency").isNotNull() & C.has_digest("rel"), C.digest_unchecked("rel"))
     coded = rollup.select("frequency", "duration", "cls", after_rollup.alias("digest"))
     return coded.filter(F.col("digest").isNotNull()).select(
         C.checked_int("frequency").alias("frequency"),
         F.col("duration").cast("float").alias("duration"),
         C.class_id_strict("cls").alias("pcid"),
-        C.check_digest("digest").alias("digest"))
+        "digest")
 
 
 def pcid_export_frame(shape_export: DataFrame, tighten_above: int = 10_000, span: int = 17) -> DataFrame:
@@ -231,8 +232,7 @@ SHAPE_EXPORT_SQL = f"""
 SELECT CAST(frequency AS INTEGER) AS frequency, CAST(duration AS FLOAT) AS duration, pcid, digest FROM (
   SELECT frequency, duration, {PCID_OF_CLS_SQL.format(c='cls')} AS pcid,
          CASE WHEN len(rel) <= 1 THEN '' ELSE {DIGEST_OF_REL_SQL} END AS digest
-  FROM ({BY_SHAPE_SQL}))
-WHERE digest IS NOT NULL
+  FROM ({BY_SHAPE_SQL}) WHERE len(list_filter({GAPS_OF_REL_SQL}, lambda g: g NOT BETWEEN 1 AND 66)) = 0)
 """
 
 PCID_EXPORT_SQL = f"""
