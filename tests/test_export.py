@@ -124,5 +124,5 @@ def test_a_chord_with_a_repeated_pitch_does_not_stop_the_exports(spark, folder):
     chords = ([60, 64, 67, 67], [64, 60, 67], [60, 64, 67])  # the first two are made up as faulty
     rows = [(1, piece, notes, 1.0) for notes in chords for piece in range(5)]
     data = folder(voicing_fragments=spark.createDataFrame(rows, FRAGMENTS), shape_codes=spark.createDataFrame([], CODES))
-    for export in (X.shape_export, X.pcid_export):
+    for export in (X.shape_export, X.pcid_export, X.pcid_export_readback):
         assert [(row.digest, row.frequency) for row in export(spark, data).collect()] == [("43", 5)]
