@@ -126,3 +126,4 @@ def test_a_chord_with_a_repeated_pitch_does_not_stop_the_exports(spark, folder):
     data = folder(voicing_fragments=spark.createDataFrame(rows, FRAGMENTS), shape_codes=spark.createDataFrame([], CODES))
     for export in (X.shape_export, X.pcid_export, X.pcid_export_readback):
         assert [(row.digest, row.frequency) for row in export(spark, data).collect()] == [("43", 5)]
+    assert [(row.digest, row.change) for row in X.export_changes(spark, data).collect()] == [("43", "added")]
