@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chordstats.operators import sweep as S
@@ -158,3 +159,17 @@ def test_fragment_rows_of_split_pieces_are_the_same(spark, sf0001):
     split = N.fragment_rows(notes, S.SweepSettings(hot_rows=200, bucket_rows=50))
     assert plain.exceptAll(split).count() == 0
     assert split.exceptAll(plain).count() == 0
+
+
+def test_pieces_are_swept_whole_from_small_batches(monkeypatch):
+    monkeypatch.setattr(S, "SWEPT_ROWS", 3)
+    notes = [(piece, 60 + i % 3, i * 10, i * 10 + 15, piece == 4) for piece in (None, 1, 2, 3, 4, 5) for i in range(7)]
+    names = ["piece_id", "pitch", "start_tick", "end_tick", "bad"]
+    rows = pa.Table.from_pydict(dict(zip(names, map(list, zip(*notes, strict=True)), strict=True)))
+
+    def swept(size):
+        return [row for batch in S._sweep_pieces(rows.to_batches(max_chunksize=size), True) for row in batch.to_pylist()]
+
+    assert len(swept(100)) == 5 * 13 + 1
+    for size in (1, 2, 5, 8):
+        assert sorted(map(str, swept(size))) == sorted(map(str, swept(100)))
