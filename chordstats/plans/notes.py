@@ -196,8 +196,14 @@ def extract_fragments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def notes_dictionary_frame(notes: DataFrame, settings: S.SweepSettings | None = None) -> DataFrame:
-    """Dictionary straight from note events; null notes row counts the bad pieces."""
-    return D.voicing_totals(fragment_rows(notes, settings))
+    """Dictionary straight from note events; null notes row counts the bad pieces.
+
+    Chords are added up as masks, of which each piece has one row, and named once all pieces are in.
+    """
+    masks = ["m0", "m1", "m2"]
+    chords = S.piece_mask_totals(notes, 3, settings, with_bad=True).select(
+        *masks, F.col("duration").cast("double").alias("duration"), F.lit(1).alias("frequency"))
+    return D.sum_totals(chords, masks).select(S.decode_masks().alias("notes"), "duration", "frequency")
 
 
 def notes_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
