@@ -26,8 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def piece_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total ticks per chord over two deliveries of notes, each judged and swept on its own."""
     deliveries = [read_note_events(spark, data_dir), read_table(spark, data_dir, "second_note_events")]
-    first, second = (S.piece_chord_totals(notes).select("notes", "duration") for notes in deliveries)
-    return first.unionByName(second).groupBy("notes").agg(F.sum("duration").cast("bigint").alias("duration"))
+    first, second = (S.piece_mask_totals(notes).drop("piece_id") for notes in deliveries)
+    totals = first.unionByName(second).groupBy("m0", "m1", "m2").agg(F.sum("duration").cast("bigint").alias("duration"))
+    return totals.select(S.decode_masks().alias("notes"), "duration")
 
 
 def _steps(inversion, size: int):
