@@ -27,6 +27,8 @@ MAJOR = {0: 2, 2: 1, 4: 2, 5: 1, 7: 2, 9: 1, 11: 1}
 MINOR = {0: 2, 2: 1, 3: 2, 5: 1, 7: 2, 8: 1, 11: 1}
 OUTSIDE = -2
 CHANGE_COST = 20
+#: Chords whose keys are looked for at a time, apart from the rest of the last stretch.
+HELD_CHORDS = 200_000
 
 
 def key_worth(masks: np.ndarray) -> np.ndarray:
@@ -54,12 +56,29 @@ def next_keys(ahead: np.ndarray, cost: int) -> np.ndarray:
     return np.concatenate([(part[:, None, :] - change).argmax(2) for part in np.array_split(ahead, len(ahead) // 1000 + 1)])
 
 
-def _follow(steps: list[list[int]], key: int) -> list[int]:
-    path = []
-    for step in steps:
-        key = step[key]
-        path.append(key)
-    return path
+def best_keys(worth: np.ndarray, lengths: np.ndarray, after: np.ndarray, before: np.ndarray, cost: int) -> np.ndarray:
+    """The keys of all chords of several stretches, which stand one after the other in ``worth``.
+
+    ``after`` is what lies behind each stretch, and ``before`` the key before it, or -1.  The first chords of
+    all stretches are looked at together, then the second ones, and so on.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    first, after, key = (np.cumsum(lengths) - lengths)[order], after[order], before[order]
+    reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    ahead = np.empty_like(worth)
+    for i in range(len(reaching) - 1, -1, -1):
+        n = reaching[i]
+        after[:n] = ahead[first[:n] + i] = np.maximum(after[:n], after[:n].max(1, keepdims=True) - cost) + worth[first[:n] + i]
+    best = ahead.argmax(1)
+    change = ahead[np.arange(len(ahead)), best] - cost
+    found = np.empty(len(worth), np.int32)
+    for i, n in enumerate(reaching):
+        at = first[:n] + i
+        stay = ahead[at, key[:n]]
+        # of equally good keys the smallest
+        key[:n] = np.where((key[:n] < 0) | (stay < change[at]), best[at], np.where(stay > change[at], key[:n], np.minimum(key[:n], best[at])))
+        found[at] = key[:n]
+    return found
 
 
 def _masks(texts: pa.Array) -> list[np.ndarray]:
@@ -85,13 +104,15 @@ def _functions(cost: int):
 
     @F.arrow_udf("array<int>")
     def keys(masks: pa.Array, after: pa.Array, before: pa.Array) -> pa.Array:
-        found = []
-        for row, future, key in zip(_masks(masks), after.to_pylist(), before.to_pylist(), strict=True):
-            ahead = worth_ahead(key_worth(row), np.array(future or [0] * KEYS), cost)
-            steps = next_keys(ahead, cost).tolist()
-            first = int(ahead[0].argmax()) if key is None else steps[0][key]
-            found.append([first, *_follow(steps[1:], first)])
-        return pa.array(found, pa.list_(pa.int32()))
+        lengths = np.diff(masks.offsets.to_numpy()).astype(np.int64)
+        futures = np.array([future or [0] * KEYS for future in after.to_pylist()], np.int64).reshape(-1, KEYS)
+        key, chords, found = before.fill_null(-1).to_numpy().astype(np.int64), masks.flatten().to_numpy(), [np.empty(0, np.int32)]
+        ends = np.cumsum(lengths)
+        for rows in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(ends // HELD_CHORDS)) + 1):
+            if len(rows):
+                own = chords[ends[rows[0]] - lengths[rows[0]]:ends[rows[-1]]]
+                found.append(best_keys(key_worth(own), lengths[rows], futures[rows], key[rows], cost))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(found)))
 
     return worth, leads_to, keys
 

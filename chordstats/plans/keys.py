@@ -18,7 +18,7 @@ def _mode() -> Column:
 
 def key_stretches(spark: SparkSession, data_dir: str, change_cost: int = CHANGE_COST) -> DataFrame:
     """In which key each stretch of a piece stands, from which tick on and for how many chords."""
-    keyed = checkpointed(chord_keys(chord_changes(read_note_events(spark, data_dir)), change_cost))
+    keyed = checkpointed(chord_keys(chord_changes(read_note_events(spark, data_dir), placed=True), change_cost))
     ends = keyed.groupBy("piece_id").agg(F.max("place").alias("last_place"))
     following = F.lead("place").over(Window.partitionBy("piece_id").orderBy("place"))
     return keyed.filter("starts").withColumn("next_place", following).join(ends, "piece_id").select(

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from chordstats.operators.keys import chord_keys
+from chordstats.operators.keys import best_keys, chord_keys, key_worth, next_keys, worth_ahead
 from chordstats.plans import keys
 from tests.helpers import chords, notes_frame
 
@@ -58,3 +58,17 @@ def test_stretches_and_degrees(spark, folder):
     major = (0, 4, 7)
     assert table == {("major", 0, major): (10, 1, 10 / 26), ("major", 5, major): (8, 1, 8 / 26), ("major", 7, major): (8, 1, 8 / 26),
                      ("minor", 0, (0, 3, 7)): (1, 1, 1.0)}
+
+
+@pytest.mark.parametrize("cost", [0, 3, 20])
+def test_stretches_looked_at_together_have_the_keys_that_they_have_alone(cost):
+    rng = np.random.default_rng(cost)
+    lengths = rng.integers(1, 30, 50)
+    worth, after, before = key_worth(rng.integers(1, 4096, lengths.sum())), rng.integers(0, 9, (50, 24)), rng.integers(-1, 24, 50)
+    alone = []
+    for part, behind, key in zip(np.split(worth, np.cumsum(lengths)[:-1]), after, before, strict=True):
+        ahead = worth_ahead(part, behind, cost)
+        for i, step in enumerate(next_keys(ahead, cost)):
+            key = ahead[0].argmax() if i == 0 and key < 0 else step[key]
+            alone.append(key)
+    assert best_keys(worth, lengths, after, before, cost).tolist() == alone
