@@ -31,7 +31,7 @@ def chords_in_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     ``degree`` counts semitones from the tonic to the bass; ``share`` is relative to all chords of the mode.
     """
-    keyed = chord_keys(chord_changes(read_note_events(spark, data_dir)))
+    keyed = chord_keys(chord_changes(read_note_events(spark, data_dir), placed=True))
     degree = F.pmod(F.col("bass") - F.col("key") % 12, F.lit(12)).cast("int")
     group = ["mode", "degree", "chord"]
     counted = (keyed.groupBy(_mode().alias("mode"), degree.alias("degree"), "chord", "piece_id").agg(F.count("*").alias("times"))
