@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from chordstats.operators.keys import best_keys, chord_keys, key_worth, next_keys, worth_ahead
+from chordstats.operators.keys import best_keys as keys_together
+from chordstats.operators.keys import chord_keys, key_worth, next_keys, worth_ahead
 from chordstats.plans import keys
 from tests.helpers import chords, notes_frame
 
@@ -71,4 +72,4 @@ def test_stretches_looked_at_together_have_the_keys_that_they_have_alone(cost):
         for i, step in enumerate(next_keys(ahead, cost)):
             key = ahead[0].argmax() if i == 0 and key < 0 else step[key]
             alone.append(key)
-    assert best_keys(worth, lengths, after, before, cost).tolist() == alone
+    assert keys_together(worth, lengths, after, before, cost).tolist() == alone
