@@ -63,6 +63,23 @@ def test_many_cells_and_blocks(spark, rows, monkeypatch):
     check(similar.most_similar(spark.createDataFrame(rows, FRAGMENTS), cell_vectors=8).collect(), rows, 0.95)
 
 
+@pytest.mark.parametrize("most_visited, least", [(0, 1), (1, 0.95)])
+def test_all_vectors_or_cells(spark, rows, monkeypatch, most_visited, least):
+    monkeypatch.setattr(similar, "MOST_VISITED", most_visited)
+    monkeypatch.setattr(similar, "BLOCK_VECTORS", 8)
+    check(similar.most_similar(spark.createDataFrame(rows, FRAGMENTS), cell_vectors=8).collect(), rows, least)
+
+
+def test_vectors_without_groups_are_copied_once_per_block(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(0, piece, sorted(rng.sample(range(48, 72), 4)), float(rng.randrange(1, 50))) for piece in range(300) for _ in range(40)]
+    copied = []
+    compare_all = similar._nearest_of_all
+    monkeypatch.setattr(similar, "_nearest_of_all", lambda *given: copied.append(given[1]) or compare_all(*given))
+    check(similar.most_similar(spark.createDataFrame(rows, FRAGMENTS), cell_vectors=10).collect(), rows, 1)
+    assert copied == [300]
+
+
 def test_nothing_to_compare(spark):
     for few in ([], [(0, 1, None, None)], [(0, 1, [60, 64, 67], 1.0)], [(0, 1, [60, 64, 67], 1.0), (0, 2, [60, 63, 67], 1.0)]):
         assert similar.most_similar(spark.createDataFrame(few, FRAGMENTS)).collect() == []
