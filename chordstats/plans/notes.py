@@ -15,7 +15,7 @@ from chordstats.operators import dictionary as D
 from chordstats.operators import sweep as S
 from chordstats.operators.joins import checked_join
 from chordstats.operators.ranking import positions_within
-from chordstats.operators.tempo import piece_chord_times
+from chordstats.operators.tempo import chord_times
 from chordstats.schema import FRAGMENTS
 from chordstats.session import checkpointed, work_dir
 from chordstats.sources.sinks import write_parquet, write_partitioned
@@ -107,8 +107,7 @@ def seconds_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Written as parquet, longest first.  Pieces without a usable resolution are left out.
     """
-    chords = S.mask_segments(read_note_events(spark, data_dir)).filter(S.mask_size() >= 3)
-    times = piece_chord_times(chords, read_table(spark, data_dir, "tempo_events"))
+    times = chord_times(read_note_events(spark, data_dir), read_table(spark, data_dir, "tempo_events"))
     resolution = _catalog(spark, data_dir, "ticks_per_quarter").filter(F.col("ticks_per_quarter") >= 1)
     joined = checked_join(times, resolution, "piece_id", "inner", max_broadcast_rows=PIECE_BROADCAST_ROWS)
     totals = joined.groupBy("m0", "m1", "m2").agg(

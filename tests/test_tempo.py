@@ -1,10 +1,12 @@
 """Chord lengths in real time, with results worked out by hand."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from chordstats.operators.sweep import mask_segments
-from chordstats.operators.tempo import piece_chord_times
+from chordstats.operators.sweep import SweepSettings, mask_segments, mask_size
+from chordstats.operators.tempo import chord_times, piece_chord_times
 from chordstats.plans import notes
 from tests.helpers import chords, notes_frame, pieces
 
@@ -40,3 +42,21 @@ def test_ranges_do_not_change_the_times(spark, partitions):
     times = sorted(row.tempo_ticks for row in found.filter(F.col("piece_id") == 1).collect())
     assert times == sorted(expected.values())
     assert [row.tempo_ticks for row in found.filter(F.col("piece_id") == 2).collect()] == [3_000_000.0]
+
+
+@pytest.mark.parametrize("hot_rows", [2_000_000, 100])
+def test_pieces_are_timed_while_they_are_swept(spark, hot_rows):
+    rng, rows = random.Random(4), []
+    for piece in range(1, 30):
+        for _ in range(rng.choice([1, 20, 60])):
+            start = rng.randrange(500)
+            rows += chords(piece, (rng.choice([C_MAJOR, A_MINOR]), start, start + rng.randrange(60)))
+    changes = [(rng.randrange(40), rng.randrange(-50, 600), rng.choice([None, 0, 1, 400_000, 700_000])) for _ in range(400)]
+    played, tempos = notes_frame(spark, rows), spark.createDataFrame(changes, TEMPOS)
+    found = chord_times(played, tempos, settings=SweepSettings(hot_rows=hot_rows, bucket_rows=40))
+    expected = piece_chord_times(mask_segments(played).filter(mask_size() >= 3), tempos)
+    columns = ["piece_id", "m0", "m1", "m2", "tempo_ticks"]
+    assert sorted(found.select(columns).collect()) == sorted(expected.select(columns).collect())
+    if hot_rows > len(rows):
+        plan = found._jdf.queryExecution().toString()
+        assert "rangepartitioning" not in plan.split("== Physical Plan ==")[1]
