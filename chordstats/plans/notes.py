@@ -138,12 +138,13 @@ def late_note_rows(spark: SparkSession, data_dir: str, threshold_hours: float =
                     F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds")))
 
 
-def fragment_rows(notes: DataFrame, settings: S.SweepSettings | None = None) -> DataFrame:
+def fragment_rows(notes: DataFrame, settings: S.SweepSettings | None = None, profile: DataFrame | None = None) -> DataFrame:
     """Per valid piece and chord of at least 3 notes, total ticks; one null row per bad piece.
 
-    Columns ``piece_id, notes, duration`` (duration double, null for bad pieces).
+    Columns ``piece_id, notes, duration`` (duration double, null for bad pieces).  ``profile`` has the number of
+    rows of each piece (``piece_id, n_rows``), if it is known, which saves counting them.
     """
-    chords = S.piece_chord_totals(notes, 3, settings, with_bad=True)
+    chords = S.piece_chord_totals(notes, 3, settings, profile, with_bad=True)
     return chords.select("piece_id", "notes", F.col("duration").cast("double").alias("duration"))
 
 

@@ -5,8 +5,9 @@ each piece or fragment.  A micro-batch that runs again adds rows that replace it
 is lost or counted twice after a stop, and not even after starting over with a new checkpoint.
 
 Note stream: note-event files arrive in load order; rows of a piece may arrive late.  Each micro-batch
-stores its rows and sweeps the pieces it touches again, from all their rows so far.  Copies of note rows
-change nothing, so storing rows again does no harm.
+stores its rows and sweeps the pieces it touches again, from all their rows so far; a table of the folders
+that hold rows of each piece leads to them.  Copies of note rows change nothing, so storing rows again does
+no harm.
 
 Fragment stream: files hold rows of extraction batches (``fragment_id``).  Files of one write belong
 together, so a fragment may arrive in several files and micro-batches; a later write replaces an earlier
@@ -29,13 +30,14 @@ from chordstats.session import checkpointed
 # Touched pieces are broadcast to the stored-row scan up to this many ids, else shuffle-joined.
 TOUCHED_BROADCAST_ROWS = 1_000_000
 
-# Folders over which the stored note rows are spread by piece.
+# Folders over which the stored note rows of a micro-batch are spread by piece.
 ROW_SHARDS = 64
 
 #: Finds in a file name what the files of one write have in common; this one suits files written by Spark.
 SPARK_WRITE = r"^part-[0-9]+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 
 _PIECE_CHORDS = "piece_id bigint, notes array<int>, duration double, counted boolean, swept_at timestamp"
+_PIECE_FOLDERS = "piece_id bigint, folder bigint, n_rows bigint"
 _FILE_CHORDS = ("fragment_id int, piece_id bigint, notes array<int>, duration double, write string, file string, "
                 "written_at timestamp")
 
@@ -74,29 +76,31 @@ def fragment_dictionary(spark: SparkSession, state_dir: str) -> DataFrame:
     return voicing_totals(rows.join(latest, ["fragment_id", "write"]))
 
 
-def _shard(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(ROW_SHARDS)).cast("int")
-
-
 def start_note_dictionary_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                                  max_files_per_trigger: int = 1, available_now: bool = True,
                                  settings: SweepSettings | None = None) -> StreamingQuery:
     """Keep the chords of every piece current at ``state_dir`` as note files arrive; see ``note_dictionary``.
 
-    A micro-batch reads the stored rows of the shards that its pieces fall in.
+    A micro-batch reads its own rows, and of earlier ones the folders that hold rows of its pieces.
     """
     stream = spark.readStream.schema(NOTE_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session, rows_dir = batch.sparkSession, f"{state_dir}/note_rows"
-        batch.withColumn("shard", _shard("piece_id")).write.mode("append").partitionBy("shard").parquet(rows_dir)
-        touched = checkpointed(batch.select("piece_id").distinct())
-        shards = [row[0] for row in touched.select(_shard("piece_id")).distinct().collect()]
-        if not shards:
+        session, rows_dir, folders_dir = batch.sparkSession, f"{state_dir}/note_rows", f"{state_dir}/piece_folders"
+        placed = batch.withColumn("folder", F.pmod(F.xxhash64("piece_id"), F.lit(ROW_SHARDS)) + batch_id * ROW_SHARDS)
+        placed.write.mode("append").partitionBy("folder").parquet(rows_dir)
+        arrived = checkpointed(placed.groupBy("piece_id", "folder").agg(F.count("*").alias("n_rows")))
+        if arrived.isEmpty():
             return
-        stored = session.read.schema(f"{NOTE_EVENTS.toDDL()}, shard int").parquet(rows_dir).where(F.col("shard").isin(shards))
-        rows = checked_join(stored.drop("shard"), touched, "piece_id", "left_semi", max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
-        chords = fragment_rows(rows, settings).withColumn("counted", F.lit(True))
+        arrived.write.mode("append").parquet(folders_dir)
+        touched = arrived.select("piece_id")
+        held = checkpointed(checked_join(session.read.schema(_PIECE_FOLDERS).parquet(folders_dir), touched, "piece_id", "left_semi",
+                                         max_broadcast_rows=TOUCHED_BROADCAST_ROWS))
+        folders = held.select("folder").union(arrived.select("folder")).distinct().collect()
+        stored = session.read.schema(NOTE_EVENTS).parquet(*[f"{rows_dir}/folder={row.folder}" for row in folders])
+        rows = checked_join(stored, touched, "piece_id", "left_semi", max_broadcast_rows=TOUCHED_BROADCAST_ROWS)
+        sizes = held.groupBy("piece_id").agg(F.sum("n_rows").alias("n_rows"))
+        chords = fragment_rows(rows, settings, sizes).withColumn("counted", F.lit(True))
         # a row for the piece itself replaces chords that it no longer has
         chords = chords.unionByName(touched.withColumn("counted", F.lit(False)), allowMissingColumns=True)
         now = session.range(1).select(F.current_timestamp()).first()[0]
