chord_examples: add up the shapes of a piece where it is swept

Symptom: the job shuffled ten times as much as it read.
Evidence: on 0.06 GB of notes it shuffled 629 MB: 110 MB of notes, 276 MB to add up the segments of each piece and shape, and 243 MB to rank the pieces of each shape. The second shuffle joined nothing, since a task that sweeps a piece already holds all of it.
Fix: the sweep can return one row per piece and shape, with the total time and the longest segment. The pieces are joined and the best of each task picked in the same stage. Only pieces so long that they are split over tasks are still added up by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1390 s, shuffle 6.69 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 738 -> 772 MB; at 6 GB of input CPU 7238 -> 6591 s, shuffle 39.72 -> 22.96 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 9.68 GB, longest task 28 -> 45 s, peak JVM execution memory of a task 2114 -> 2215 MB; with hot keys, at 1 GB of input CPU 1379 -> 1289 s, shuffle 5.40 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -33,6 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chordstats.functions.codes import shape
 from chordstats.operators.joins import checked_join
 from chordstats.session import checkpointed, shuffle_partitions
 
@@ -313,6 +314,30 @@ def _total_pieces(batches: Iterable[pa.RecordBatch], with_bad: bool) -> Iterator
         yield from totals.combine_chunks().to_batches()
 
 
+def _from_lowest(masks: list[np.ndarray]) -> list[np.ndarray]:
+    """The lane masks of the same sounding sets, moved down so that the lowest pitch is 0."""
+    none = np.zeros_like(masks[0])
+    for _ in range(LANES - 1):
+        masks = [np.where(masks[0] == 0, above, lane) for lane, above in zip(masks, [*masks[1:], none], strict=True)]
+    steps = np.frexp(masks[0] & -masks[0])[1].astype(np.int64) - 1  # place of the lowest bit
+    below = (np.int64(1) << steps) - 1
+    return [lane >> steps | (above & below) << (LANE_BITS - steps) for lane, above in zip(masks, [*masks[1:], none], strict=True)]
+
+
+def _total_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``_sweep_pieces``, with one row per piece and shape: the longest segment, and the ticks of all of them."""
+    for segments in _sweep_pieces(batches):
+        lanes = _from_lowest([segments[f"m{k}"].to_numpy() for k in range(LANES)])
+        # the longest segment comes first, of equal ones the earliest
+        order = np.lexsort((segments["at_tick"].to_numpy(), -segments["duration"].to_numpy()))
+        keys = ["piece_id", *(f"shape{k}" for k in range(LANES))]
+        ordered = pa.table([segments["piece_id"].take(order), *(lane[order] for lane in lanes), segments["duration"].take(order), order],
+                           [*keys, "duration", "segment"])
+        totals = ordered.group_by(keys, use_threads=False).aggregate([("segment", "first"), ("duration", "sum")])
+        longest = pa.Table.from_batches([segments]).take(totals["segment_first"])
+        yield from longest.set_column(2, "duration", totals["duration_sum"]).combine_chunks().to_batches()
+
+
 def _sweep_pieces(batches: Iterable[pa.RecordBatch], with_bad: bool = False) -> Iterator[pa.RecordBatch]:
     """Segments of pieces from their note rows, sorted by piece; a piece may go on in the next batch."""
     for rows in _whole_pieces(batches):
@@ -396,10 +421,24 @@ def sounding_segments(notes: DataFrame, settings: SweepSettings | None = None,
 
 
 def chord_segments(notes: DataFrame, min_notes: int = 3, settings: SweepSettings | None = None,
-                   profile: DataFrame | None = None) -> DataFrame:
-    """Segments in which at least ``min_notes`` pitches sound (octave doubles count)."""
-    segments = mask_segments(notes, settings, profile).filter(mask_size() >= min_notes)
-    return segments.select("piece_id", "at_tick", "duration", decode_masks().alias("notes"))
+                   profile: DataFrame | None = None, by_shape: bool = False) -> DataFrame:
+    """Segments in which at least ``min_notes`` pitches sound (octave doubles count).
+
+    ``by_shape`` gives one row per piece and shape instead, whatever the transposition: the longest segment,
+    or the earliest of equally long ones, with the ``duration`` of all of them.
+    """
+    def decoded(segments: DataFrame) -> DataFrame:
+        return segments.filter(mask_size() >= min_notes).select("piece_id", "at_tick", "duration", decode_masks().alias("notes"))
+
+    if not by_shape:
+        return decoded(mask_segments(notes, settings, profile))
+    settings = settings or SweepSettings()
+    totals, split = sweep_parts(notes, split_profile(notes, settings, profile), settings, _total_shapes, _SEGMENTS)
+    if split is None:
+        return decoded(totals)
+    longest = F.max_by(F.struct("at_tick", "notes"), F.struct("duration", -F.col("at_tick")))
+    split = decoded(split).groupBy("piece_id", shape("notes")).agg(longest.alias("longest"), F.sum("duration").alias("duration"))
+    return decoded(totals).unionByName(split.select("piece_id", "longest.at_tick", "duration", "longest.notes"))
 
 
 def piece_mask_totals(notes: DataFrame, min_notes: int = 3, settings: SweepSettings | None = None,

@@ -121,10 +121,8 @@ def central_chords(spark: SparkSession, data_dir: str, restart: float = 0.15, to
 
 def chord_examples(spark: SparkSession, data_dir: str, examples: int = 3) -> DataFrame:
     """For each chord shape the pieces in which it sounds longest, and where its longest stretch begins."""
-    segments = S.chord_segments(read_note_events(spark, data_dir))
-    longest = F.max(F.struct("duration", (-F.col("at_tick")).alias("earliness")))
-    per_piece = segments.groupBy("piece_id", C.shape("notes").alias("rel")).agg(
-        F.sum("duration").alias("ticks"), (-longest["earliness"]).alias("at_tick"))
+    shapes = S.chord_segments(read_note_events(spark, data_dir), by_shape=True)
+    per_piece = shapes.select("piece_id", C.shape("notes").alias("rel"), F.col("duration").alias("ticks"), "at_tick")
     pieces = read_pieces(spark, data_dir).filter("ticks_per_quarter >= 1").select("piece_id", "path", "ticks_per_quarter")
     placed = checked_join(per_piece, pieces, "piece_id", "inner", max_broadcast_rows=PIECE_BROADCAST_ROWS)
     placed = placed.withColumn("quarters", F.col("ticks") / F.col("ticks_per_quarter"))

@@ -42,6 +42,29 @@ def test_examples_are_the_longest_pieces(spark, folder):
         ((0, 4, 7), 1, 3, "3.mid", 5.0, 10), ((0, 4, 7), 2, 2, "2.mid", 3.5, 10), ((0, 4, 7), 3, 4, "4.mid", 3.5, 10)]
 
 
+@pytest.mark.parametrize("settings", [None, SweepSettings(hot_rows=100, bucket_rows=40)])
+def test_longest_segment_of_each_shape(spark, settings):
+    rng, rows = random.Random(3), []
+    for piece, played in ((None, 9), (1, 9), (2, 60), (3, 60)):
+        for i in range(played):
+            steps = rng.choice([(0, 4, 7), (0, 4, 7), (0, 3, 90), (0, 43, 86), (0, 5)])
+            low = rng.randrange(128 - steps[-1])
+            rows += chords(piece, (tuple(low + step for step in steps), i * 10, i * 10 + rng.randrange(8)))
+    expected = {}
+    for row in chord_segments(notes_frame(spark, rows)).collect():
+        same_shape = expected.setdefault((row.piece_id, tuple(note - row.notes[0] for note in row.notes)), [])
+        same_shape.append((-row.duration, row.at_tick, row.notes))
+    found = chord_segments(notes_frame(spark, rows), settings=settings, by_shape=True).collect()
+    assert sorted(((row.piece_id, row.at_tick, row.notes, row.duration) for row in found), key=repr) == sorted(
+        ((piece, *min(own)[1:], -sum(length for length, _, _ in own)) for (piece, _), own in expected.items()), key=repr)
+
+
+def test_examples_shuffle_only_notes_and_the_best_of_each_task(spark, folder):
+    data = folder(note_events=notes_frame(spark, chords(1, (C_MAJOR, 0, 5))), pieces=pieces(spark, [(1, 10, 1)]))
+    plan = harmony.chord_examples(spark, data)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Exchange") == 2
+
+
 def test_two_deliveries_add_up(spark, folder):
     bad = [(1, 0, 200, 0, 1)]
     data = folder(note_events=notes_frame(spark, chords(1, (C_MAJOR, 0, 10)) + chords(2, (C7, 0, 3))),
